@@ -73,33 +73,50 @@ def _missing_as_null(df: DataFrame) -> DataFrame:
     return df.select(*[empty_to_null(F.col(c)).alias(c) for c in df.columns])
 
 
+def catalog_typed_columns() -> dict[str, Column]:
+    """Typed catalog columns as expressions over the raw text columns."""
+    def text(c: str) -> Column:
+        return empty_to_null(F.col(c))
+
+    return {
+        "event_id": to_int(text("event_id")),
+        "name": text("name"),
+        "city": text("city"),
+        "category": text("category"),
+        "event_date": to_day(text("event_date")),
+        "base_price": to_double(text("base_price")),
+        "capacity": to_int(text("capacity")),
+        "is_active": to_int(text("is_active")),
+        "description": text("description"),
+        "created_at": text("created_at"),
+    }
+
+
 def _typed_catalog(raw: DataFrame) -> DataFrame:
-    df = _missing_as_null(raw)
-    return df.select(
-        to_int(F.col("event_id")).alias("event_id"),
-        "name",
-        "city",
-        "category",
-        to_day(F.col("event_date")).alias("event_date"),
-        to_double(F.col("base_price")).alias("base_price"),
-        to_int(F.col("capacity")).alias("capacity"),
-        to_int(F.col("is_active")).alias("is_active"),
-        "description",
-        "created_at",
+    return raw.select(*[c.alias(name) for name, c in catalog_typed_columns().items()])
+
+
+def catalog_rules(cols: dict[str, Column]) -> Column:
+    """Validity of a catalog row given its typed columns."""
+    return (
+        cols["event_id"].isNotNull()
+        & non_blank(cols["name"])
+        & non_blank(cols["city"])
+        & non_blank(cols["category"])
+        & cols["event_date"].isNotNull()
+        & in_range(cols["base_price"], *config.PRICE_RANGE)
+        & in_range(cols["capacity"], *config.CAPACITY_RANGE)
     )
 
 
 def catalog_validity(typed: DataFrame) -> Column:
     """Validity of a typed catalog row."""
-    return (
-        F.col("event_id").isNotNull()
-        & non_blank(F.col("name"))
-        & non_blank(F.col("city"))
-        & non_blank(F.col("category"))
-        & F.col("event_date").isNotNull()
-        & in_range(F.col("base_price"), *config.PRICE_RANGE)
-        & in_range(F.col("capacity"), *config.CAPACITY_RANGE)
-    )
+    return catalog_rules({c: F.col(c) for c in schemas.CATALOG_FIELDS})
+
+
+def raw_catalog_validity() -> Column:
+    """Validity of a raw catalog row, evaluated on its text columns."""
+    return F.coalesce(catalog_rules(catalog_typed_columns()), F.lit(False))
 
 
 def curate_catalog(raw: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from ticketscope.operators.rules import classify
 # --------------------------------------------------------------------------
 # Daily conversion funnel
 # --------------------------------------------------------------------------
-def funnel_daily(clicks: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
+def funnel_daily(clicks: DataFrame, stages=config.FUNNEL_STAGES, sort: bool = True) -> DataFrame:
     """Per day: distinct sessions in total and at each stage, and the
     purchase conversion rate.
 
@@ -40,12 +40,13 @@ def funnel_daily(clicks: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
     )
     purchase_col = dict(stages).get("purchase", stages[-1][1])
     rate = ratio(F.col(purchase_col), F.col("sessions_total"), 4, F.lit(0.0))
-    return daily.select(
+    out = daily.select(
         "dt",
         "sessions_total",
         *[out for _, out in stages],
         rate.alias("conversion_rate"),
-    ).orderBy("dt")
+    )
+    return out.orderBy("dt") if sort else out
 
 
 # --------------------------------------------------------------------------
@@ -67,7 +68,7 @@ def with_names(df: DataFrame, catalog: DataFrame) -> DataFrame:
     return df.join(catalog.select("event_id", "name"), "event_id", "left")
 
 
-def event_rank(clicks: DataFrame, transactions: DataFrame, catalog: DataFrame) -> DataFrame:
+def event_rank(clicks: DataFrame, transactions: DataFrame, catalog: DataFrame, sort: bool = True) -> DataFrame:
     """Per day and viewed show: detail views, sales, revenue, views per sale, name.
 
     Starts from detail views, so sales of a show not viewed that day do not
@@ -90,9 +91,10 @@ def event_rank(clicks: DataFrame, transactions: DataFrame, catalog: DataFrame) -
         ratio(F.col("detail_views"), F.col("purchases"), 4).alias("interest_to_purchase_ratio"),
     )
     named = with_names(ranked, catalog)
-    return named.select(
+    out = named.select(
         "event_id", "dt", "detail_views", "purchases", "revenue_total", "interest_to_purchase_ratio", "name"
-    ).orderBy(F.col("dt"), F.col("revenue_total").desc(), F.col("event_id"))
+    )
+    return out.orderBy(F.col("dt"), F.col("revenue_total").desc(), F.col("event_id")) if sort else out
 
 
 def event_rank_overall(clicks: DataFrame, transactions: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -113,3 +113,54 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def clear_partitions(spark: SparkSession, path: str, schema, partition_by, values) -> None:
+    """Empties the listed partitions of a table stored at ``path``.
+
+    ``values`` holds one tuple of partition values per partition, in
+    ``partition_by`` order (NULL for the default partition).  Dynamic
+    overwrite only replaces partitions that receive rows, so a partition
+    whose recomputed result is empty is cleared with a static partition
+    overwrite from an empty query, issued through a temporary external table
+    over the same folder (dropping that table leaves the files alone).
+    """
+    values = [tuple(v) for v in values]
+    if not values:
+        return
+    partition_by = list(partition_by)
+    name = f"ticketscope_clear_{uuid.uuid4().hex[:12]}"
+    data_cols = [f for f in schema.fields if f.name not in partition_by]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
+    part_ddl = ", ".join(f"`{c}` STRING" for c in partition_by)
+    part_names = ", ".join(f"`{c}`" for c in partition_by)
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl}, {part_ddl}) USING parquet "
+        f"PARTITIONED BY ({part_names}) LOCATION {_sql_text(path)}"
+    )
+    try:
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols)
+        for vals in values:
+            spec = ", ".join(
+                f"`{c}` = {'NULL' if v is None else _sql_text(str(v))}" for c, v in zip(partition_by, vals)
+            )
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def partition_filter(partition_by, values):
+    """Predicate selecting the listed partitions (NULL-safe), usable for
+    partition pruning."""
+    cond = F.lit(False)
+    for vals in values:
+        one = F.lit(True)
+        for c, v in zip(partition_by, vals):
+            one = one & F.col(c).eqNullSafe(F.lit(v))
+        cond = cond | one
+    return cond
