@@ -125,6 +125,12 @@ def run_raw_to_serving(
     return curated_counts.unionByName(analytics_counts)
 
 
+def curate_log_into(raw_log: DataFrame, store: str, tenant: str) -> None:
+    """Curates log lines into a store partitioned by day and source; the
+    partitions the lines produce are replaced, all others stay."""
+    write_table(curate.curate_clickstream(raw_log, tenant), store, schemas.CURATED_TABLES["clickstream"][1])
+
+
 # --------------------------------------------------------------------------
 # Live log store maintenance
 # --------------------------------------------------------------------------

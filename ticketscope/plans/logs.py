@@ -8,6 +8,9 @@ distinct counts share one shuffle instead of expanding every row once per
 count.  The ``approximate`` variants use HyperLogLog sketches and a
 quantile summary instead, which need one aggregation and constant memory
 per group.
+
+Sums and means accumulate in decimal, so a result does not depend on how
+rows were split into partitions or micro-batches.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ticketscope import config
 from ticketscope.config import BotThresholds
+from ticketscope.functions.money import as_money
 from ticketscope.operators.aggregates import approx_rank, count_where, flag, nearest_rank
 from ticketscope.operators.rules import any_rule
 
@@ -76,7 +80,9 @@ def _top_events(log: DataFrame) -> DataFrame:
         .agg(
             count_where(F.col("event_type") == "view_event_detail").alias("detail_views"),
             count_where(purchase).alias("purchases"),
-            F.sum(F.when(purchase, F.col("amount")).otherwise(F.lit(0.0))).alias("revenue_total"),
+            F.sum(F.when(purchase, as_money(F.col("amount"))).otherwise(F.lit(0)))
+            .cast("double")
+            .alias("revenue_total"),
         )
     )
 
@@ -94,7 +100,7 @@ def _errors_latency(log: DataFrame, percentile) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("requests"),
             count_where(F.col("status_code") >= 400).alias("errors"),
-            F.avg("latency_ms").alias("avg_latency_ms"),
+            F.avg(as_money(F.col("latency_ms"))).cast("double").alias("avg_latency_ms"),
             percentile.alias("p95_latency_ms"),
         )
     )
