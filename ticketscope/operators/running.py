@@ -12,6 +12,11 @@ serialises the job.  These operators run the scan in two levels instead:
 Chunks of one key go to different tasks; the second level only sees one row
 per chunk.  Rows whose key is NULL never share state and pass through with
 their own values.
+
+Rows of one key with equal times are ordered by the carried value itself,
+so the result never depends on arrival order: for the latest value, rows
+without a value come first and values ascend; for the first value, values
+ascend and rows without one come last.
 """
 
 from __future__ import annotations
@@ -48,14 +53,13 @@ def carry_last(
     chunked = _chunked(keyed, key, ts, bucket_seconds)
     inner = (
         Window.partitionBy(key, "_chunk")
-        .orderBy(F.col(ts))
+        .orderBy(F.col(ts), F.col(value).asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     with_local = chunked.withColumn("_local", F.last(F.col(value), ignorenulls=True).over(inner))
 
-    summary = chunked.groupBy(key, "_chunk").agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(ts))).alias("_chunk_last")
-    )
+    position = F.when(F.col(value).isNotNull(), F.struct(F.col(ts), F.col(value)))
+    summary = chunked.groupBy(key, "_chunk").agg(F.max_by(F.col(value), position).alias("_chunk_last"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(key, "_chunk", F.last("_chunk_last", ignorenulls=True).over(before).alias("_carry"))
 
@@ -91,17 +95,26 @@ def carry_first(
     chunked = _chunked(keyed, key, ts, bucket_seconds)
     inner = (
         Window.partitionBy(key, "_chunk")
-        .orderBy(F.col(ts))
+        .orderBy(F.col(ts), F.col(value).asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # Rows at the same time as the current one count as "so far" for the
+    # first flagged time, whatever their order.
+    peers = (
+        Window.partitionBy(key, "_chunk")
+        .orderBy(F.col(ts))
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     with_local = chunked.withColumns(
         {
             "_local_first": F.first(F.col(value), ignorenulls=True).over(inner),
-            "_local_ts": F.min(F.when(F.col("_flag"), F.col(ts))).over(inner),
+            "_local_ts": F.min(F.when(F.col("_flag"), F.col(ts))).over(peers),
         }
     )
     summary = chunked.groupBy(key, "_chunk").agg(
-        F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(ts))).alias("_chunk_first"),
+        F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(F.col(ts), F.col(value)))).alias(
+            "_chunk_first"
+        ),
         F.min(F.when(F.col("_flag"), F.col(ts))).alias("_chunk_ts"),
     )
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
