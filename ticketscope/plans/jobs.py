@@ -125,10 +125,23 @@ def run_raw_to_serving(
     return curated_counts.unionByName(analytics_counts)
 
 
-def curate_log_into(raw_log: DataFrame, store: str, tenant: str) -> None:
-    """Curates log lines into a store partitioned by day and source; the
-    partitions the lines produce are replaced, all others stay."""
-    write_table(curate.curate_clickstream(raw_log, tenant), store, schemas.CURATED_TABLES["clickstream"][1])
+def curate_log_into(raw_log: DataFrame, store: str, tenant: str, scope=None) -> None:
+    """Curates log lines into a store partitioned by day and source.
+
+    The partitions the lines produce are replaced and all others stay.
+    ``scope`` lists the (day, source) partitions a rerun is responsible
+    for; those that receive no row are emptied, so rerunning a day whose
+    lines are gone leaves it empty rather than stale.
+    """
+    schema, partition_by = schemas.CURATED_TABLES["clickstream"]
+    curated = curate.curate_clickstream(raw_log, tenant)
+    if scope:
+        curated = curated.checkpoint(eager=True)
+    write_table(curated, store, partition_by)
+    if scope:
+        spark = raw_log.sparkSession
+        present = {tuple(r) for r in curated.select(*partition_by).distinct().collect()}
+        clear_partitions(spark, store, schema, partition_by, [tuple(p) for p in scope if tuple(p) not in present])
 
 
 # --------------------------------------------------------------------------
