@@ -149,10 +149,16 @@ def test_payload_validity(spark):
 
 def test_payload_extras(spark):
     # Made-up tracking bodies for the test.
-    bodies = ['{"page": "/", "cart": {"items": 2, "coupon": "VERANO"}, "lang": "es-ES"}', '{"page": "/"}']
+    bodies = [
+        '{"page": "/", "cart": {"items": 2, "coupon": "VERANO"}, "lang": "es-ES", "n": null, "ok": true, "x": 1.50}',
+        '{"page": "/"}',
+    ]
     df = one_col(spark, bodies, "body").select(payload.extras(F.col("body")).alias("x"))
     got = [r.x for r in df.collect()]
-    assert got == [{"cart": '{"items":2,"coupon":"VERANO"}', "lang": "es-ES"}, {}]
+    assert got == [
+        {"cart": '{"items":2,"coupon":"VERANO"}', "lang": "es-ES", "n": "null", "ok": "true", "x": "1.5"},
+        {},
+    ]
 
 
 def test_local_day_keeps_the_written_offset(spark):

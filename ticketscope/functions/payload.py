@@ -100,4 +100,6 @@ def extras(body: Column) -> Column:
     as text: strings without quotes, other values as compact JSON."""
     as_map = F.from_json(body, "map<string,string>")
     known = F.array(*[F.lit(k) for k in KNOWN_FIELDS])
-    return F.map_filter(as_map, lambda k, _v: ~F.array_contains(known, k))
+    unknown = F.map_filter(as_map, lambda k, _v: ~F.array_contains(known, k))
+    # A present key only reads as NULL when its JSON value is null.
+    return F.transform_values(unknown, lambda _k, v: F.coalesce(v, F.lit("null")))

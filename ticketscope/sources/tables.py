@@ -92,8 +92,11 @@ def write_curated(df: DataFrame, base: str, name: str) -> str:
 
 
 def read_analytics(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """One analytics table.  Their day is never NULL, so a day stored in the
+    default partition reads back as the empty text it was written from."""
     schema, _ = schemas.ANALYTICS_TABLES[name]
-    return read_table(spark, f"{base.rstrip('/')}/{name}", schema).select(*schema.fieldNames())
+    df = read_table(spark, f"{base.rstrip('/')}/{name}", schema)
+    return df.withColumn("dt", F.coalesce("dt", F.lit(""))).select(*schema.fieldNames())
 
 
 def write_analytics(df: DataFrame, base: str, name: str) -> str:
