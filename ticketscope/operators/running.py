@@ -32,7 +32,11 @@ def _bucket(ts: Column, bucket_seconds: int) -> Column:
 
 
 def _chunked(df: DataFrame, key: str, ts: str, bucket_seconds: int) -> DataFrame:
-    return df.withColumn("_chunk", _bucket(F.col(ts), bucket_seconds))
+    """Adds the chunk number: the time bucket for rows with a key; for rows
+    without one (which share no state) a hash of the row, so they spread
+    over tasks instead of meeting in one NULL-key partition."""
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.withColumn("_chunk", F.when(F.col(key).isNull(), spread).otherwise(_bucket(F.col(ts), bucket_seconds)))
 
 
 def carry_last(
@@ -45,12 +49,11 @@ def carry_last(
 ) -> DataFrame:
     """Adds ``out``: the latest non-NULL ``value`` of the key up to and including each row.
 
-    Ordered by ``ts``; rows with a NULL key get their own ``value``.
+    Ordered by ``ts``; rows with a NULL key get their own ``value``.  The
+    rows are shuffled once (for the window); the chunk summaries read the
+    input again but shuffle only pre-aggregated rows.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    loose = df.where(F.col(key).isNull()).withColumn(out, F.col(value))
-
-    chunked = _chunked(keyed, key, ts, bucket_seconds)
+    chunked = _chunked(df, key, ts, bucket_seconds)
     inner = (
         Window.partitionBy(key, "_chunk")
         .orderBy(F.col(ts), F.col(value).asc_nulls_first())
@@ -58,14 +61,22 @@ def carry_last(
     )
     with_local = chunked.withColumn("_local", F.last(F.col(value), ignorenulls=True).over(inner))
 
+    # Chunk summaries are aggregated from the rows with a map-side partial
+    # step, so only one row per chunk and task is shuffled.
     position = F.when(F.col(value).isNotNull(), F.struct(F.col(ts), F.col(value)))
-    summary = chunked.groupBy(key, "_chunk").agg(F.max_by(F.col(value), position).alias("_chunk_last"))
+    summary = (
+        chunked.where(F.col(key).isNotNull())
+        .groupBy(key, "_chunk")
+        .agg(F.max_by(F.col(value), position).alias("_chunk_last"))
+    )
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(key, "_chunk", F.last("_chunk_last", ignorenulls=True).over(before).alias("_carry"))
 
     joined = with_local.join(carry, [key, "_chunk"], "left")
-    result = joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_local", "_carry", "_chunk")
-    return result.select(*df.columns, out).unionByName(loose.select(*df.columns, out))
+    result = joined.withColumn(
+        out, F.when(F.col(key).isNull(), F.col(value)).otherwise(F.coalesce("_local", "_carry"))
+    )
+    return result.select(*df.columns, out)
 
 
 def carry_first(
@@ -81,25 +92,18 @@ def carry_first(
     """Adds two first-touch columns per key, ordered by ``ts``:
 
     * ``first_out``: the ``value`` of the earliest row so far that has one;
-    * ``first_ts_out``: the earliest ``ts`` so far among rows where ``flag`` holds.
+    * ``first_ts_out``: the earliest ``ts`` so far among rows where ``flag``
+      holds (rows at the same time count as "so far").
 
     Rows with a NULL key use only themselves.
     """
-    keyed = df.where(F.col(key).isNotNull()).withColumn("_flag", flag)
-    loose = (
-        df.where(F.col(key).isNull())
-        .withColumn(first_out, F.col(value))
-        .withColumn(first_ts_out, F.when(flag, F.col(ts)))
-    )
-
-    chunked = _chunked(keyed, key, ts, bucket_seconds)
+    flagged = df.withColumn("_flag", flag)
+    chunked = _chunked(flagged, key, ts, bucket_seconds)
     inner = (
         Window.partitionBy(key, "_chunk")
         .orderBy(F.col(ts), F.col(value).asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # Rows at the same time as the current one count as "so far" for the
-    # first flagged time, whatever their order.
     peers = (
         Window.partitionBy(key, "_chunk")
         .orderBy(F.col(ts))
@@ -111,11 +115,16 @@ def carry_first(
             "_local_ts": F.min(F.when(F.col("_flag"), F.col(ts))).over(peers),
         }
     )
-    summary = chunked.groupBy(key, "_chunk").agg(
-        F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(F.col(ts), F.col(value)))).alias(
-            "_chunk_first"
-        ),
-        F.min(F.when(F.col("_flag"), F.col(ts))).alias("_chunk_ts"),
+    # Chunk summaries are aggregated from the rows with a map-side partial
+    # step, so only one row per chunk and task is shuffled.
+    position = F.when(F.col(value).isNotNull(), F.struct(F.col(ts), F.col(value)))
+    summary = (
+        chunked.where(F.col(key).isNotNull())
+        .groupBy(key, "_chunk")
+        .agg(
+            F.min_by(F.col(value), position).alias("_chunk_first"),
+            F.min(F.when(F.col("_flag"), F.col(ts))).alias("_chunk_ts"),
+        )
     )
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
@@ -125,12 +134,13 @@ def carry_first(
         F.min("_chunk_ts").over(before).alias("_carry_ts"),
     )
     joined = with_local.join(carry, [key, "_chunk"], "left")
+    loose = F.col(key).isNull()
     result = joined.withColumns(
         {
-            first_out: F.coalesce("_carry_first", "_local_first"),
-            first_ts_out: F.coalesce("_carry_ts", "_local_ts"),
+            first_out: F.when(loose, F.col(value)).otherwise(F.coalesce("_carry_first", "_local_first")),
+            first_ts_out: F.when(loose, F.when(F.col("_flag"), F.col(ts))).otherwise(
+                F.coalesce("_carry_ts", "_local_ts")
+            ),
         }
     )
-    return result.select(*df.columns, first_out, first_ts_out).unionByName(
-        loose.select(*df.columns, first_out, first_ts_out)
-    )
+    return result.select(*df.columns, first_out, first_ts_out)
