@@ -25,7 +25,7 @@ LAZY_PRODUCTS = [
     "check_date_range", "check_required_fields", "check_metric_invariants", "check_duplicate_transactions",
     "check_duplicate_log_lines", "curation_reject_report", "check_published_invalid", "check_unknown_campaign_tags",
     "check_day_mismatch", "campaign_spend_return", "daily_sales_by_payment", "show_sell_through",
-    "catalog_feed_read",
+    "catalog_feed_read", "checkout_abandonment", "hourly_traffic_profile",
 ]
 
 

@@ -249,3 +249,53 @@ def suspicious_pairs_daily(keyed: DataFrame) -> DataFrame:
             "high_requests_without_transactions"
         ),
     )
+
+
+# --------------------------------------------------------------------------
+# Checkout abandonment and traffic profile
+# --------------------------------------------------------------------------
+def checkout_abandonment(clicks: DataFrame) -> DataFrame:
+    """Per day: sessions that began checkout, how many of them bought at or
+    after their first checkout that day, how many left without buying, and
+    the abandonment rate (abandoned / checkout sessions, half up to 4
+    places).  Unlike the funnel, order within the session matters.  Rows
+    without a session are not counted."""
+    per_session = (
+        clicks.where(F.col("session_id").isNotNull())
+        .groupBy("dt", "session_id")
+        .agg(
+            F.min(F.when(F.col("event_type") == "begin_checkout", F.col("timestamp_ts"))).alias("_checkout"),
+            F.max(F.when(F.col("event_type") == "purchase", F.col("timestamp_ts"))).alias("_purchase"),
+        )
+        .where(F.col("_checkout").isNotNull())
+    )
+    converted = F.col("_purchase").isNotNull() & (F.col("_purchase") >= F.col("_checkout"))
+    daily = per_session.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("checkout_sessions"),
+        count_where(converted).alias("converted_sessions"),
+    )
+    abandoned = F.col("checkout_sessions") - F.col("converted_sessions")
+    return daily.select(
+        "dt",
+        "checkout_sessions",
+        "converted_sessions",
+        abandoned.alias("abandoned_sessions"),
+        ratio(abandoned, F.col("checkout_sessions"), 4).alias("abandonment_rate"),
+    )
+
+
+def hourly_traffic_profile(clicks: DataFrame) -> DataFrame:
+    """Per UTC hour of day (0-23) and source: lines, error lines (status
+    400 or more) and distinct sessions, over the whole period.  Shows when
+    traffic peaks and where bursts fall outside the usual evening peak."""
+    hour = (F.floor(F.unix_micros("timestamp_ts") / F.lit(3_600_000_000)) % 24).cast("int")
+    per_session = (
+        clicks.withColumn("hour", hour)
+        .groupBy("hour", "source", "session_id")
+        .agg(F.count(F.lit(1)).alias("_n"), count_where(F.col("status_code") >= 400).alias("_e"))
+    )
+    return per_session.groupBy("hour", "source").agg(
+        F.sum("_n").cast("bigint").alias("lines"),
+        F.sum("_e").cast("bigint").alias("errors"),
+        F.count("session_id").alias("sessions"),
+    )

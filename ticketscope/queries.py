@@ -347,3 +347,14 @@ def log_retention_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     clicks = curate.curate_clickstream(_raw(spark, tables_dir).click_log, DEFAULT_TENANT)
     write_table(clicks, store, schemas.CURATED_TABLES["clickstream"][1])
     return jobs.expire_log(spark, store, RETENTION_AS_OF)
+
+
+# --- further products -------------------------------------------------------------
+def checkout_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clicks, _, _ = curated_inputs(spark, tables_dir)
+    return metrics.checkout_abandonment(clicks)
+
+
+def hourly_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clicks, _, _ = curated_inputs(spark, tables_dir)
+    return metrics.hourly_traffic_profile(clicks)
