@@ -49,6 +49,16 @@ def test_csv_exports_read_by_header_match_the_table_rules(spark, odd_dir):
     assert normalized(from_csv_tx.collect()) == normalized(curate.curate_transactions(raw.ticket_transactions).collect())
 
 
+def test_header_names_bind_columns_in_any_order(spark):
+    base = scratch()
+    rows = [("tx-1", "2026-03-05T10:00:00Z", "card", "2", "120.5"), ("tx-2", "", "", "1", "")]
+    df = spark.createDataFrame(rows, "transaction_id string, timestamp string, payment_method string, quantity string, amount string")
+    df.select("amount", "quantity", "transaction_id", "payment_method", "timestamp").write.option("header", True).csv(base + "/tx")
+    back = read_transactions(spark, base + "/tx")
+    got = sorted(tuple(r) for r in back.select("transaction_id", "timestamp", "payment_method", "quantity", "amount", "dt").collect())
+    assert got == [("tx-1", "2026-03-05T10:00:00Z", "card", "2", "120.5", None), ("tx-2", None, None, "1", None, None)]
+
+
 def _raw_inputs(spark, folder):
     raw = RawTables(spark, folder)
     return jobs.RawInputs(raw.click_log, raw.show_catalog, raw.ad_campaigns, raw.ticket_transactions)
@@ -111,3 +121,19 @@ def test_retention_removes_expired_rows_and_empty_partitions(spark, odd_dir):
     assert read_table(spark, store, schemas.CURATED_CLICKSTREAM).where(
         F.col("timestamp_ts") < F.lit("2026-03-18T00:00:00Z").cast("timestamp")
     ).count() == 0
+
+
+def test_catalog_document_reads_back_through_the_feed_reader(spark, odd_dir):
+    from ticketscope.plans import catalog
+    from ticketscope.sources import read_catalog_feed
+
+    publishable = curate.publishable_catalog(RawTables(spark, odd_dir).show_catalog)
+    document = catalog.catalog_document(publishable, "tn-0417", "2026-04-01T00:00:00+00:00")
+    out = os.path.join(scratch(), "doc")
+    catalog.write_catalog_document(document, out)
+    files = [f for f in os.listdir(f"{out}/student_id=tn-0417") if f.endswith(".json")]
+    assert len(files) == 1
+    feed = read_catalog_feed(spark, f"{out}/student_id=tn-0417")
+    flat = catalog.catalog_feed_read(feed.drop("student_id").withColumn("student_id", F.lit("tn-0417")))
+    entries = document.select(F.explode("events").alias("e")).select("e.*")
+    assert normalized(flat.select(*entries.columns).collect()) == normalized(entries.collect())

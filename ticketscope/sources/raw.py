@@ -59,26 +59,35 @@ def read_click_log(spark: SparkSession, path: str, fmt: str = "json") -> DataFra
     return _conform(spark.read.format(fmt).load(path), schemas.RAW_CLICK_LOG)
 
 
-def read_export(spark: SparkSession, path: str, schema, fmt: str = "csv") -> DataFrame:
-    """A business export with every column as text.
+def read_export(spark: SparkSession, path: str, schema, fmt: str = "csv", by_name: bool = True) -> DataFrame:
+    """A business export with every column as text; an empty CSV field reads
+    as NULL.
 
-    CSV files are read by header name; an empty field reads as NULL.
+    ``by_name`` binds CSV columns by their header names (any order, unknown
+    columns ignored, absent ones NULL); otherwise the header line is skipped
+    and the declared columns are bound by position.
     """
     if fmt == "csv":
-        df = spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
-        return df
+        reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+        if by_name:
+            # Without a schema and without inference every column is text.
+            return _conform(reader.csv(path), schema)
+        return reader.schema(schema).csv(path)
     return _conform(spark.read.format(fmt).load(path), schema)
 
 
 def read_catalog(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    return read_export(spark, path, schemas.RAW_CATALOG, fmt)
+    """Show catalog export: ten text columns bound by position."""
+    return read_export(spark, path, schemas.RAW_CATALOG, fmt, by_name=False)
 
 
 def read_campaigns(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Campaign export: columns bound by header name."""
     return read_export(spark, path, schemas.RAW_CAMPAIGNS, fmt)
 
 
 def read_transactions(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Sales export: columns bound by header name."""
     return read_export(spark, path, schemas.RAW_TRANSACTIONS, fmt)
 
 
