@@ -95,9 +95,32 @@ def check_duplicate_transactions(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint(df: DataFrame, fields) -> F.Column:
+    """64-bit hash of a line.  Doubles are normalised first (-0.0 as 0.0, one
+    NaN) so lines that group as equal also hash as equal."""
+    def norm(name: str) -> F.Column:
+        c = F.col(name)
+        if dict(df.dtypes)[name] in ("double", "float"):
+            return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+        return c
+
+    return F.xxhash64(*[norm(f) for f in fields])
+
+
 def check_duplicate_log_lines(raw_log: DataFrame) -> DataFrame:
-    """Per day text: extra copies of log lines equal in all twenty fields."""
-    lines = raw_log.groupBy(*schemas.LOG_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    """Per day text: extra copies of log lines equal in all twenty fields.
+
+    Only a 64-bit fingerprint of every line is shuffled; full lines are
+    compared (so hash collisions cannot create false repeats) only for
+    fingerprints seen more than once, a small share of the log.
+    """
+    fields = list(schemas.LOG_FIELDS)
+    fingerprinted = raw_log.withColumn("_h", _fingerprint(raw_log, fields))
+    repeated = (
+        fingerprinted.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_h")
+    )
+    candidates = fingerprinted.join(repeated, "_h", "left_semi")
+    lines = candidates.groupBy(*fields).agg(F.count(F.lit(1)).alias("_n"))
     return (
         lines.where(F.col("_n") > 1)
         .groupBy("dt")
