@@ -1,19 +1,21 @@
 """Command line for ``spark-submit``.
 
+Ship the package with ``--py-files ticketscope.zip`` and run this file;
+``SUBMIT`` stands for ``spark-submit --py-files ticketscope.zip ticketscope/cli.py``.
 Examples::
 
-    spark-submit -m ticketscope curate --tenant tn-0417 \\
+    $SUBMIT curate --tenant tn-0417 \\
         --click-log s3a://raw/clickstream/*.jsonl --catalog s3a://raw/events.csv \\
         --campaigns s3a://raw/campaigns.csv --transactions s3a://raw/transactions.csv \\
         --curated s3a://lake/curated
-    spark-submit -m ticketscope analytics --curated s3a://lake/curated --analytics s3a://lake/analytics \\
+    $SUBMIT analytics --curated s3a://lake/curated --analytics s3a://lake/analytics \\
         --jdbc-url jdbc:mysql://db/shop --jdbc-user app --jdbc-password-env SHOP_DB_PASSWORD
-    spark-submit -m ticketscope ingest --tenant tn-0417 --source s3a://raw/live/ \\
+    $SUBMIT ingest --tenant tn-0417 --source s3a://raw/live/ \\
         --store s3a://lake/live/clickstream --checkpoint s3a://lake/checkpoints/ingest
-    spark-submit -m ticketscope refresh --metric log_suspected_bots --source s3a://raw/live/ \\
+    $SUBMIT refresh --metric log_suspected_bots --source s3a://raw/live/ \\
         --lines s3a://lake/live/lines --dest s3a://lake/live/bots --checkpoint s3a://lake/checkpoints/bots
 
-(``python -m ticketscope`` works the same with a local master.)
+(``python -m ticketscope ...`` works the same in a local session.)
 """
 
 from __future__ import annotations
