@@ -1,27 +1,37 @@
 """Saved log queries and dashboard widgets over the raw log.
 
 These read log lines as shipped (every tenant, no cleaning): ``dt`` is the
-given day text and a NULL day forms its own group.  Each query is one scan
-with map-side partial aggregation.  Distinct session counts are computed in
-two levels (first one row per group and session, then per group) so several
-distinct counts share one shuffle instead of expanding every row once per
-count.  The ``approximate`` variants use HyperLogLog sketches and a
-quantile summary instead, which need one aggregation and constant memory
-per group.
-
-Sums and means accumulate in decimal, so a result does not depend on how
-rows were split into partitions or micro-batches.
+given day text and a NULL day forms its own group.
+
+Each exact query is a pair of mergeable steps:
+
+* a *partial* aggregate (``*_partial``) that any subset of lines can be
+  reduced to: one row per group and session (or per group and latency
+  value), with additive counts;
+* a *final* step (``*_from_partials``) that merges any union of partials and
+  produces the query's rows.
+
+A batch query is ``final(partial(all lines))``; the live refresh stores the
+partial of each micro-batch and merges the partials of the days it touched,
+so batch and live share one definition and the same arithmetic.  Both
+steps have map-side partial aggregation, and distinct session counts come
+from the per-session level instead of one expansion per count.  Sums and
+means accumulate in decimal, so results do not depend on how rows were
+split into partitions or micro-batches.
+
+The ``approximate`` variants use HyperLogLog sketches and a quantile
+summary instead: one aggregation and constant memory per group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope import config
 from ticketscope.config import BotThresholds
-from ticketscope.functions.money import as_money
-from ticketscope.operators.aggregates import approx_rank, count_where, flag, nearest_rank
+from ticketscope.functions.money import MONEY_TYPE, as_money
+from ticketscope.operators.aggregates import approx_rank, count_where, flag
 from ticketscope.operators.rules import any_rule
 
 # Relative standard deviation of the approximate distinct counts; keeps the
@@ -33,12 +43,20 @@ def _client(log: DataFrame) -> DataFrame:
     return log.where(F.col("source") == "client")
 
 
-def _funnel(log: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
-    per_session = (
+# --------------------------------------------------------------------------
+# Funnel
+# --------------------------------------------------------------------------
+def funnel_partial(log: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
+    """One row per (day, session) of client lines with a 0/1 flag per stage."""
+    return (
         _client(log)
         .groupBy("dt", "session_id")
         .agg(*[flag(F.col("event_type") == F.lit(stage)).alias(out) for stage, out in stages])
     )
+
+
+def funnel_from_partials(partials: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
+    per_session = partials.groupBy("dt", "session_id").agg(*[F.max(out).alias(out) for _, out in stages])
     has_session = F.col("session_id").isNotNull()
     return per_session.groupBy("dt").agg(
         F.count("session_id").alias("sessions_total"),
@@ -46,6 +64,10 @@ def _funnel(log: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
     )
 
 
+def _funnel(log: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
+    return funnel_from_partials(funnel_partial(log, stages), stages)
+
+
 def log_funnel(log: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
     """Per day: distinct client sessions in total and at each stage (NULL
     sessions not counted).  Sorted by day, NULL first."""
@@ -71,7 +93,13 @@ def log_funnel_approx(log: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
     return daily.orderBy(F.col("dt").asc_nulls_first())
 
 
-def _top_events(log: DataFrame) -> DataFrame:
+# --------------------------------------------------------------------------
+# Top shows
+# --------------------------------------------------------------------------
+def top_events_partial(log: DataFrame) -> DataFrame:
+    """Per (day, show) of client lines with a show id: views, purchase clicks
+    and the decimal sum of purchase amounts (NULL when every line was a
+    purchase without amount)."""
     purchase = F.col("event_type") == "purchase"
     return (
         _client(log)
@@ -80,30 +108,83 @@ def _top_events(log: DataFrame) -> DataFrame:
         .agg(
             count_where(F.col("event_type") == "view_event_detail").alias("detail_views"),
             count_where(purchase).alias("purchases"),
-            F.sum(F.when(purchase, as_money(F.col("amount"))).otherwise(F.lit(0)))
-            .cast("double")
-            .alias("revenue_total"),
+            F.sum(F.when(purchase, as_money(F.col("amount"))).otherwise(F.lit(0).cast(MONEY_TYPE))).alias(
+                "_revenue"
+            ),
         )
     )
 
 
+def top_events_from_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("dt", "event_id").agg(
+        F.sum("detail_views").cast("bigint").alias("detail_views"),
+        F.sum("purchases").cast("bigint").alias("purchases"),
+        F.sum("_revenue").cast("double").alias("revenue_total"),
+    )
+
+
+def _top_events(log: DataFrame) -> DataFrame:
+    return top_events_from_partials(top_events_partial(log))
+
+
 def log_top_events(log: DataFrame) -> DataFrame:
     """Per day and show (client rows with a show id): detail views, purchase
     clicks and their summed amount.  Sorted by revenue, then views, descending."""
     return _top_events(log).orderBy(F.col("revenue_total").desc(), F.col("detail_views").desc())
 
 
-def _errors_latency(log: DataFrame, percentile) -> DataFrame:
+# --------------------------------------------------------------------------
+# Errors and latency
+# --------------------------------------------------------------------------
+def latency_partial(log: DataFrame) -> DataFrame:
+    """Per (day, server path, latency value): lines and error lines.  A
+    latency histogram: its size follows the distinct latency values, not the
+    number of requests."""
     return (
         log.where(F.col("source") == "server")
-        .groupBy("dt", "request_path")
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            count_where(F.col("status_code") >= 400).alias("errors"),
-            F.avg(as_money(F.col("latency_ms"))).cast("double").alias("avg_latency_ms"),
-            percentile.alias("p95_latency_ms"),
-        )
+        .groupBy("dt", "request_path", "latency_ms")
+        .agg(F.count(F.lit(1)).alias("_n"), count_where(F.col("status_code") >= 400).alias("_errors"))
+    )
+
+
+def latency_from_partials(partials: DataFrame, p: float = 0.95) -> DataFrame:
+    """Requests, errors, exact mean and exact nearest-rank percentile per
+    (day, path) from merged latency histograms.
+
+    The percentile is the smallest value whose cumulative count reaches
+    ceil(p x non-NULL values); it needs one ordered pass over the distinct
+    values of each group.
+    """
+    keys = ["dt", "request_path"]
+    hist = partials.groupBy(*keys, "latency_ms").agg(
+        F.sum("_n").cast("bigint").alias("_n"), F.sum("_errors").cast("bigint").alias("_errors")
+    )
+    valued = F.col("latency_ms").isNotNull()
+    counted = F.when(valued, F.col("_n")).otherwise(F.lit(0))
+    ordered = Window.partitionBy(*keys).orderBy(F.col("latency_ms").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    whole = Window.partitionBy(*keys)
+    percent = int(round(p * 100))
+    ranked = hist.withColumns(
+        {
+            "_cum": F.sum(counted).over(ordered),
+            "_valued": F.sum(counted).over(whole),
+        }
+    ).withColumn("_target", F.expr(f"({percent} * _valued + 99) div 100"))
+    at_rank = valued & (F.col("_cum") >= F.col("_target")) & ((F.col("_cum") - F.col("_n")) < F.col("_target"))
+    # decimal(30,8) / decimal(18,0) keeps 16 fraction digits in the quotient.
+    total = F.sum(as_money(F.col("latency_ms")) * F.col("_n").cast("decimal(18,0)")).cast("decimal(30,8)")
+    return ranked.groupBy(*keys).agg(
+        F.sum("_n").cast("bigint").alias("requests"),
+        F.sum("_errors").cast("bigint").alias("errors"),
+        F.try_divide(total, F.sum(counted).cast("decimal(18,0)")).cast("double").alias("avg_latency_ms"),
+        F.max(F.when(at_rank, F.col("latency_ms"))).alias("p95_latency_ms"),
+    )
+
+
+def _errors_latency(log: DataFrame) -> DataFrame:
+    return latency_from_partials(latency_partial(log))
 
 
 def _latency_order(df: DataFrame) -> DataFrame:
@@ -113,23 +194,50 @@ def _latency_order(df: DataFrame) -> DataFrame:
 def log_errors_latency(log: DataFrame) -> DataFrame:
     """Per day and server path: requests, errors, mean latency and exact
     nearest-rank 95th percentile.  Sorted by day, errors, p95, descending."""
-    return _latency_order(_errors_latency(log, nearest_rank("latency_ms", 0.95)))
+    return _latency_order(_errors_latency(log))
 
 
 def log_errors_latency_approx(log: DataFrame) -> DataFrame:
-    """``log_errors_latency`` with an approximate 95th percentile."""
-    return _latency_order(_errors_latency(log, approx_rank("latency_ms", 0.95)))
+    """``log_errors_latency`` with an approximate 95th percentile, one
+    aggregation per group."""
+    approx = (
+        log.where(F.col("source") == "server")
+        .groupBy("dt", "request_path")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            count_where(F.col("status_code") >= 400).alias("errors"),
+            F.avg(as_money(F.col("latency_ms"))).cast("double").alias("avg_latency_ms"),
+            approx_rank("latency_ms", 0.95).alias("p95_latency_ms"),
+        )
+    )
+    return _latency_order(approx)
 
 
-def _bot_groups(log: DataFrame, sessions) -> DataFrame:
-    return log.groupBy("dt", "ip", "page").agg(
+# --------------------------------------------------------------------------
+# Suspected bots
+# --------------------------------------------------------------------------
+def bots_partial(log: DataFrame) -> DataFrame:
+    """Per (day, address, page, session), client and server lines alike:
+    lines, error lines and purchase clicks."""
+    return log.groupBy("dt", "ip", "page", "session_id").agg(
         F.count(F.lit(1)).alias("requests"),
         count_where(F.col("status_code") >= 400).alias("errors"),
-        sessions.alias("sessions"),
         count_where(F.col("event_type") == "purchase").alias("purchases"),
     )
 
 
+def _bot_groups_from_partials(partials: DataFrame) -> DataFrame:
+    per_session = partials.groupBy("dt", "ip", "page", "session_id").agg(
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"), F.sum("purchases").alias("purchases")
+    )
+    return per_session.groupBy("dt", "ip", "page").agg(
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.sum("errors").cast("bigint").alias("errors"),
+        F.count("session_id").alias("sessions"),
+        F.sum("purchases").cast("bigint").alias("purchases"),
+    )
+
+
 def _bot_filter(groups: DataFrame, t: BotThresholds) -> DataFrame:
     keep = any_rule(
         [
@@ -141,22 +249,35 @@ def _bot_filter(groups: DataFrame, t: BotThresholds) -> DataFrame:
     return groups.where(keep)
 
 
-def log_suspected_bots(log: DataFrame, thresholds: BotThresholds = BotThresholds()) -> DataFrame:
-    """(day, address, page) groups with heavy traffic, many errors, or many
-    requests without a purchase.  Client and server rows alike."""
-    return _bot_order(_bot_filter(_bot_groups(log, F.countDistinct("session_id")), thresholds))
+def bots_from_partials(partials: DataFrame, thresholds: BotThresholds = BotThresholds()) -> DataFrame:
+    return _bot_filter(_bot_groups_from_partials(partials), thresholds)
 
 
 def _bot_order(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("requests").desc(), F.col("errors").desc())
 
 
+def log_suspected_bots(log: DataFrame, thresholds: BotThresholds = BotThresholds()) -> DataFrame:
+    """(day, address, page) groups with heavy traffic, many errors, or many
+    requests without a purchase.  Client and server rows alike."""
+    return _bot_order(bots_from_partials(bots_partial(log), thresholds))
+
+
 def log_suspected_bots_approx(log: DataFrame, thresholds: BotThresholds = BotThresholds()) -> DataFrame:
-    """``log_suspected_bots`` with a HyperLogLog session count."""
-    return _bot_order(_bot_filter(_bot_groups(log, F.approx_count_distinct("session_id", APPROX_RSD)), thresholds))
+    """``log_suspected_bots`` with a HyperLogLog session count: one
+    aggregation per group, no per-session shuffle."""
+    groups = log.groupBy("dt", "ip", "page").agg(
+        F.count(F.lit(1)).alias("requests"),
+        count_where(F.col("status_code") >= 400).alias("errors"),
+        F.approx_count_distinct("session_id", APPROX_RSD).alias("sessions"),
+        count_where(F.col("event_type") == "purchase").alias("purchases"),
+    )
+    return _bot_order(_bot_filter(groups, thresholds))
 
 
-# Dashboard widgets ---------------------------------------------------------
+# --------------------------------------------------------------------------
+# Dashboard widgets
+# --------------------------------------------------------------------------
 def dashboard_funnel(log: DataFrame) -> DataFrame:
     """Daily total and purchasing client sessions; unsorted."""
     return _funnel(log).select("dt", "sessions_total", "sessions_purchase")
@@ -169,10 +290,21 @@ def dashboard_top_events(log: DataFrame) -> DataFrame:
 
 def dashboard_errors_latency(log: DataFrame) -> DataFrame:
     """Server errors and latency per day and path; unsorted."""
-    return _errors_latency(log, nearest_rank("latency_ms", 0.95))
+    return _errors_latency(log)
 
 
 def dashboard_bots(log: DataFrame, thresholds: BotThresholds = BotThresholds()) -> DataFrame:
     """Suspected bot groups without the session count; unsorted."""
-    groups = _bot_filter(_bot_groups(log, F.countDistinct("session_id")), thresholds)
-    return groups.select("dt", "ip", "page", "requests", "errors", "purchases")
+    return bots_from_partials(bots_partial(log), thresholds).select(
+        "dt", "ip", "page", "requests", "errors", "purchases"
+    )
+
+
+# Mergeable definitions of the exact saved queries (partial, final), for
+# jobs that maintain them incrementally.
+MERGEABLE = {
+    "log_funnel": (funnel_partial, funnel_from_partials),
+    "log_top_events": (top_events_partial, top_events_from_partials),
+    "log_errors_latency": (latency_partial, latency_from_partials),
+    "log_suspected_bots": (bots_partial, bots_from_partials),
+}
