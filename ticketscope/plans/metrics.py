@@ -299,3 +299,31 @@ def hourly_traffic_profile(clicks: DataFrame) -> DataFrame:
         F.sum("_e").cast("bigint").alias("errors"),
         F.count("session_id").alias("sessions"),
     )
+
+
+def show_interest_conversion(clicks: DataFrame) -> DataFrame:
+    """Per day and show: sessions that viewed the show's detail page, and how
+    many of them clicked purchase for that show at or after their first view
+    that day (order within the session matters), with the conversion rate
+    (half up to 4 places).  Rows without a session or show are not counted."""
+    per_session = (
+        clicks.where(F.col("session_id").isNotNull() & F.col("event_id").isNotNull())
+        .groupBy("dt", "event_id", "session_id")
+        .agg(
+            F.min(F.when(F.col("event_type") == "view_event_detail", F.col("timestamp_ts"))).alias("_viewed"),
+            F.max(F.when(F.col("event_type") == "purchase", F.col("timestamp_ts"))).alias("_bought"),
+        )
+        .where(F.col("_viewed").isNotNull())
+    )
+    converted = F.col("_bought").isNotNull() & (F.col("_bought") >= F.col("_viewed"))
+    daily = per_session.groupBy("dt", "event_id").agg(
+        F.count(F.lit(1)).alias("viewing_sessions"),
+        count_where(converted).alias("buying_sessions"),
+    )
+    return daily.select(
+        "dt",
+        "event_id",
+        "viewing_sessions",
+        "buying_sessions",
+        ratio(F.col("buying_sessions"), F.col("viewing_sessions"), 4).alias("conversion_rate"),
+    )

@@ -358,3 +358,8 @@ def checkout_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     clicks, _, _ = curated_inputs(spark, tables_dir)
     return metrics.hourly_traffic_profile(clicks)
+
+
+def show_interest_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clicks, _, _ = curated_inputs(spark, tables_dir)
+    return metrics.show_interest_conversion(clicks)
