@@ -37,6 +37,8 @@ from ticketscope.operators.rules import any_rule
 # Relative standard deviation of the approximate distinct counts; keeps the
 # error well inside 5% of the exact count.
 APPROX_RSD = 0.01
+# Type of summed purchase amounts inside partials (stable across merges).
+REVENUE_TYPE = "decimal(38,8)"
 
 
 def _client(log: DataFrame) -> DataFrame:
@@ -51,12 +53,17 @@ def funnel_partial(log: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
     return (
         _client(log)
         .groupBy("dt", "session_id")
-        .agg(*[flag(F.col("event_type") == F.lit(stage)).alias(out) for stage, out in stages])
+        .agg(*[flag(F.col("event_type") == F.lit(stage)).cast("int").alias(out) for stage, out in stages])
     )
 
 
+def funnel_fold(partials: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
+    """Merges funnel partials into one partial (same columns)."""
+    return partials.groupBy("dt", "session_id").agg(*[F.max(out).cast("int").alias(out) for _, out in stages])
+
+
 def funnel_from_partials(partials: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
-    per_session = partials.groupBy("dt", "session_id").agg(*[F.max(out).alias(out) for _, out in stages])
+    per_session = funnel_fold(partials, stages)
     has_session = F.col("session_id").isNotNull()
     return per_session.groupBy("dt").agg(
         F.count("session_id").alias("sessions_total"),
@@ -106,23 +113,28 @@ def top_events_partial(log: DataFrame) -> DataFrame:
         .where(F.col("event_id").isNotNull())
         .groupBy("dt", "event_id")
         .agg(
-            count_where(F.col("event_type") == "view_event_detail").alias("detail_views"),
-            count_where(purchase).alias("purchases"),
-            F.sum(F.when(purchase, as_money(F.col("amount"))).otherwise(F.lit(0).cast(MONEY_TYPE))).alias(
-                "_revenue"
-            ),
+            count_where(F.col("event_type") == "view_event_detail").cast("bigint").alias("detail_views"),
+            count_where(purchase).cast("bigint").alias("purchases"),
+            F.sum(F.when(purchase, as_money(F.col("amount"))).otherwise(F.lit(0).cast(MONEY_TYPE)))
+            .cast(REVENUE_TYPE)
+            .alias("_revenue"),
         )
     )
 
 
-def top_events_from_partials(partials: DataFrame) -> DataFrame:
+def top_events_fold(partials: DataFrame) -> DataFrame:
+    """Merges top-show partials into one partial (same columns)."""
     return partials.groupBy("dt", "event_id").agg(
         F.sum("detail_views").cast("bigint").alias("detail_views"),
         F.sum("purchases").cast("bigint").alias("purchases"),
-        F.sum("_revenue").cast("double").alias("revenue_total"),
+        F.sum("_revenue").cast(REVENUE_TYPE).alias("_revenue"),
     )
 
 
+def top_events_from_partials(partials: DataFrame) -> DataFrame:
+    return top_events_fold(partials).withColumn("revenue_total", F.col("_revenue").cast("double")).drop("_revenue")
+
+
 def _top_events(log: DataFrame) -> DataFrame:
     return top_events_from_partials(top_events_partial(log))
 
@@ -143,7 +155,17 @@ def latency_partial(log: DataFrame) -> DataFrame:
     return (
         log.where(F.col("source") == "server")
         .groupBy("dt", "request_path", "latency_ms")
-        .agg(F.count(F.lit(1)).alias("_n"), count_where(F.col("status_code") >= 400).alias("_errors"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("_n"),
+            count_where(F.col("status_code") >= 400).cast("bigint").alias("_errors"),
+        )
+    )
+
+
+def latency_fold(partials: DataFrame) -> DataFrame:
+    """Merges latency histograms into one histogram (same columns)."""
+    return partials.groupBy("dt", "request_path", "latency_ms").agg(
+        F.sum("_n").cast("bigint").alias("_n"), F.sum("_errors").cast("bigint").alias("_errors")
     )
 
 
@@ -156,9 +178,7 @@ def latency_from_partials(partials: DataFrame, p: float = 0.95) -> DataFrame:
     values of each group.
     """
     keys = ["dt", "request_path"]
-    hist = partials.groupBy(*keys, "latency_ms").agg(
-        F.sum("_n").cast("bigint").alias("_n"), F.sum("_errors").cast("bigint").alias("_errors")
-    )
+    hist = latency_fold(partials)
     valued = F.col("latency_ms").isNotNull()
     counted = F.when(valued, F.col("_n")).otherwise(F.lit(0))
     ordered = Window.partitionBy(*keys).orderBy(F.col("latency_ms").asc_nulls_last()).rowsBetween(
@@ -220,16 +240,23 @@ def bots_partial(log: DataFrame) -> DataFrame:
     """Per (day, address, page, session), client and server lines alike:
     lines, error lines and purchase clicks."""
     return log.groupBy("dt", "ip", "page", "session_id").agg(
-        F.count(F.lit(1)).alias("requests"),
-        count_where(F.col("status_code") >= 400).alias("errors"),
-        count_where(F.col("event_type") == "purchase").alias("purchases"),
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        count_where(F.col("status_code") >= 400).cast("bigint").alias("errors"),
+        count_where(F.col("event_type") == "purchase").cast("bigint").alias("purchases"),
     )
 
 
-def _bot_groups_from_partials(partials: DataFrame) -> DataFrame:
-    per_session = partials.groupBy("dt", "ip", "page", "session_id").agg(
-        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"), F.sum("purchases").alias("purchases")
+def bots_fold(partials: DataFrame) -> DataFrame:
+    """Merges bot partials into one partial (same columns)."""
+    return partials.groupBy("dt", "ip", "page", "session_id").agg(
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.sum("errors").cast("bigint").alias("errors"),
+        F.sum("purchases").cast("bigint").alias("purchases"),
     )
+
+
+def _bot_groups_from_partials(partials: DataFrame) -> DataFrame:
+    per_session = bots_fold(partials)
     return per_session.groupBy("dt", "ip", "page").agg(
         F.sum("requests").cast("bigint").alias("requests"),
         F.sum("errors").cast("bigint").alias("errors"),
@@ -300,11 +327,12 @@ def dashboard_bots(log: DataFrame, thresholds: BotThresholds = BotThresholds())
     )
 
 
-# Mergeable definitions of the exact saved queries (partial, final), for
-# jobs that maintain them incrementally.
+# Mergeable definitions of the exact saved queries, for jobs that maintain
+# them incrementally: (partial, fold, final).  ``fold`` merges partials into
+# one partial with the same columns; ``final`` produces the query's rows.
 MERGEABLE = {
-    "log_funnel": (funnel_partial, funnel_from_partials),
-    "log_top_events": (top_events_partial, top_events_from_partials),
-    "log_errors_latency": (latency_partial, latency_from_partials),
-    "log_suspected_bots": (bots_partial, bots_from_partials),
+    "log_funnel": (funnel_partial, funnel_fold, funnel_from_partials),
+    "log_top_events": (top_events_partial, top_events_fold, top_events_from_partials),
+    "log_errors_latency": (latency_partial, latency_fold, latency_from_partials),
+    "log_suspected_bots": (bots_partial, bots_fold, bots_from_partials),
 }
