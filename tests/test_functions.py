@@ -38,6 +38,7 @@ def test_to_instant_rules(spark):
         "2026-03-02T01:51:39Z",
         "2026-03-02 01:51:39",  # no zone means UTC
         "2026-03-02T02:51:39+01:00",
+        "2026-03-02T02:51+01:00",
         "2026-03-02",  # a day alone is not an instant
         "03/02/2026 01:51",
         "yesterday",
@@ -48,13 +49,14 @@ def test_to_instant_rules(spark):
     ]
     df = one_col(spark, values).select(casts.utc_iso_text(casts.to_instant(F.col("v"))).alias("t"))
     got = [r.t for r in df.collect()]
-    assert got[:4] == [
+    assert got[:5] == [
         "2026-03-02T01:51:39.453844+00:00",
         "2026-03-02T01:51:39+00:00",
         "2026-03-02T01:51:39+00:00",
         "2026-03-02T01:51:39+00:00",
+        "2026-03-02T01:51:00+00:00",
     ]
-    assert got[4:] == [None] * 7
+    assert got[5:] == [None] * 7
 
 
 def test_instant_parsing_ignores_session_zone(spark):

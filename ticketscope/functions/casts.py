@@ -96,7 +96,9 @@ def to_instant(c: Column | str) -> Column:
     Impossible dates or times and any other text give NULL.
     """
     c = _col(c)
-    zoned = F.when(c.rlike(ZONE_SUFFIX_PATTERN), c).otherwise(F.concat(c, F.lit("Z")))
+    # Spark's cast needs seconds when a zone follows: hh:mm becomes hh:mm:00.
+    with_seconds = F.regexp_replace(c, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(?!:)", "$1:00")
+    zoned = F.when(c.rlike(ZONE_SUFFIX_PATTERN), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
     return F.when(c.rlike(INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
 
