@@ -9,13 +9,15 @@ with ``datetime.fromisoformat``.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
 import urllib.parse
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ticketscope.functions import casts, web
+from ticketscope.functions import casts, payload, web
 
 # Pieces of a query value: plain text, '+', valid UTF-8 escapes and
 # malformed escapes.
@@ -90,3 +92,57 @@ def test_instants_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(casts.utc_iso_text(casts.to_instant(F.col("t")))).collect()]
     assert got == [_python_utc_text(t) for t in texts]
+
+
+# Made-up tracking payloads for the test: known and extra keys with values
+# of every JSON type, plus bodies that are not JSON objects.
+_known = st.sampled_from(["event_id", "amount", "page", "session_id", "student_id", "utm_campaign"])
+_extra = st.sampled_from(["cart", "lang", "screen"])
+_json_value = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(10**12), max_value=10**12),
+    st.sampled_from([12.0, 12.5, 1e5, -0.5, 3.0, 1e20, 0.1]),
+    st.sampled_from(["410", "-7", "12.50", "12,50", "abc", "", " 5", "1e3", "4.0"]),
+    st.dictionaries(st.sampled_from(["a", "b"]), st.integers(0, 3), max_size=2),
+)
+_body_obj = st.dictionaries(st.one_of(_known, _extra), _json_value, max_size=5).map(
+    lambda d: json.dumps(d, separators=(",", ":"))
+)
+_body = st.one_of(_body_obj, st.sampled_from(["[1,2]", '"text"', '{"page":"/', "null", "{}"]))
+
+_INTEGER_TEXT = re.compile(r"[+-]?[0-9]+")
+_DECIMAL_TEXT = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def _python_accepts(body: str) -> bool:
+    try:
+        o = json.loads(body)
+    except ValueError:
+        return False
+    if not isinstance(o, dict):
+        return False
+    v = o.get("event_id")
+    if v is not None:
+        whole = isinstance(v, int) and not isinstance(v, bool)
+        whole = whole or (isinstance(v, float) and v.is_integer())
+        whole = whole or (isinstance(v, str) and _INTEGER_TEXT.fullmatch(v) is not None)
+        if not whole:
+            return False
+    a = o.get("amount")
+    if a is not None:
+        number = isinstance(a, (int, float)) and not isinstance(a, bool)
+        if not (number or (isinstance(a, str) and _DECIMAL_TEXT.fullmatch(a) is not None)):
+            return False
+    for name in payload.TEXT_FIELDS:
+        if o.get(name) is not None and not isinstance(o[name], str):
+            return False
+    return True
+
+
+@SLOW
+@given(st.lists(_body, min_size=1, max_size=80))
+def test_payload_acceptance_matches_the_rules(spark, bodies):
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = [r[0] for r in df.select(payload.is_valid(payload.parse(F.col("body")))).collect()]
+    assert got == [_python_accepts(b) for b in bodies]
