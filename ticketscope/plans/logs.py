@@ -336,3 +336,44 @@ MERGEABLE = {
     "log_errors_latency": (latency_partial, latency_fold, latency_from_partials),
     "log_suspected_bots": (bots_partial, bots_fold, bots_from_partials),
 }
+
+
+
+def bot_sessions(log: DataFrame, thresholds: BotThresholds = BotThresholds()) -> DataFrame:
+    """Per (day, session) with at least one line in a suspected-bot group:
+    lines in such groups, all lines of the session that day and its purchase
+    clicks, to estimate how much traffic and how many sales bots account for.
+
+    Both sides are aggregated before they meet: the per-session bot partials
+    are joined (NULL-safe on day, address and page) with the small table of
+    flagged groups, then with per-session totals.  Lines without a session
+    are not attributed.
+    """
+    partials = bots_partial(log)
+    flagged = bots_from_partials(partials, thresholds).select(
+        F.col("dt").alias("_dt"), F.col("ip").alias("_ip"), F.col("page").alias("_page")
+    )
+    on_group = (
+        F.col("dt").eqNullSafe(F.col("_dt"))
+        & F.col("ip").eqNullSafe(F.col("_ip"))
+        & F.col("page").eqNullSafe(F.col("_page"))
+    )
+    in_flagged = (
+        partials.where(F.col("session_id").isNotNull())
+        .join(flagged, on_group, "inner")
+        .groupBy("dt", "session_id")
+        .agg(F.sum("requests").cast("bigint").alias("flagged_lines"))
+    )
+    totals = (
+        log.where(F.col("session_id").isNotNull())
+        .groupBy("dt", "session_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            count_where(F.col("event_type") == "purchase").alias("purchases"),
+        )
+        .select(F.col("dt").alias("_tdt"), F.col("session_id").alias("_tsession"), "lines", "purchases")
+    )
+    joined = in_flagged.join(
+        totals, F.col("dt").eqNullSafe(F.col("_tdt")) & (F.col("session_id") == F.col("_tsession")), "inner"
+    )
+    return joined.select("dt", "session_id", "flagged_lines", "lines", "purchases")

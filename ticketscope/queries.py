@@ -363,3 +363,7 @@ def hourly_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def show_interest_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     clicks, _, _ = curated_inputs(spark, tables_dir)
     return metrics.show_interest_conversion(clicks)
+
+
+def bot_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.bot_sessions(_raw(spark, tables_dir).click_log)
