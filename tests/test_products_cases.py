@@ -112,3 +112,25 @@ def test_suspected_bot_rules(spark):
     log = clicks(spark, rows).drop("timestamp_ts")
     kept = [r.ip for r in logs.log_suspected_bots(log).collect()]
     assert kept == ["2.2.2.1", "2.2.2.3", "2.2.2.5"]
+
+
+def test_keyed_anomalies_are_unique_and_collapse_the_repeated_rows(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from ticketscope import queries
+
+    keyed = queries.anomalies_keyed(spark, odd_dir)
+    keys = ["dt", "ip", "page"]
+    assert keyed.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
+    priority = F.when(F.col("reason") == "high_request_volume", 1).when(
+        F.col("reason") == "high_error_volume", 2
+    ).when(F.col("reason") == "high_requests_without_transactions", 3).otherwise(4)
+    collapsed = (
+        queries.anomalies(spark, odd_dir)
+        .withColumn("_p", priority)
+        .groupBy(*keys)
+        .agg(F.min(F.struct("_p", "dimension", "requests", "errors", "purchases", "is_anomaly", "reason")).alias("r"))
+        .select(*keys, "r.dimension", "r.requests", "r.errors", "r.purchases", "r.is_anomaly", "r.reason")
+    )
+    left = keyed.select(*collapsed.columns)
+    assert left.exceptAll(collapsed).count() == 0 and collapsed.exceptAll(left).count() == 0
