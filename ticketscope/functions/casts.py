@@ -23,7 +23,6 @@ INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
     r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
-ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 # Year-month-day with one- or two-digit month and day, optionally followed by
 # 'T' or a space and anything else.
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ].*)?$"
@@ -96,9 +95,15 @@ def to_instant(c: Column | str) -> Column:
     Impossible dates or times and any other text give NULL.
     """
     c = _col(c)
-    # Spark's cast needs seconds when a zone follows: hh:mm becomes hh:mm:00.
-    with_seconds = F.regexp_replace(c, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(?!:)", "$1:00")
-    zoned = F.when(c.rlike(ZONE_SUFFIX_PATTERN), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
+    # Once the shape is checked, plain position tests suffice: the zone is a
+    # trailing 'Z' or a sign six characters from the end, and seconds are
+    # present when character 17 is ':'.  Spark's cast needs seconds when a
+    # zone follows, so hh:mm becomes hh:mm:00.
+    has_zone = c.endswith("Z") | F.substring(c, -6, 1).isin("+", "-")
+    with_seconds = F.when(F.substring(c, 17, 1) == ":", c).otherwise(
+        F.concat(F.substring(c, 1, 16), F.lit(":00"), c.substr(F.lit(17), F.length(c)))
+    )
+    zoned = F.when(has_zone, with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
     return F.when(c.rlike(INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
 
