@@ -137,3 +137,22 @@ def test_catalog_document_reads_back_through_the_feed_reader(spark, odd_dir):
     flat = catalog.catalog_feed_read(feed.drop("student_id").withColumn("student_id", F.lit("tn-0417")))
     entries = document.select(F.explode("events").alias("e")).select("e.*")
     assert normalized(flat.select(*entries.columns).collect()) == normalized(entries.collect())
+
+
+def test_collector_lines_flow_through_curation(spark, odd_dir):
+    """Request records -> log lines (JSON lines) -> curated log -> funnel."""
+    from ticketscope.plans import collector, metrics
+
+    lines = collector.collector_log_lines(RawTables(spark, odd_dir).collector_requests)
+    path = os.path.join(scratch(), "live-log")
+    write_jsonl(lines, path)
+    back = read_click_log(spark, path, "json")
+    expected_lines = lines.withColumn("status_code", F.col("status_code").cast("bigint"))
+    assert normalized(back.collect()) == normalized(expected_lines.collect())
+    curated = curate.curate_clickstream(back, "tn-0417")
+    kept = lines.where(
+        (F.col("student_id") == "tn-0417") & F.col("timestamp").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T")
+    )
+    assert curated.count() <= kept.count() and curated.count() > 0
+    funnel = metrics.funnel_daily(curated).collect()
+    assert sum(r.sessions_total for r in funnel) >= len(funnel) > 0
