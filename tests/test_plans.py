@@ -3,6 +3,8 @@ columns at the scans, partition pruning on stored tables."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -31,7 +33,10 @@ LAZY_PRODUCTS = [
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", LAZY_PRODUCTS)
@@ -41,7 +46,7 @@ def test_no_python_in_plans(spark, small_dir, name):
 
 
 def test_log_query_reads_only_needed_columns_with_pushed_filter(spark, small_dir):
-    text = queries.log_errors_latency(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    text = plan_text(queries.log_errors_latency(spark, small_dir))
     assert "PushedFilters: [IsNotNull(source), EqualTo(source,server)]" in text
     read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "user_agent" not in read_schema and "latency_ms" in read_schema

@@ -156,3 +156,21 @@ def test_collector_lines_flow_through_curation(spark, odd_dir):
     assert curated.count() <= kept.count() and curated.count() > 0
     funnel = metrics.funnel_daily(curated).collect()
     assert sum(r.sessions_total for r in funnel) >= len(funnel) > 0
+
+
+def test_serving_shapes(spark):
+    from ticketscope.sources.sinks import to_serving
+
+    rows = [("2026-03-05", 7, "Show", 3, 2, 12.345, 1.49995)]
+    df = spark.createDataFrame(
+        rows, "dt string, event_id int, name string, detail_views bigint, purchases bigint, revenue_total double, interest_to_purchase_ratio double"
+    )
+    out = to_serving(df, "metrics_event_rank")
+    assert [f.name for f in out.schema.fields] == [
+        "dt", "event_id", "name", "detail_views", "purchases", "revenue_total", "interest_to_purchase_ratio"
+    ]
+    assert [f.dataType.simpleString() for f in out.schema.fields] == [
+        "date", "int", "string", "bigint", "bigint", "decimal(12,2)", "decimal(12,4)"
+    ]
+    r = out.first()
+    assert (str(r.dt), float(r.revenue_total), float(r.interest_to_purchase_ratio)) == ("2026-03-05", 12.35, 1.5)
