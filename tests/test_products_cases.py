@@ -134,3 +134,25 @@ def test_keyed_anomalies_are_unique_and_collapse_the_repeated_rows(spark, odd_di
     )
     left = keyed.select(*collapsed.columns)
     assert left.exceptAll(collapsed).count() == 0 and collapsed.exceptAll(left).count() == 0
+
+
+def test_duplicate_lines_same_with_and_without_the_broadcast(spark, odd_dir):
+    from ticketscope.plans import quality
+    from ticketscope.sources.raw import RawTables
+
+    log = RawTables(spark, odd_dir).click_log
+    narrow = sorted((str(r.dt), r.extra_copies) for r in quality.check_duplicate_log_lines(log).collect())
+    wide = sorted((str(r.dt), r.extra_copies) for r in quality.check_duplicate_log_lines(log, broadcast_limit=0).collect())
+    assert narrow == wide and narrow
+
+
+def test_values_moved_between_fields_are_not_repeats(spark):
+    from ticketscope import schemas
+    from ticketscope.plans import quality
+
+    base = {f: None for f in schemas.LOG_FIELDS}
+    a = dict(base, dt="2026-03-05", action="click")
+    b = dict(base, dt="2026-03-05", element_id="click")
+    rows = [tuple(r[f] for f in schemas.LOG_FIELDS) for r in (a, b, a)]
+    df = spark.createDataFrame(rows, schemas.RAW_CLICK_LOG)
+    assert [tuple(r) for r in quality.check_duplicate_log_lines(df).collect()] == [("2026-03-05", 1)]

@@ -95,31 +95,51 @@ def check_duplicate_transactions(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
+# Most repeated fingerprints broadcast to pick out candidate lines (about
+# 16 bytes each); with more, the lines are grouped directly instead.
+REPEATED_BROADCAST_LIMIT = 2_000_000
+
+
 def _fingerprint(df: DataFrame, fields) -> F.Column:
-    """64-bit hash of a line.  Doubles are normalised first (-0.0 as 0.0, one
-    NaN) so lines that group as equal also hash as equal."""
+    """64-bit hash of a line.  Each field is preceded by a NULL marker (so
+    moving a value between fields changes the hash) and doubles are
+    normalised first (-0.0 as 0.0, one NaN) so lines that group as equal
+    also hash as equal."""
+    types = dict(df.dtypes)
+
     def norm(name: str) -> F.Column:
         c = F.col(name)
-        if dict(df.dtypes)[name] in ("double", "float"):
+        if types[name] in ("double", "float"):
             return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
         return c
 
-    return F.xxhash64(*[norm(f) for f in fields])
+    return F.xxhash64(*[x for f in fields for x in (F.col(f).isNull(), norm(f))])
 
 
-def check_duplicate_log_lines(raw_log: DataFrame) -> DataFrame:
+def check_duplicate_log_lines(raw_log: DataFrame, broadcast_limit: int = REPEATED_BROADCAST_LIMIT) -> DataFrame:
     """Per day text: extra copies of log lines equal in all twenty fields.
 
-    Only a 64-bit fingerprint of every line is shuffled; full lines are
-    compared (so hash collisions cannot create false repeats) only for
-    fingerprints seen more than once, a small share of the log.
+    First only a 64-bit fingerprint per line is shuffled.  When the set of
+    repeated fingerprints is within ``broadcast_limit`` it is broadcast and
+    only the matching lines (repeats and rare hash collisions) are grouped on
+    all fields; otherwise all lines are grouped on all fields.  Either way the
+    final comparison is on the full lines, so the result is exact.  The
+    repeated set is written to the shared checkpoint folder once and its size
+    checked there.
     """
     fields = list(schemas.LOG_FIELDS)
     fingerprinted = raw_log.withColumn("_h", _fingerprint(raw_log, fields))
     repeated = (
-        fingerprinted.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_h")
+        fingerprinted.groupBy("_h")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .where(F.col("_c") > 1)
+        .select("_h")
+        .checkpoint(eager=True)
     )
-    candidates = fingerprinted.join(repeated, "_h", "left_semi")
+    if repeated.count() <= broadcast_limit:
+        candidates = fingerprinted.join(F.broadcast(repeated), "_h", "left_semi")
+    else:
+        candidates = raw_log
     lines = candidates.groupBy(*fields).agg(F.count(F.lit(1)).alias("_n"))
     return (
         lines.where(F.col("_n") > 1)
