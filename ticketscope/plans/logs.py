@@ -20,7 +20,7 @@ means accumulate in decimal, so results do not depend on how rows were
 split into partitions or micro-batches.
 
 The ``approximate`` variants use HyperLogLog sketches and a quantile
-summary instead: one aggregation and constant memory per group.
+summary instead: one aggregation and bounded memory per group.
 """
 
 from __future__ import annotations
@@ -34,13 +34,19 @@ from ticketscope.functions.money import MONEY_TYPE, as_money
 from ticketscope.operators.aggregates import approx_rank, count_where, flag
 from ticketscope.operators.rules import any_rule
 
-# Relative standard deviation of the approximate distinct counts; keeps the
-# error well inside 5% of the exact count.
-APPROX_RSD = 0.01
+# Approximate distinct counts use HLL sketches with 2^14 buckets: exact while
+# a group is small (sparse mode), about 0.8% relative standard error when
+# dense, so the error stays well inside 5% of the exact count.
+HLL_LG_K = 14
 # Type of summed purchase amounts inside partials (stable across merges).
 REVENUE_TYPE = "decimal(38,8)"
 
 
+def approx_distinct(c) -> F.Column:
+    """Aggregate: approximate number of distinct non-NULL values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K))
+
+
 def _client(log: DataFrame) -> DataFrame:
     return log.where(F.col("source") == "client")
 
@@ -88,11 +94,9 @@ def log_funnel_approx(log: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
         _client(log)
         .groupBy("dt")
         .agg(
-            F.approx_count_distinct("session_id", APPROX_RSD).alias("sessions_total"),
+            approx_distinct(F.col("session_id")).alias("sessions_total"),
             *[
-                F.approx_count_distinct(
-                    F.when(F.col("event_type") == F.lit(stage), F.col("session_id")), APPROX_RSD
-                ).alias(out)
+                approx_distinct(F.when(F.col("event_type") == F.lit(stage), F.col("session_id"))).alias(out)
                 for stage, out in stages
             ],
         )
@@ -296,7 +300,7 @@ def log_suspected_bots_approx(log: DataFrame, thresholds: BotThresholds = BotThr
     groups = log.groupBy("dt", "ip", "page").agg(
         F.count(F.lit(1)).alias("requests"),
         count_where(F.col("status_code") >= 400).alias("errors"),
-        F.approx_count_distinct("session_id", APPROX_RSD).alias("sessions"),
+        approx_distinct(F.col("session_id")).alias("sessions"),
         count_where(F.col("event_type") == "purchase").alias("purchases"),
     )
     return _bot_order(_bot_filter(groups, thresholds))
