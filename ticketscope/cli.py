@@ -82,7 +82,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--analytics", required=True)
     _add_jdbc(p)
 
-    p = sub.add_parser("expire", help="drop live-log rows older than the retention window")
+    p = sub.add_parser("expire", help="drop rows outside the retention window from a batch-written log store")
     p.add_argument("--store", required=True)
     p.add_argument("--as-of", required=True)
     p.add_argument("--days", type=int, default=14)

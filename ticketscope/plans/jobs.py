@@ -159,7 +159,8 @@ def expire_log(spark: SparkSession, store: str, as_of: str, days: int = config.R
     Only partitions holding expired rows are rewritten (from their surviving
     rows, with dynamic overwrite); partitions left with no row are cleared.
     The list of touched partitions is metadata: at most one entry per
-    stored partition.
+    stored partition.  Meant for stores written by batch jobs; a store
+    managed by a streaming file sink is filtered with ``retained`` instead.
     """
     schema, partition_by = schemas.CURATED_TABLES["clickstream"]
     stored = read_table(spark, store, schema)
