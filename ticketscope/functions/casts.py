@@ -41,12 +41,6 @@ def empty_to_null(c: Column | str) -> Column:
     return F.when(c != "", c)
 
 
-def is_blank(c: Column | str) -> Column:
-    """NULL, empty, or only space characters (tabs count as text)."""
-    c = _col(c)
-    return c.isNull() | (F.trim(c) == "")
-
-
 def non_blank(c: Column | str) -> Column:
     c = _col(c)
     return c.isNotNull() & (F.trim(c) != "")

@@ -27,16 +27,6 @@ def exact_sum(c: Column) -> Column:
     return F.sum(as_money(c))
 
 
-def round_half_up(c: Column, scale: int) -> Column:
-    """Rounds a decimal half up and returns a double."""
-    return F.round(c, scale).cast("double")
-
-
-def money_total(c: Column, scale: int = 2) -> Column:
-    """Aggregate: sum of amounts, rounded half up to ``scale`` places, as a double."""
-    return round_half_up(exact_sum(c), scale)
-
-
 def ratio(num: Column, den: Column, scale: int = 4, default: Column | None = None) -> Column:
     """``num / den`` rounded half up to ``scale`` places.
 

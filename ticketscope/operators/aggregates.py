@@ -16,16 +16,6 @@ def flag(cond: Column) -> Column:
     return F.max(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
 
 
-def nearest_rank(name: str, p: float) -> Column:
-    """Exact nearest-rank percentile of column ``name``: the smallest value v
-    with at least ``p`` of the non-NULL values <= v.  NULL when there are none.
-
-    The aggregate keeps one counter per distinct value of the group and merges
-    partial results map-side, so memory follows the number of distinct values,
-    not of rows."""
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{name}`)")
-
-
 def approx_rank(c: Column | str, p: float, accuracy: int = 10_000) -> Column:
     """Approximate percentile; the rank error is at most count / ``accuracy``."""
     col = F.col(c) if isinstance(c, str) else c

@@ -32,7 +32,7 @@ from ticketscope import config
 from ticketscope.config import BotThresholds
 from ticketscope.functions.money import MONEY_TYPE, as_money
 from ticketscope.operators.aggregates import approx_rank, count_where, flag
-from ticketscope.operators.rules import any_rule
+from ticketscope.operators.rules import matching
 
 # Approximate distinct counts use HLL sketches with 2^14 buckets: exact while
 # a group is small (sparse mode), about 0.8% relative standard error when
@@ -270,14 +270,14 @@ def _bot_groups_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def _bot_filter(groups: DataFrame, t: BotThresholds) -> DataFrame:
-    keep = any_rule(
+    return matching(
+        groups,
         [
             F.col("requests") >= t.requests,
             F.col("errors") >= t.errors,
             (F.col("requests") >= t.requests_without_purchase) & (F.col("purchases") == 0),
-        ]
+        ],
     )
-    return groups.where(keep)
 
 
 def bots_from_partials(partials: DataFrame, thresholds: BotThresholds = BotThresholds()) -> DataFrame:

@@ -22,9 +22,3 @@ def build_session(app_name: str, extra: dict | None = None) -> SparkSession:
     for k, v in {**JOB_SETTINGS, **(extra or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
-
-
-def apply_job_settings(spark: SparkSession) -> None:
-    """Applies the runtime SQL settings to an existing session."""
-    for k, v in JOB_SETTINGS.items():
-        spark.conf.set(k, v)

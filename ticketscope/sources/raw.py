@@ -15,17 +15,6 @@ from pyspark.sql import functions as F
 from ticketscope import schemas
 from ticketscope.functions.casts import to_double, to_long
 
-# Table file names inside a folder of raw exports stored as Parquet.
-RAW_TABLE_NAMES = (
-    "click_log",
-    "ticket_transactions",
-    "show_catalog",
-    "ad_campaigns",
-    "collector_requests",
-    "catalog_feed",
-)
-
-
 def _conform(df: DataFrame, schema) -> DataFrame:
     """Declared columns in declared order and types; absent columns are NULL."""
     present = set(df.columns)
