@@ -5,8 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ticketscope import schemas
-from ticketscope.plans import logs, metrics
+from pyspark.sql import functions as F
+
+from tests.compare import normalized
+from ticketscope import queries, schemas
+from ticketscope.plans import attribution, curate, logs, metrics, quality
+from ticketscope.sources.raw import RawTables
 
 T0 = dt.datetime(2026, 3, 5, 12, 0, 0)
 
@@ -115,10 +119,6 @@ def test_suspected_bot_rules(spark):
 
 
 def test_keyed_anomalies_are_unique_and_collapse_the_repeated_rows(spark, odd_dir):
-    from pyspark.sql import functions as F
-
-    from ticketscope import queries
-
     keyed = queries.anomalies_keyed(spark, odd_dir)
     keys = ["dt", "ip", "page"]
     assert keyed.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
@@ -137,9 +137,6 @@ def test_keyed_anomalies_are_unique_and_collapse_the_repeated_rows(spark, odd_di
 
 
 def test_duplicate_lines_same_with_and_without_the_broadcast(spark, odd_dir):
-    from ticketscope.plans import quality
-    from ticketscope.sources.raw import RawTables
-
     log = RawTables(spark, odd_dir).click_log
     narrow = sorted((str(r.dt), r.extra_copies) for r in quality.check_duplicate_log_lines(log).collect())
     wide = sorted((str(r.dt), r.extra_copies) for r in quality.check_duplicate_log_lines(log, broadcast_limit=0).collect())
@@ -147,12 +144,40 @@ def test_duplicate_lines_same_with_and_without_the_broadcast(spark, odd_dir):
 
 
 def test_values_moved_between_fields_are_not_repeats(spark):
-    from ticketscope import schemas
-    from ticketscope.plans import quality
-
     base = {f: None for f in schemas.LOG_FIELDS}
     a = dict(base, dt="2026-03-05", action="click")
     b = dict(base, dt="2026-03-05", element_id="click")
     rows = [tuple(r[f] for f in schemas.LOG_FIELDS) for r in (a, b, a)]
     df = spark.createDataFrame(rows, schemas.RAW_CLICK_LOG)
     assert [tuple(r) for r in quality.check_duplicate_log_lines(df).collect()] == [("2026-03-05", 1)]
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_dir):
+    raw = RawTables(spark, odd_dir)
+
+    def shuffled(df, seed):
+        return df.repartition(7, F.rand(seed))
+
+    def products(log, tx, catalog, campaigns):
+        clicks = curate.curate_clickstream(log, "tn-0417")
+        transactions = curate.curate_transactions(tx)
+        cat = curate.curate_catalog(catalog)
+        return {
+            "catalog": cat,
+            "transactions": transactions,
+            "campaigns": curate.curate_campaigns(campaigns),
+            "event_rank": metrics.event_rank(clicks, transactions, cat),
+            "anomalies": metrics.anomalies(clicks, transactions),
+            "last_campaign": attribution.attribution_last_campaign(clicks),
+            "first_touch": attribution.attribution_first_touch(clicks),
+            "latency": logs.log_errors_latency(log),
+            "top_events": logs.log_top_events(log),
+        }
+
+    plain = products(raw.click_log, raw.ticket_transactions, raw.show_catalog, raw.ad_campaigns)
+    mixed = products(
+        shuffled(raw.click_log, 1), shuffled(raw.ticket_transactions, 2),
+        shuffled(raw.show_catalog, 3), shuffled(raw.ad_campaigns, 4),
+    )
+    for name in plain:
+        assert normalized(plain[name].collect()) == normalized(mixed[name].collect()), name
