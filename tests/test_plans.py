@@ -28,7 +28,7 @@ LAZY_PRODUCTS = [
     "check_duplicate_log_lines", "curation_reject_report", "check_published_invalid", "check_unknown_campaign_tags",
     "check_day_mismatch", "campaign_spend_return", "daily_sales_by_payment", "show_sell_through",
     "catalog_feed_read", "checkout_abandonment", "hourly_traffic_profile",
-    "show_interest_conversion", "bot_sessions",
+    "show_interest_conversion", "bot_sessions", "checkout_leak_paths",
 ]
 
 

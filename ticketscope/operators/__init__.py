@@ -5,7 +5,7 @@ from ticketscope.operators.dedup import dedup_by_key
 from ticketscope.operators.rank import dense_rank
 from ticketscope.operators.replicate import replicate
 from ticketscope.operators.rules import any_rule, classify, matching
-from ticketscope.operators.running import carry_first, carry_last
+from ticketscope.operators.running import carry_first, carry_last, previous_value
 
 __all__ = [
     "any_rule",
@@ -18,5 +18,6 @@ __all__ = [
     "dense_rank",
     "flag",
     "matching",
+    "previous_value",
     "replicate",
 ]

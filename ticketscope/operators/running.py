@@ -144,3 +144,41 @@ def carry_first(
         }
     )
     return result.select(*df.columns, first_out, first_ts_out)
+
+
+def previous_value(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    value: str,
+    out: str,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Adds ``out``: the ``value`` of the previous row of the same ``keys``,
+    in (``ts``, ``value``) order; NULL for the first row.  Rows with a NULL
+    key column get NULL.
+
+    The same two levels as the running values: ``lag`` inside each
+    (keys, time bucket) chunk, and for a chunk's first row the last value of
+    the nearest earlier chunk, found from one summary row per chunk.
+    """
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    chunked = df.withColumn(
+        "_chunk", F.when(has_key, _bucket(F.col(ts), bucket_seconds)).otherwise(spread)
+    )
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(F.col(ts), F.col(value).asc_nulls_first())
+    with_local = chunked.withColumns(
+        {"_local": F.lag(F.col(value)).over(inner), "_first": F.row_number().over(inner) == 1}
+    )
+    position = F.struct(F.col(ts), F.col(value))
+    summary = (
+        chunked.where(has_key).groupBy(*keys, "_chunk").agg(F.max_by(F.col(value), position).alias("_chunk_last"))
+    )
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_chunk", F.last("_chunk_last").over(before).alias("_carry"))
+    joined = with_local.join(carry, [*keys, "_chunk"], "left")
+    prev = F.when(~has_key, F.lit(None)).when(F.col("_first"), F.col("_carry")).otherwise(F.col("_local"))
+    return joined.withColumn(out, prev.cast(df.schema[value].dataType)).select(*df.columns, out)

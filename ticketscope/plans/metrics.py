@@ -17,6 +17,7 @@ from ticketscope.operators.aggregates import count_where, flag
 from ticketscope.operators.rank import dense_rank
 from ticketscope.operators.replicate import replicate
 from ticketscope.operators.rules import classify
+from ticketscope.operators.running import DEFAULT_BUCKET_SECONDS, previous_value
 
 
 # --------------------------------------------------------------------------
@@ -327,3 +328,39 @@ def show_interest_conversion(clicks: DataFrame) -> DataFrame:
         "buying_sessions",
         ratio(F.col("buying_sessions"), F.col("viewing_sessions"), 4).alias("conversion_rate"),
     )
+
+
+def _abandoned_sessions(clicks: DataFrame) -> DataFrame:
+    """(day, session) pairs that began checkout and did not buy at or after it."""
+    per_session = (
+        clicks.where(F.col("session_id").isNotNull())
+        .groupBy("dt", "session_id")
+        .agg(
+            F.min(F.when(F.col("event_type") == "begin_checkout", F.col("timestamp_ts"))).alias("_checkout"),
+            F.max(F.when(F.col("event_type") == "purchase", F.col("timestamp_ts"))).alias("_purchase"),
+        )
+    )
+    bought = F.col("_purchase").isNotNull() & (F.col("_purchase") >= F.col("_checkout"))
+    return per_session.where(F.col("_checkout").isNotNull() & ~bought).select("dt", "session_id")
+
+
+def checkout_leak_paths(clicks: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per day, page-to-page steps taken by sessions that began checkout and
+    left without buying: how often each (from_page, to_page) transition
+    occurs in their browser lines, in time order.  Shows where the funnel
+    leaks.
+
+    Sessions are selected by an aggregate per (day, session) and a semi
+    join; the previous page comes from the skew-safe ``previous_value``
+    operator, so a very long session is still split over tasks.
+    """
+    client = clicks.where((F.col("source") == "client") & F.col("session_id").isNotNull()).select(
+        "dt", "session_id", "timestamp_ts", "page"
+    )
+    leaving = client.join(_abandoned_sessions(clicks), ["dt", "session_id"], "left_semi")
+    stepped = previous_value(leaving, ["dt", "session_id"], "timestamp_ts", "page", "from_page", bucket_seconds)
+    return (
+        stepped.where(F.col("from_page").isNotNull())
+        .groupBy("dt", "from_page", F.col("page").alias("to_page"))
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )

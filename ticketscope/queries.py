@@ -367,3 +367,8 @@ def show_interest_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bot_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.bot_sessions(_raw(spark, tables_dir).click_log)
+
+
+def checkout_leak_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clicks, _, _ = curated_inputs(spark, tables_dir)
+    return metrics.checkout_leak_paths(clicks)
