@@ -6,8 +6,10 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on.  Times are parsed and rendered in UTC, AQE
 # re-plans joins and shuffle widths from runtime sizes and splits skewed
-# partitions.
+# partitions, and checkpoint files of intermediate results (one per
+# micro-batch in a live refresh) are removed once no longer referenced.
 JOB_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
