@@ -296,22 +296,23 @@ def _raw_inputs(spark: SparkSession, tables_dir: str) -> jobs.RawInputs:
 
 
 def _job_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A stable folder per input folder, so a rerun overwrites its own output."""
+    """A stable folder per job and input folder, so a rerun overwrites its
+    own output and different jobs never write into each other's tables."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return shared_dir(spark, f"{name}-{digest}")
+    return shared_dir(spark, f"{digest}/{name}")
 
 
 def curation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curates the raw tables into the shared folder; rows written per table."""
-    base = _job_dir(spark, tables_dir, "curated")
+    base = _job_dir(spark, tables_dir, "curation-job/curated")
     return jobs.run_curation(spark, _raw_inputs(spark, tables_dir), base, DEFAULT_TENANT)
 
 
 def analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curates, then writes the analytics tables; rows written per analytics table."""
-    curated = _job_dir(spark, tables_dir, "curated")
+    curated = _job_dir(spark, tables_dir, "analytics-job/curated")
     jobs.run_curation(spark, _raw_inputs(spark, tables_dir), curated, DEFAULT_TENANT).collect()
-    return jobs.run_analytics(spark, curated, _job_dir(spark, tables_dir, "analytics"))
+    return jobs.run_analytics(spark, curated, _job_dir(spark, tables_dir, "analytics-job/analytics"))
 
 
 def raw_to_serving_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,8 +320,8 @@ def raw_to_serving_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_raw_to_serving(
         spark,
         _raw_inputs(spark, tables_dir),
-        _job_dir(spark, tables_dir, "curated"),
-        _job_dir(spark, tables_dir, "analytics"),
+        _job_dir(spark, tables_dir, "chain/curated"),
+        _job_dir(spark, tables_dir, "chain/analytics"),
         DEFAULT_TENANT,
     )
 
