@@ -255,12 +255,10 @@ def suspicious_pairs_daily(keyed: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 # Checkout abandonment and traffic profile
 # --------------------------------------------------------------------------
-def checkout_abandonment(clicks: DataFrame) -> DataFrame:
-    """Per day: sessions that began checkout, how many of them bought at or
-    after their first checkout that day, how many left without buying, and
-    the abandonment rate (abandoned / checkout sessions, half up to 4
-    places).  Unlike the funnel, order within the session matters.  Rows
-    without a session are not counted."""
+def _checkout_sessions(clicks: DataFrame) -> DataFrame:
+    """Per (day, session) that began checkout: whether it bought at or after
+    its first checkout that day (``_bought``).  Rows without a session are
+    not counted."""
     per_session = (
         clicks.where(F.col("session_id").isNotNull())
         .groupBy("dt", "session_id")
@@ -270,10 +268,19 @@ def checkout_abandonment(clicks: DataFrame) -> DataFrame:
         )
         .where(F.col("_checkout").isNotNull())
     )
-    converted = F.col("_purchase").isNotNull() & (F.col("_purchase") >= F.col("_checkout"))
-    daily = per_session.groupBy("dt").agg(
+    bought = F.col("_purchase").isNotNull() & (F.col("_purchase") >= F.col("_checkout"))
+    return per_session.select("dt", "session_id", bought.alias("_bought"))
+
+
+def checkout_abandonment(clicks: DataFrame) -> DataFrame:
+    """Per day: sessions that began checkout, how many of them bought at or
+    after their first checkout that day, how many left without buying, and
+    the abandonment rate (abandoned / checkout sessions, half up to 4
+    places).  Unlike the funnel, order within the session matters.  Rows
+    without a session are not counted."""
+    daily = _checkout_sessions(clicks).groupBy("dt").agg(
         F.count(F.lit(1)).alias("checkout_sessions"),
-        count_where(converted).alias("converted_sessions"),
+        count_where(F.col("_bought")).alias("converted_sessions"),
     )
     abandoned = F.col("checkout_sessions") - F.col("converted_sessions")
     return daily.select(
@@ -330,20 +337,6 @@ def show_interest_conversion(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _abandoned_sessions(clicks: DataFrame) -> DataFrame:
-    """(day, session) pairs that began checkout and did not buy at or after it."""
-    per_session = (
-        clicks.where(F.col("session_id").isNotNull())
-        .groupBy("dt", "session_id")
-        .agg(
-            F.min(F.when(F.col("event_type") == "begin_checkout", F.col("timestamp_ts"))).alias("_checkout"),
-            F.max(F.when(F.col("event_type") == "purchase", F.col("timestamp_ts"))).alias("_purchase"),
-        )
-    )
-    bought = F.col("_purchase").isNotNull() & (F.col("_purchase") >= F.col("_checkout"))
-    return per_session.where(F.col("_checkout").isNotNull() & ~bought).select("dt", "session_id")
-
-
 def checkout_leak_paths(clicks: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per day, page-to-page steps taken by sessions that began checkout and
     left without buying: how often each (from_page, to_page) transition
@@ -357,7 +350,8 @@ def checkout_leak_paths(clicks: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
     client = clicks.where((F.col("source") == "client") & F.col("session_id").isNotNull()).select(
         "dt", "session_id", "timestamp_ts", "page"
     )
-    leaving = client.join(_abandoned_sessions(clicks), ["dt", "session_id"], "left_semi")
+    abandoned = _checkout_sessions(clicks).where(~F.col("_bought")).select("dt", "session_id")
+    leaving = client.join(abandoned, ["dt", "session_id"], "left_semi")
     stepped = previous_value(leaving, ["dt", "session_id"], "timestamp_ts", "page", "from_page", bucket_seconds)
     return (
         stepped.where(F.col("from_page").isNotNull())
