@@ -146,3 +146,46 @@ def test_payload_acceptance_matches_the_rules(spark, bodies):
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r[0] for r in df.select(payload.is_valid(payload.parse(F.col("body")))).collect()]
     assert got == [_python_accepts(b) for b in bodies]
+
+
+_number_text = st.one_of(
+    st.builds(
+        lambda sp1, sign, whole, frac, exp, sp2: f"{sp1}{sign}{whole}{frac}{exp}{sp2}",
+        st.sampled_from(["", " ", "  "]),
+        st.sampled_from(["", "+", "-"]),
+        st.sampled_from(["", "0", "7", "42", "410001", "2147483647", "2147483648", "99999999999"]),
+        st.sampled_from(["", ".", ".5", ".25", ".0"]),
+        st.sampled_from(["", "e3", "E-2", "e"]),
+        st.sampled_from(["", " ", "\t"]),
+    ),
+    st.sampled_from(["NaN", "nan", "Infinity", "-inf", "12,50", "two", "0x10", "1.5d", "", "approx 500", "-"]),
+)
+
+
+def _python_int(text: str):
+    t = text.strip(" ")
+    if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?", t) is None:
+        return None
+    value = int(re.match(r"[+-]?[0-9]+", t).group(0))
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def _python_double(text: str):
+    t = text.strip(" ")
+    numeral = re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t)
+    special = re.fullmatch(r"(?i)[+-]?(nan|inf|infinity)", t)
+    return float(t) if numeral or special else None
+
+
+@SLOW
+@given(st.lists(_number_text, min_size=1, max_size=80))
+def test_lenient_numbers_follow_the_rules(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(casts.to_int(F.col("t")).alias("i"), casts.to_double(F.col("t")).alias("d")).collect()
+    for text, row in zip(texts, rows):
+        assert row.i == _python_int(text), text
+        want = _python_double(text)
+        if want is None or want != want:
+            assert (row.d is None) == (want is None) and (want is None or row.d != row.d), text
+        else:
+            assert row.d == want, text
