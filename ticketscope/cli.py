@@ -82,6 +82,11 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--analytics", required=True)
     _add_jdbc(p)
 
+    p = sub.add_parser("compact", help="copy days of the live ingestion store into a compact batch-written store")
+    p.add_argument("--live-store", required=True)
+    p.add_argument("--store", required=True)
+    p.add_argument("--day", action="append", help="day to copy (repeatable); all days when absent")
+
     p = sub.add_parser("expire", help="drop rows outside the retention window from a batch-written log store")
     p.add_argument("--store", required=True)
     p.add_argument("--as-of", required=True)
@@ -116,6 +121,8 @@ def main(argv=None) -> None:
         jobs.run_raw_to_serving(
             spark, _raw_inputs(spark, args), args.curated, args.analytics, args.tenant, _jdbc(args)
         ).show(truncate=False)
+    elif args.command == "compact":
+        jobs.compact_log(spark, args.live_store, args.store, args.day)
     elif args.command == "expire":
         jobs.expire_log(spark, args.store, args.as_of, args.days)
     else:

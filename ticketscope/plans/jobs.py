@@ -176,6 +176,20 @@ def expire_log(spark: SparkSession, store: str, as_of: str, days: int = config.R
     return read_log_store(spark, store)
 
 
+def compact_log(spark: SparkSession, live_store: str, dest: str, days: list[str] | None = None) -> DataFrame:
+    """Copies the curated live log (written by the streaming ingestion, many
+    small files) into a batch-written store partitioned by day and source,
+    replacing the listed days (all days when ``days`` is None) with few
+    well-sized files.  The copy can then be kept to a retention window with
+    ``expire_log``; the streaming store itself is never rewritten."""
+    schema, partition_by = schemas.CURATED_TABLES["clickstream"]
+    rows = read_table(spark, live_store, schema)
+    if days is not None:
+        rows = rows.where(F.coalesce(F.col("dt"), F.lit("")).isin(*days))
+    write_table(rows, dest, partition_by)
+    return read_log_store(spark, dest)
+
+
 def window_condition(as_of: str, days: int = config.RETENTION_DAYS):
     end = F.lit(as_of).cast("timestamp")
     start = end - F.make_dt_interval(F.lit(days))
