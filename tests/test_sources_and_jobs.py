@@ -174,3 +174,13 @@ def test_serving_shapes(spark):
     ]
     r = out.first()
     assert (str(r.dt), float(r.revenue_total), float(r.interest_to_purchase_ratio)) == ("2026-03-05", 12.35, 1.5)
+
+
+def test_clear_partitions_with_values_needing_escapes(spark):
+    path = os.path.join(scratch(), "t")
+    days = ["05/03/2026", "it's", "50%", "a=b", "(none)", "2026-03-05"]
+    df = spark.createDataFrame([(d, i) for i, d in enumerate(days)], "day string, v int")
+    write_table(df, path, ("day",))
+    clear_partitions(spark, path, df.schema, ["day"], [(d,) for d in days[:5]])
+    got = [tuple(r) for r in spark.read.schema("v int, day string").parquet(path).collect()]
+    assert got == [(5, "2026-03-05")]
