@@ -83,6 +83,18 @@ def is_valid(v: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def accepted(body: Column) -> Column:
+    """The acceptance rule applied to JSON text, parsing it once.
+
+    Meant for filters: the parsed payload is bound to a lambda variable, so
+    it is evaluated once per row even where the optimizer copies the
+    condition below a projection (filter conditions get no
+    common-subexpression elimination, and the rule reads the payload about
+    fifteen times).
+    """
+    return F.get(F.transform(F.array(parse(body)), is_valid), 0)
+
+
 def text_field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "string")
 

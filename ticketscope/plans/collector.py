@@ -77,7 +77,8 @@ def normalize_client_rows(requests: DataFrame) -> DataFrame:
     the timestamp's own day and the Referer header or path.
     """
     v = F.col("_v")
-    posts = _tracking_posts(requests).withColumn("_v", payload.parse(F.col("body"))).where(payload.is_valid(v))
+    accepted = _tracking_posts(requests).where(payload.accepted(F.col("body")))
+    posts = accepted.withColumn("_v", payload.parse(F.col("body")))
 
     def given(name: str) -> F.Column:
         t = payload.text_field(v, name)
