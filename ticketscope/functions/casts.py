@@ -78,8 +78,9 @@ def to_double(c: Column | str) -> Column:
 
 
 def in_range(c: Column, lo: float, hi: float) -> Column:
-    """Inclusive range; NULL and NaN fail."""
-    return c.isNotNull() & ~F.isnan(c.cast("double")) & (c >= lo) & (c <= hi)
+    """Inclusive range; NULL and NaN fail (Spark orders NaN above every
+    number, so it never passes the upper bound)."""
+    return F.coalesce((c >= lo) & (c <= hi), F.lit(False))
 
 
 def to_instant(c: Column | str) -> Column:
