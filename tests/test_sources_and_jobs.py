@@ -184,3 +184,19 @@ def test_clear_partitions_with_values_needing_escapes(spark):
     clear_partitions(spark, path, df.schema, ["day"], [(d,) for d in days[:5]])
     got = [tuple(r) for r in spark.read.schema("v int, day string").parquet(path).collect()]
     assert got == [(5, "2026-03-05")]
+
+
+def test_compaction_of_chosen_days_keeps_the_others(spark, small_dir):
+    live_store, compact = os.path.join(scratch(), "live"), os.path.join(scratch(), "compact")
+    clicks = curate.curate_clickstream(RawTables(spark, small_dir).click_log, "tn-0417")
+    write_table(clicks, live_store, schemas.CURATED_TABLES["clickstream"][1])
+    jobs.compact_log(spark, live_store, compact)
+    # The live store's client lines of one day change (only page views remain).
+    changed = clicks.where((F.col("dt") == "2026-03-10") & (F.col("event_type") == "page_view"))
+    write_table(changed, live_store, ("dt", "source"))
+    after = jobs.compact_log(spark, live_store, compact, ["2026-03-10"])
+    other_days = after.where(F.col("dt") != "2026-03-10")
+    assert normalized(other_days.collect()) == normalized(clicks.where(F.col("dt") != "2026-03-10").collect())
+    assert after.where(F.col("dt") == "2026-03-10").count() == jobs.read_log_store(spark, live_store).where(
+        F.col("dt") == "2026-03-10"
+    ).count()
