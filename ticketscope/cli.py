@@ -14,6 +14,8 @@ Examples::
         --store s3a://lake/live/clickstream --checkpoint s3a://lake/checkpoints/ingest
     $SUBMIT refresh --metric log_suspected_bots --source s3a://raw/live/ \\
         --lines s3a://lake/live/lines --dest s3a://lake/live/bots --checkpoint s3a://lake/checkpoints/bots
+    $SUBMIT compact --live-store s3a://lake/live/clickstream --store s3a://lake/log/clickstream --day 2026-03-31
+    $SUBMIT expire --store s3a://lake/log/clickstream --as-of 2026-04-01T00:00:00Z
 
 (``python -m ticketscope ...`` works the same in a local session.)
 """
