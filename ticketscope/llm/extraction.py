@@ -29,8 +29,8 @@ from ticketscope.llm.boosting import BoostedTrees
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head script style noscript template title svg math iframe object textarea select button".split())
 BLOCKS = set(
-    "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead "
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split()
 )
 #: An element that starts closes an open one of these, up to the barriers.
@@ -73,7 +73,9 @@ class Dom(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
-        if tag == "html" or tag == "body" and any(t == "body" for t, _ in self.open):
+        if tag in BLOCKS or tag == "body":
+            self._pop({"head"}, set())
+        if tag in ("html", "body"):  # often left out, so never elements of their own
             return
         node = self.open[-1][1]
         self.inner_tags[node] += 1
