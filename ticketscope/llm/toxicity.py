@@ -40,6 +40,10 @@ LEAST_LOG_ODDS = 3.0
 #: Entries a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
+#: Stands before every passage and every window.  A known passage so is one
+#: match together with it, and a window never too short to be compressed.
+LEAD = b"\x00passage:\x00 "
+
 WORD = re.compile(rb"[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 BETWEEN_SQL = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -60,16 +64,20 @@ class Windows:
 
     def __init__(self, model: ToxicityModel):
         self.model, self.seen = model, {}
-        # Every window follows the same stretch of shared text: frames of a
-        # few bytes are stored uncompressed and would tell nothing.
-        self.lead = model.shared[-40:]
         self.ordinary = self._compressor(model.shared)
-        self.toxic = self._compressor(model.toxic + model.shared)
+        self.toxic = self._compressor(model.shared + model.toxic)
 
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+        # Many passages start alike, so matches are searched deeply.
         settings = zstandard.ZstdCompressionParameters.from_level(
-            13, source_size=64, dict_size=len(content), min_match=3, write_content_size=False, write_dict_id=False
+            19,
+            source_size=64,
+            dict_size=len(content),
+            min_match=3,
+            search_log=12,
+            write_content_size=False,
+            write_dict_id=False,
         )
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=settings)
@@ -77,7 +85,7 @@ class Windows:
 
     def lengths(self, word: bytes) -> tuple[int, int]:
         """Bytes saved by the toxic dictionary, bytes left with it."""
-        window = self.lead + word + b" "
+        window = LEAD + word + b" "
         left = len(self.toxic.compress(window))
         return len(self.ordinary.compress(window)) - left, left
 
@@ -169,7 +177,7 @@ def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityMode
     share = F.coalesce(*[F.when(F.col("toxic") == k, training_rows / n) for k, n in sizes.items()], F.lit(0.0))
     sample = labelled.where(F.col("part") < share).checkpoint()
     apart, common = _passages(sample)
-    model = ToxicityModel(b" " + b" ".join(common) + b" ", b" " + b" ".join(apart) + b" ")
+    model = ToxicityModel(*[b"".join(LEAD + word + b" " for word in part) for part in (common, apart)])
     # The classes in their usual proportion, so that scores are probabilities.
     usual = labelled.where(F.col("part") < training_rows / 2 / max(1, sum(sizes.values())))
     rows = usual.select("text", "toxic").collect()
