@@ -20,8 +20,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from ticketscope.llm.text import lower_ascii
+from ticketscope.llm.text import utf8
 from ticketscope.sources.tables import fresh_dir
 
 #: Ratio of counts between two levels.
@@ -37,15 +38,30 @@ DISCOUNT, PAIR_WEIGHT = 0.75, 0.4
 #: table, which so has at most a million rows; the others are joined.
 FREQUENT = 1e-6
 
-END = -1
+#: Tokens a worker handles at once while scoring, and while counting.
+TOKENS_AT_ONCE, COUNTED_AT_ONCE = 500_000, 4_000_000
+
+#: Stands for the end of a text, and before its first word.
+END = 2**64 - 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def codes(text: str = "text") -> Column:
-    """Hashes of a text's words, then one for its end.  A NULL text is only
-    its end."""
-    words = F.array_remove(F.split(lower_ascii(F.coalesce(F.col(text), F.lit(""))), "[ \t-\r]+"), "")
-    return F.array_append(F.transform(words, lambda w: F.xxhash64(w)), F.lit(END).cast("long"))
+def tokens_of(texts: pd.Series, most: int = TOKENS_AT_ONCE) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Hashes of the words of UTF-8 texts, each text followed by an end.
+
+    Yields a slice of ``texts``, its tokens and where each text starts,
+    with about ``most`` tokens at once.
+    """
+    parts: list[np.ndarray] = []
+    first = total = 0
+    for k, text in enumerate(texts):
+        words = text.lower().split()
+        parts.append(np.array([*map(xxh64_intdigest, words), END], np.uint64))
+        total += len(words) + 1
+        if total >= most or k == len(texts) - 1:
+            ends = np.cumsum([len(p) for p in parts])
+            yield slice(first, k + 1), np.concatenate(parts), np.append(0, ends[:-1])
+            parts, first, total = [], k + 1, 0
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -59,34 +75,29 @@ def pairs(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Key of each token with the one before it; texts begin at ``starts``,
     where an end stands before."""
     before = np.roll(tokens, 1)
-    before[starts] = np.uint64(2**64 + END)
+    before[starts] = np.uint64(END)
     return mixed(mixed(before) * _ODD + tokens)
 
 
-def _flat(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens of a batch, and where each text starts."""
-    lengths = np.array([len(c) for c in column], np.int64)
-    tokens = np.concatenate([np.asarray(c, np.int64) for c in column]).view(np.uint64)
-    return tokens, np.cumsum(lengths) - lengths
-
-
-def counts(tokens: DataFrame) -> DataFrame:
-    """``key``, ``n`` and ``pair`` (or single word) over a column ``codes``."""
+def counts(texts: DataFrame) -> DataFrame:
+    """``key``, ``n`` and ``pair`` (or single word) over UTF-8 column ``text``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words, starts = _flat(batch["codes"])
-            for pair, keys in ((False, words), (True, pairs(words, starts))):
-                key, n = np.unique(keys, return_counts=True)
-                yield pd.DataFrame({"key": key.view(np.int64), "pair": pair, "n": n})
+            for _, words, starts in tokens_of(batch["text"], COUNTED_AT_ONCE):
+                for pair, keys in ((False, words), (True, pairs(words, starts))):
+                    key, n = np.unique(keys, return_counts=True)
+                    yield pd.DataFrame({"key": key.view(np.int64), "pair": pair, "n": n})
 
-    found = tokens.select("codes").mapInPandas(count, "key long, pair boolean, n long")
+    found = texts.select("text").mapInPandas(count, "key long, pair boolean, n long")
     return found.groupBy("key", "pair").agg(F.sum("n").alias("n")).where(~F.col("pair") | (F.col("n") >= LEAST_PAIR))
 
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    parts: list[bytes]
+    #: The bits of all parts, one after the other.
+    bits: bytes
+    parts: int
     #: Mean count by level, for words and for pairs; level 0 is 0.
     words: np.ndarray
     pairs: np.ndarray
@@ -95,9 +106,9 @@ class LogFrequencyFilter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each key, 0 if it was never entered."""
-        bits = np.frombuffer(b"".join(self.parts), np.uint8)
-        size = np.uint64(len(self.parts[0]) * 8)
-        base = part(keys, len(self.parts)) * size
+        bits = np.frombuffer(self.bits, np.uint8)
+        size = np.uint64(len(bits) // self.parts * 8)
+        base = part(keys, self.parts) * size
         level, going = np.zeros(len(keys), np.int64), np.arange(len(keys))
         while len(going):
             found = np.ones(len(going), bool)
@@ -117,7 +128,7 @@ class LogFrequencyFilter:
         pair, at = np.unique(pairs(tokens, starts), return_inverse=True)
         together = self.pairs[self.levels(pair)][at]
         before = np.roll(count, 1)
-        before[starts] = self.words[self.levels(np.array([2**64 + END], np.uint64))][0]
+        before[starts] = self.words[self.levels(np.array([END], np.uint64))][0]
         known = before >= LEAST_PAIR
         after = np.minimum(together / np.maximum(before, 1), 1)
         return np.log10(np.where(known, PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * single, single))
@@ -176,7 +187,8 @@ def build(counted: DataFrame) -> LogFrequencyFilter:
     filled = {r["part"]: bytes(r["bits"]) for r in keyed.groupBy("part").applyInPandas(fill, "part long, bits binary").collect()}
     words = [r for r in sizes if not r["pair"]]
     return LogFrequencyFilter(
-        [filled.get(k, bytes(size)) for k in range(parts)],
+        b"".join(filled.pop(k, bytes(size)) for k in range(parts)),
+        parts,
         means[0],
         means[1],
         sum(r["total"] for r in words),
@@ -193,7 +205,7 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id") -> DataFram
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "language-model")
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), codes().alias("codes"))
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), utf8(F.col("text")).alias("text"))
     counts(docs.where("training")).write.parquet(f"{folder}/counts")
     counted = spark.read.parquet(f"{folder}/counts")
     model = build(counted)
@@ -204,24 +216,24 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id") -> DataFram
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, keys, n = shipped.value
         for batch in batches:
-            tokens, starts = _flat(batch["codes"])
-            logs = np.add.reduceat(model.log10(tokens, starts), starts)
-            signed = tokens.view(np.int64)
-            at = np.minimum(np.searchsorted(keys, signed), max(0, len(keys) - 1))
-            found = keys[at] == signed if len(keys) else np.zeros(len(signed), bool)
-            base = np.where(found, np.log10(n[at] + 0.5), 0.0) if len(keys) else np.zeros(len(signed))
-            ends = np.append(starts[1:], len(tokens))
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "training": batch["training"],
-                    "n_tokens": ends - starts,
-                    "frequent": np.add.reduceat(found, starts, dtype=np.int64),
-                    "base": np.add.reduceat(base, starts),
-                    "score": logs,
-                    "rare": [signed[a:b][~found[a:b]] for a, b in zip(starts, ends)],
-                }
-            )
+            for rows, tokens, starts in tokens_of(batch["text"]):
+                ends, signed = np.append(starts[1:], len(tokens)), tokens.view(np.int64)
+                found, base = np.zeros(len(tokens), bool), np.zeros(len(tokens))
+                if len(keys):
+                    at = np.minimum(np.searchsorted(keys, signed), len(keys) - 1)
+                    found = keys[at] == signed
+                    base = np.where(found, np.log10(n[at] + 0.5), 0.0)
+                yield pd.DataFrame(
+                    {
+                        "doc_id": batch["doc_id"].iloc[rows].to_numpy(),
+                        "training": batch["training"].iloc[rows].to_numpy(),
+                        "n_tokens": ends - starts,
+                        "frequent": np.add.reduceat(found, starts, dtype=np.int64),
+                        "base": np.add.reduceat(base, starts),
+                        "score": np.add.reduceat(model.log10(tokens, starts), starts),
+                        "rare": [signed[a:b][~found[a:b]] for a, b in zip(starts, ends)],
+                    }
+                )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, training boolean, n_tokens long, frequent long, base double, score double, rare array<long>"
