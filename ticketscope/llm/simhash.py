@@ -161,7 +161,9 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         if len(rest):
             yield cell(rest)
 
-    sorted_cells = dealt.repartition("cell").sortWithinPartitions("cell")
+    # Few bytes but much work: a fixed number keeps Spark from merging tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_cells = dealt.repartition(tasks, "cell").sortWithinPartitions("cell")
     return sorted_cells.mapInPandas(compare, "a long, b long").distinct()
 
 
