@@ -39,7 +39,7 @@ DISCOUNT, PAIR_WEIGHT = 0.75, 0.4
 FREQUENT = 1e-6
 
 #: Tokens a worker handles at once while scoring, and while counting.
-TOKENS_AT_ONCE, COUNTED_AT_ONCE = 500_000, 4_000_000
+TOKENS_AT_ONCE, COUNTED_AT_ONCE = 250_000, 1_000_000
 
 #: Stands for the end of a text, and before its first word.
 END = 2**64 - 1
