@@ -51,7 +51,9 @@ def test_toxic_texts_score_higher(spark):
     rng = random.Random(6)
     insults = ["blorkhead", "grumflaw", "snivelrat", "drosswit"]
     rows = [(prose(rng, 150, rng.choices(insults, k=4) if k % 5 == 0 else ()), int(k % 5 == 0)) for k in range(500)]
-    model = toxicity.fit(spark.createDataFrame(rows[:400], "text string, toxic int"))
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(rows)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, toxic) for k, (_, toxic) in enumerate(rows[:400])], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels)
     held = spark.createDataFrame(rows[400:], "text string, toxic int")
     scored = held.select("toxic", toxicity.scorer(model)(held["text"]).alias("score")).collect()
     right = np.mean([(r["score"] >= 0.3) == r["toxic"] for r in scored])
@@ -59,7 +61,7 @@ def test_toxic_texts_score_higher(spark):
 
 
 def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
-    model = toxicity.fit(spark.createDataFrame([], "text string, toxic int"))
+    model = toxicity.fit(odd_docs, spark.createDataFrame([], "doc_id long, toxic int"))
     score = toxicity.scorer(model)
     scores = [r[0] for r in odd_docs.select(score(odd_docs["text"])).collect()]
     assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)

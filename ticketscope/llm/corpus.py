@@ -119,8 +119,8 @@ def held_out_for_toxicity() -> Column:
 def toxicity_score(docs: DataFrame, labels: DataFrame) -> Column:
     """Probability that the text of ``docs`` is toxic, by a model of its
     labelled documents."""
-    labelled = docs.where(~held_out_for_toxicity()).join(labels.select("doc_id", "toxic"), "doc_id")
-    return toxicity.scorer(toxicity.fit(labelled))(F.col("text"))
+    model = toxicity.fit(docs, labels.where(~held_out_for_toxicity()))
+    return toxicity.scorer(model)(F.col("text"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,6 +124,7 @@ def _passages(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
     support = pairs.groupBy("word").agg(
         F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary")
     )
+    support = support.checkpoint()
     total = support.agg(F.sum("toxic"), F.sum("ordinary")).first()
     base = math.log(((total[0] or 0) + 1) / ((total[1] or 0) + 1))
     odds = F.log((F.col("toxic") + 0.5) / (F.col("ordinary") + 0.5)) - base
@@ -164,23 +165,26 @@ def _calibrate(model: ToxicityModel, texts: list[bytes], toxic: np.ndarray) -> T
     return replace(model, evidence=evidence, weights=tuple(map(float, w)))
 
 
-def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Model from rows with ``text`` and ``toxic`` (0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, doc_id: str = "doc_id") -> ToxicityModel:
+    """Model from the texts of ``docs`` whose id has a label ``toxic`` (0 or 1).
 
     About ``training_rows`` documents of each class are used at most, picked
-    by the hash of their text; half as many, in the classes' usual
-    proportion, calibrate the model.
+    by the hash of their id; half as many, in the classes' usual proportion,
+    calibrate the model.  Only the picked ids are broadcast, so no text moves
+    but theirs.  Without labels every text gets the same score.
     """
-    labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int"))
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    labelled = labelled.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000)
+    labels = labels.where("toxic IN (0, 1)").select(F.col(doc_id).alias("labelled"), F.col("toxic").cast("int"))
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    part = F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) / 1_000_000
     share = F.coalesce(*[F.when(F.col("toxic") == k, training_rows / n) for k, n in sizes.items()], F.lit(0.0))
-    sample = labelled.where(F.col("part") < share).checkpoint()
+    usual = part < training_rows / 2 / max(1, sum(sizes.values()))
+    picked = labels.select("labelled", "toxic", (part < share).alias("train"), usual.alias("usual")).where("train OR usual")
+    texts = docs.where("text IS NOT NULL").select(doc_id, "text").join(F.broadcast(picked), F.col(doc_id) == F.col("labelled"))
+    texts = texts.select("text", "toxic", "train", "usual").checkpoint()
+    sample = texts.where("train")
     apart, common = _passages(sample)
     model = ToxicityModel(*[b"".join(LEAD + word + b" " for word in part) for part in (common, apart)])
-    # The classes in their usual proportion, so that scores are probabilities.
-    usual = labelled.where(F.col("part") < training_rows / 2 / max(1, sum(sizes.values())))
-    rows = usual.select("text", "toxic").collect()
+    rows = texts.where("usual").select("text", "toxic").collect()
     if not apart or len({r["toxic"] for r in rows}) < 2:
         return model
     return _calibrate(model, [r["text"].encode() for r in rows], np.array([r["toxic"] for r in rows], float))
