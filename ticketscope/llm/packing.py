@@ -10,6 +10,7 @@ Documents may be cut; cutting at 1/j of a sequence keeps padding small.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,8 +49,10 @@ class Encoder(dict):
         )
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = self[stretch] = np.array(self.bpe.encode(stretch, allowed_special="all"), "<u4").tobytes()
-        return ids
+        special = "<|" in stretch
+        ids = self.bpe.encode(stretch, allowed_special="all") if special else self.bpe.encode_ordinary(stretch)
+        found = self[stretch] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
     def encode(self, text: str) -> bytes:
         if len(self) > REMEMBERED:
