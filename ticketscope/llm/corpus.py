@@ -22,13 +22,14 @@ from ticketscope.llm import (
     url_rules,
     warc,
 )
-from ticketscope.sources.tables import fresh_dir
+from ticketscope.sources.tables import fresh_dir, shared_dir
 
 #: Least score of a document that counts as toxic.
 TOXIC = 0.3
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    shared_dir(spark)  # several operators checkpoint
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
