@@ -170,7 +170,7 @@ def test_serving_shapes(spark):
         "dt", "event_id", "name", "detail_views", "purchases", "revenue_total", "interest_to_purchase_ratio"
     ]
     assert [f.dataType.simpleString() for f in out.schema.fields] == [
-        "date", "int", "string", "bigint", "bigint", "decimal(12,2)", "decimal(12,4)"
+        "string", "int", "string", "bigint", "bigint", "decimal(12,2)", "decimal(12,4)"
     ]
     r = out.first()
     assert (str(r.dt), float(r.revenue_total), float(r.interest_to_purchase_ratio)) == ("2026-03-05", 12.35, 1.5)

@@ -34,8 +34,17 @@ _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def parse(body: Column) -> Column:
-    """JSON text to a VARIANT; NULL for NULL, cut-off or otherwise invalid JSON."""
-    return F.try_parse_json(body)
+    """JSON text to a VARIANT; NULL for NULL, cut-off or otherwise invalid JSON.
+
+    The parser ignores whatever follows the first value, so the text is read
+    as the only element of an array: text after the value is then an error or
+    a second element.
+    """
+
+    def only(v: Column) -> Column:
+        return F.when(F.variant_get(v, "$[1]", "variant").isNull(), F.variant_get(v, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))), only), 0)
 
 
 def json_type(v: Column, field: str | None = None) -> Column:
@@ -110,7 +119,7 @@ def double_field(v: Column, name: str) -> Column:
 def extras(body: Column) -> Column:
     """Map of every payload key outside the thirteen known fields to its value
     as text: strings without quotes, other values as compact JSON."""
-    as_map = F.from_json(body, "map<string,string>")
+    as_map = F.when(is_object(parse(body)), F.from_json(body, "map<string,string>"))
     known = F.array(*[F.lit(k) for k in KNOWN_FIELDS])
     unknown = F.map_filter(as_map, lambda k, _v: ~F.array_contains(known, k))
     # A present key only reads as NULL when its JSON value is null.

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketscope.sources.tables import shared_dir
+
 
 def dense_rank(df: DataFrame, value: str, out: str, descending: bool = True) -> DataFrame:
     """Adds ``out``: 1 plus the number of distinct ``value``s ranked before this one.
@@ -19,7 +21,9 @@ def dense_rank(df: DataFrame, value: str, out: str, descending: bool = True) ->
     """
     order = F.col(value).desc() if descending else F.col(value).asc()
     values = df.select(value).where(F.col(value).isNotNull()).distinct().orderBy(order)
-    values = values.withColumn("_part", F.spark_partition_id())
+    # Stored once: both readings below must see the same partition numbers.
+    shared_dir(df.sparkSession)
+    values = values.withColumn("_part", F.spark_partition_id()).checkpoint()
     local = values.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order))
     )

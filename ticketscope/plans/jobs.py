@@ -3,8 +3,7 @@ tables, and the serving-database load.
 
 Each job writes partitioned Parquet with dynamic partition overwrite (a
 rerun replaces exactly the partitions it produces) and returns one row per
-written table with the number of rows stored, counted from what was
-written.  The analytics job loads the serving database from the written
+written table with the number of rows written, counted while writing.  The analytics job loads the serving database from the written
 Parquet, so no product is computed twice.
 """
 
@@ -12,11 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketscope import config, schemas
+from ticketscope.operators.dedup import dedup_by_key
 from ticketscope.plans import curate, metrics
 from ticketscope.sources.sinks import JdbcTarget, to_serving, write_jdbc
 from ticketscope.sources.tables import (
@@ -44,6 +44,12 @@ class RawInputs:
     ticket_transactions: DataFrame
 
 
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` and the number of its rows, known once it has been written."""
+    rows = Observation()
+    return df.observe(rows, F.count(F.lit(1)).alias("rows")), rows
+
+
 def run_curation(spark: SparkSession, raw: RawInputs, curated_base: str, tenant: str) -> DataFrame:
     """Writes the curated clickstream (by day and source), catalog (by
     category), campaigns (by channel) and transactions (by day and payment
@@ -54,16 +60,23 @@ def run_curation(spark: SparkSession, raw: RawInputs, curated_base: str, tenant:
         "campaigns": curate.curate_campaigns(raw.ad_campaigns),
         "transactions": curate.curate_transactions(raw.ticket_transactions),
     }
+    written = {}
     for name, df in products.items():
-        write_curated(df, curated_base, name)
-    return row_counts(spark, {name: read_curated(spark, curated_base, name) for name in products})
+        counted, rows = _counted(df)
+        write_curated(counted, curated_base, name)
+        written[name] = rows.get["rows"]
+    return spark.createDataFrame(list(written.items()), COUNTS_SCHEMA)
 
 
 def analytics_products(spark: SparkSession, curated_base: str) -> dict[str, DataFrame]:
-    """The three analytics tables as lazy plans over the curated tables."""
+    """The three analytics tables as lazy plans over the curated tables.
+
+    A show whose category changed between two curation runs, or a sale whose
+    day or payment method did, is stored in two partitions; it counts once.
+    """
     clicks = read_curated(spark, curated_base, "clickstream")
-    transactions = read_curated(spark, curated_base, "transactions")
-    catalog = read_curated(spark, curated_base, "events")
+    transactions = dedup_by_key(read_curated(spark, curated_base, "transactions"), ["transaction_id"])
+    catalog = dedup_by_key(read_curated(spark, curated_base, "events"), ["event_id"])
     return {
         "funnel_daily": metrics.funnel_daily(clicks, sort=False),
         "event_rank": metrics.event_rank(clicks, transactions, catalog, sort=False),
@@ -78,12 +91,14 @@ def run_analytics(
     day and dimension); with a database connection, also loads them into the
     serving tables."""
     products = analytics_products(spark, curated_base)
+    written = {}
     for name, df in products.items():
-        write_analytics(df, analytics_base, name)
-    stored = {name: read_analytics(spark, analytics_base, name) for name in products}
+        counted, rows = _counted(df)
+        write_analytics(counted, analytics_base, name)
+        written[name] = rows.get["rows"]
     if jdbc is not None:
-        load_serving_tables(spark, stored, jdbc)
-    return row_counts(spark, stored)
+        load_serving_tables(spark, {name: read_analytics(spark, analytics_base, name) for name in products}, jdbc)
+    return spark.createDataFrame(list(written.items()), COUNTS_SCHEMA)
 
 
 SERVING_TABLES = {

@@ -198,11 +198,13 @@ def latency_from_partials(partials: DataFrame, p: float = 0.95) -> DataFrame:
     ).withColumn("_target", F.expr(f"({percent} * _valued + 99) div 100"))
     at_rank = valued & (F.col("_cum") >= F.col("_target")) & ((F.col("_cum") - F.col("_n")) < F.col("_target"))
     # decimal(30,8) / decimal(18,0) keeps 16 fraction digits in the quotient.
+    # NaN is no measurement: it is left out of the sum and of the count.
+    measured = F.when(as_money(F.col("latency_ms")).isNotNull(), F.col("_n"))
     total = F.sum(as_money(F.col("latency_ms")) * F.col("_n").cast("decimal(18,0)")).cast("decimal(30,8)")
     return ranked.groupBy(*keys).agg(
         F.sum("_n").cast("bigint").alias("requests"),
         F.sum("_errors").cast("bigint").alias("errors"),
-        F.try_divide(total, F.sum(counted).cast("decimal(18,0)")).cast("double").alias("avg_latency_ms"),
+        F.try_divide(total, F.sum(measured).cast("decimal(18,0)")).cast("double").alias("avg_latency_ms"),
         F.max(F.when(at_rank, F.col("latency_ms"))).alias("p95_latency_ms"),
     )
 
@@ -269,6 +271,18 @@ def _bot_groups_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+_BOT_KEYS = ("dt", "ip", "page")
+
+
+def _bot_groups(log: DataFrame) -> DataFrame:
+    """Lines, error lines and purchase clicks per (day, address, page)."""
+    return log.groupBy(*_BOT_KEYS).agg(
+        F.count(F.lit(1)).alias("requests"),
+        count_where(F.col("status_code") >= 400).cast("bigint").alias("errors"),
+        count_where(F.col("event_type") == "purchase").cast("bigint").alias("purchases"),
+    )
+
+
 def _bot_filter(groups: DataFrame, t: BotThresholds) -> DataFrame:
     return matching(
         groups,
@@ -290,8 +304,19 @@ def _bot_order(df: DataFrame) -> DataFrame:
 
 def log_suspected_bots(log: DataFrame, thresholds: BotThresholds = BotThresholds()) -> DataFrame:
     """(day, address, page) groups with heavy traffic, many errors, or many
-    requests without a purchase.  Client and server rows alike."""
-    return _bot_order(bots_from_partials(bots_partial(log), thresholds))
+    requests without a purchase.  Client and server rows alike.
+
+    Sessions are counted only for the groups that qualify.
+    """
+    kept = _bot_filter(_bot_groups(log), thresholds)
+    keys = [F.col(f"g.{c}").eqNullSafe(F.col(f"l.{c}")) for c in _BOT_KEYS]
+    lines = log.select(*_BOT_KEYS, "session_id").alias("l").join(kept.select(*_BOT_KEYS).alias("g"), keys, "left_semi")
+    sessions = lines.groupBy(*_BOT_KEYS).agg(F.count_distinct("session_id").alias("sessions")).alias("l")
+    return _bot_order(
+        kept.alias("g").join(sessions, keys).select(
+            *[f"g.{c}" for c in _BOT_KEYS], "requests", "errors", "sessions", "purchases"
+        )
+    )
 
 
 def log_suspected_bots_approx(log: DataFrame, thresholds: BotThresholds = BotThresholds()) -> DataFrame:
@@ -326,9 +351,7 @@ def dashboard_errors_latency(log: DataFrame) -> DataFrame:
 
 def dashboard_bots(log: DataFrame, thresholds: BotThresholds = BotThresholds()) -> DataFrame:
     """Suspected bot groups without the session count; unsorted."""
-    return bots_from_partials(bots_partial(log), thresholds).select(
-        "dt", "ip", "page", "requests", "errors", "purchases"
-    )
+    return _bot_filter(_bot_groups(log), thresholds)
 
 
 # Mergeable definitions of the exact saved queries, for jobs that maintain

@@ -143,7 +143,10 @@ def _sessions_per_address(clicks: DataFrame, transactions: DataFrame) -> DataFra
         .distinct()
         .withColumn("_paid", F.lit(True))
     )
-    marked = sessions.join(paying, ["dt", "session_id"], "left")
+    # Rows without a session, often half of a day, stay out of the join.
+    named = sessions.where(F.col("session_id").isNotNull()).join(paying, ["dt", "session_id"], "left")
+    nameless = sessions.where(F.col("session_id").isNull()).withColumn("_paid", F.lit(None).cast("boolean"))
+    marked = named.unionByName(nameless)
     return marked.groupBy("dt", "ip").agg(
         count_where(F.col("_paid").isNull()).alias("_without_tx"),
         count_where(F.col("_paid")).alias("_with_tx"),

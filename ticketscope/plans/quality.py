@@ -95,11 +95,6 @@ def check_duplicate_transactions(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
-# Most repeated fingerprints broadcast to pick out candidate lines (about
-# 16 bytes each); with more, the lines are grouped directly instead.
-REPEATED_BROADCAST_LIMIT = 2_000_000
-
-
 def _fingerprint(df: DataFrame, fields) -> F.Column:
     """64-bit hash of a line.  Each field is preceded by a NULL marker (so
     moving a value between fields changes the hash) and doubles are
@@ -116,30 +111,17 @@ def _fingerprint(df: DataFrame, fields) -> F.Column:
     return F.xxhash64(*[x for f in fields for x in (F.col(f).isNull(), norm(f))])
 
 
-def check_duplicate_log_lines(raw_log: DataFrame, broadcast_limit: int = REPEATED_BROADCAST_LIMIT) -> DataFrame:
+def check_duplicate_log_lines(raw_log: DataFrame) -> DataFrame:
     """Per day text: extra copies of log lines equal in all twenty fields.
 
-    First only a 64-bit fingerprint per line is shuffled.  When the set of
-    repeated fingerprints is within ``broadcast_limit`` it is broadcast and
-    only the matching lines (repeats and rare hash collisions) are grouped on
-    all fields; otherwise all lines are grouped on all fields.  Either way the
-    final comparison is on the full lines, so the result is exact.  The
-    repeated set is written to the shared checkpoint folder once and its size
-    checked there.
+    A 64-bit fingerprint per line is counted first; only lines whose
+    fingerprint repeats (repeats and rare hash collisions) are grouped on all
+    fields, so the result is exact.
     """
     fields = list(schemas.LOG_FIELDS)
     fingerprinted = raw_log.withColumn("_h", _fingerprint(raw_log, fields))
-    repeated = (
-        fingerprinted.groupBy("_h")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .where(F.col("_c") > 1)
-        .select("_h")
-        .checkpoint(eager=True)
-    )
-    if repeated.count() <= broadcast_limit:
-        candidates = fingerprinted.join(F.broadcast(repeated), "_h", "left_semi")
-    else:
-        candidates = raw_log
+    repeated = fingerprinted.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_h")
+    candidates = fingerprinted.join(repeated, "_h", "left_semi")
     lines = candidates.groupBy(*fields).agg(F.count(F.lit(1)).alias("_n"))
     return (
         lines.where(F.col("_n") > 1)

@@ -26,6 +26,7 @@ DEFAULT_TENANT = "tn-0417"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> RawTables:
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return RawTables(spark, tables_dir)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # partitions, and checkpoint files of intermediate results (one per
 # micro-batch in a live refresh) are removed once no longer referenced.
 JOB_SETTINGS = {
+    # Of a repeated key in a tracking payload the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
