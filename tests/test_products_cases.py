@@ -136,10 +136,11 @@ def test_keyed_anomalies_are_unique_and_collapse_the_repeated_rows(spark, odd_di
     assert left.exceptAll(collapsed).count() == 0 and collapsed.exceptAll(left).count() == 0
 
 
-def test_duplicate_lines_same_with_and_without_the_broadcast(spark, odd_dir):
+def test_duplicate_lines_equal_grouping_whole_lines(spark, odd_dir):
     log = RawTables(spark, odd_dir).click_log
     narrow = sorted((str(r.dt), r.extra_copies) for r in quality.check_duplicate_log_lines(log).collect())
-    wide = sorted((str(r.dt), r.extra_copies) for r in quality.check_duplicate_log_lines(log).collect())
+    whole = log.groupBy(*log.columns).count().where("count > 1").groupBy("dt").agg(F.sum(F.col("count") - 1).alias("extra"))
+    wide = sorted((str(r.dt), r.extra) for r in whole.collect())
     assert narrow == wide and narrow
 
 
