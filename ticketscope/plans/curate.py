@@ -8,6 +8,9 @@ checks apply exactly the same tests.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,15 @@ from ticketscope.functions.casts import (
 from ticketscope.operators.dedup import dedup_by_key
 
 
+#: Column that carries a row as given beside its typed columns.
+RAW_ROW = "_raw"
+
+
+def all_hold(rules: dict[str, Column]) -> Column:
+    """True where every rule of a table holds."""
+    return reduce(and_, rules.values())
+
+
 # --------------------------------------------------------------------------
 # Click log
 # --------------------------------------------------------------------------
@@ -70,7 +82,12 @@ def clickstream_validity(raw: DataFrame, tenant: str) -> Column:
 # --------------------------------------------------------------------------
 def _missing_as_null(df: DataFrame) -> DataFrame:
     """'' is a missing value in the CSV exports."""
-    return df.select(*[empty_to_null(F.col(c)).alias(c) for c in df.columns])
+    return df.select(*[F.col(c) if c == RAW_ROW else empty_to_null(F.col(c)).alias(c) for c in df.columns])
+
+
+def _raw_row(df: DataFrame) -> list[str]:
+    """The column holding the row as given, where a caller asks for it."""
+    return [c for c in df.columns if c == RAW_ROW]
 
 
 def catalog_typed_columns() -> dict[str, Column]:
@@ -93,30 +110,30 @@ def catalog_typed_columns() -> dict[str, Column]:
 
 
 def _typed_catalog(raw: DataFrame) -> DataFrame:
-    return raw.select(*[c.alias(name) for name, c in catalog_typed_columns().items()])
+    return raw.select(*[c.alias(name) for name, c in catalog_typed_columns().items()], *_raw_row(raw))
 
 
-def catalog_rules(cols: dict[str, Column]) -> Column:
-    """Validity of a catalog row given its typed columns."""
-    return (
-        cols["event_id"].isNotNull()
-        & non_blank(cols["name"])
-        & non_blank(cols["city"])
-        & non_blank(cols["category"])
-        & cols["event_date"].isNotNull()
-        & in_range(cols["base_price"], *config.PRICE_RANGE)
-        & in_range(cols["capacity"], *config.CAPACITY_RANGE)
-    )
+def catalog_rules(cols: dict[str, Column]) -> dict[str, Column]:
+    """The rule of each catalog field, given the typed columns."""
+    return {
+        "event_id": cols["event_id"].isNotNull(),
+        "name": non_blank(cols["name"]),
+        "city": non_blank(cols["city"]),
+        "category": non_blank(cols["category"]),
+        "event_date": cols["event_date"].isNotNull(),
+        "base_price": in_range(cols["base_price"], *config.PRICE_RANGE),
+        "capacity": in_range(cols["capacity"], *config.CAPACITY_RANGE),
+    }
 
 
 def catalog_validity(typed: DataFrame) -> Column:
     """Validity of a typed catalog row."""
-    return catalog_rules({c: F.col(c) for c in schemas.CATALOG_FIELDS})
+    return all_hold(catalog_rules({c: F.col(c) for c in schemas.CATALOG_FIELDS}))
 
 
 def raw_catalog_validity() -> Column:
     """Validity of a raw catalog row, evaluated on its text columns."""
-    return F.coalesce(catalog_rules(catalog_typed_columns()), F.lit(False))
+    return F.coalesce(all_hold(catalog_rules(catalog_typed_columns())), F.lit(False))
 
 
 def curate_catalog(raw: DataFrame) -> DataFrame:
@@ -139,15 +156,21 @@ def _typed_campaigns(raw: DataFrame) -> DataFrame:
         to_day(F.col("start_dt")).alias("start_dt"),
         to_day(F.col("end_dt")).alias("end_dt"),
         "created_at",
+        *_raw_row(raw),
     )
 
 
+def campaign_rules() -> dict[str, Column]:
+    """The rule of each field of a typed campaign."""
+    return {
+        "utm_campaign": non_blank(F.col("utm_campaign")),
+        "channel": non_blank(F.col("channel")),
+        "monthly_cost": in_range(F.col("monthly_cost"), *config.MONTHLY_COST_RANGE),
+    }
+
+
 def campaign_validity(typed: DataFrame) -> Column:
-    return (
-        non_blank(F.col("utm_campaign"))
-        & non_blank(F.col("channel"))
-        & in_range(F.col("monthly_cost"), *config.MONTHLY_COST_RANGE)
-    )
+    return all_hold(campaign_rules())
 
 
 def curate_campaigns(raw: DataFrame) -> DataFrame:
@@ -174,17 +197,23 @@ def _typed_transactions(raw: DataFrame) -> DataFrame:
         "payment_method",
         "utm_campaign",
         "created_at",
+        *_raw_row(raw),
     )
 
 
+def transaction_rules() -> dict[str, Column]:
+    """The rule of each raw field of a typed sale."""
+    return {
+        "transaction_id": non_blank(F.col("transaction_id")),
+        "timestamp": F.col("timestamp_ts").isNotNull(),
+        "event_id": F.col("event_id").isNotNull(),
+        "quantity": in_range(F.col("quantity"), *config.QUANTITY_RANGE),
+        "amount": in_range(F.col("amount"), *config.AMOUNT_RANGE),
+    }
+
+
 def transaction_validity(typed: DataFrame) -> Column:
-    return (
-        non_blank(F.col("transaction_id"))
-        & F.col("timestamp_ts").isNotNull()
-        & F.col("event_id").isNotNull()
-        & in_range(F.col("quantity"), *config.QUANTITY_RANGE)
-        & in_range(F.col("amount"), *config.AMOUNT_RANGE)
-    )
+    return all_hold(transaction_rules())
 
 
 def curate_transactions(raw: DataFrame) -> DataFrame:
@@ -198,6 +227,37 @@ def curate_transactions(raw: DataFrame) -> DataFrame:
     return dedup_by_key(valid, ["transaction_id"]).select(*schemas.CURATED_TRANSACTIONS.fieldNames())
 
 
+# --------------------------------------------------------------------------
+# Rejected rows
+# --------------------------------------------------------------------------
+def _rejected(raw: DataFrame, typed: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    faulty = [F.when(~F.coalesce(rule, F.lit(False)), F.lit(name)) for name, rule in sorted(rules.items())]
+    checked = typed.select(RAW_ROW, F.array_compact(F.array(*faulty)).alias("fields"))
+    return checked.where(F.size("fields") > 0).select(*[F.col(RAW_ROW)[c].alias(c) for c in raw.columns], "fields")
+
+
+def rejected_rows(
+    raw_log: DataFrame, raw_catalog: DataFrame, raw_campaigns: DataFrame, raw_transactions: DataFrame, tenant: str
+) -> dict[str, DataFrame]:
+    """Per table, the raw rows that fail its validity rules, as given, with
+    the names of the faulty ``fields`` in alphabetical order.
+
+    Rows dropped as duplicates are not rejected, and log lines of other
+    tenants are nobody's fault.
+    """
+    log = raw_log.where(F.col("student_id") == F.lit(tenant))
+
+    def check(raw: DataFrame, typed, rules: dict[str, Column]) -> DataFrame:
+        return _rejected(raw, typed(raw.withColumn(RAW_ROW, F.struct(*raw.columns))), rules)
+
+    return {
+        "clickstream": check(log, lambda df: df, {"timestamp": to_instant(F.col("timestamp")).isNotNull()}),
+        "events": check(raw_catalog, _typed_catalog, catalog_rules({c: F.col(c) for c in schemas.CATALOG_FIELDS})),
+        "campaigns": check(raw_campaigns, _typed_campaigns, campaign_rules()),
+        "transactions": check(raw_transactions, _typed_transactions, transaction_rules()),
+    }
+
+
 # --------------------------------------------------------------------------
 # Catalog rows fit for the web shop
 # --------------------------------------------------------------------------

@@ -10,12 +10,14 @@ Parquet, so no product is computed twice.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketscope import config, schemas
+from ticketscope.functions.casts import empty_to_null
 from ticketscope.operators.dedup import dedup_by_key
 from ticketscope.plans import curate, metrics
 from ticketscope.sources.sinks import JdbcTarget, to_serving, write_jdbc
@@ -68,6 +70,33 @@ def run_curation(spark: SparkSession, raw: RawInputs, curated_base: str, tenant:
     return spark.createDataFrame(list(written.items()), COUNTS_SCHEMA)
 
 
+#: Column that names a raw row of each table in the quarantine.
+RECORD_IDS = {
+    "clickstream": "session_id",
+    "events": "event_id",
+    "campaigns": "campaign_id",
+    "transactions": "transaction_id",
+}
+
+
+def quarantine(spark: SparkSession, raw: RawInputs, base: str, tenant: str) -> DataFrame:
+    """Sets aside every raw row that curation rejects, so that its owner can
+    repair and resend it.
+
+    Each table's rejected rows are stored as given, with their faulty
+    ``fields``; a rerun replaces them.  Returns ``table_name``,
+    ``record_id`` and ``fields`` of the stored rows.
+    """
+    rejected = curate.rejected_rows(raw.click_log, raw.show_catalog, raw.ad_campaigns, raw.ticket_transactions, tenant)
+    listed = []
+    for name, rows in rejected.items():
+        write_table(rows, f"{base}/{name}")
+        stored = spark.read.schema(rows.schema).parquet(f"{base}/{name}")
+        record = empty_to_null(F.col(RECORD_IDS[name]))
+        listed.append(stored.select(F.lit(name).alias("table_name"), record.alias("record_id"), "fields"))
+    return reduce(DataFrame.unionAll, listed)
+
+
 def analytics_products(spark: SparkSession, curated_base: str) -> dict[str, DataFrame]:
     """The three analytics tables as lazy plans over the curated tables.
 

@@ -166,23 +166,25 @@ def latency_partial(log: DataFrame) -> DataFrame:
     )
 
 
-def latency_fold(partials: DataFrame) -> DataFrame:
+LATENCY_KEYS = ("dt", "request_path")
+
+
+def latency_fold(partials: DataFrame, keys: tuple[str, ...] = LATENCY_KEYS) -> DataFrame:
     """Merges latency histograms into one histogram (same columns)."""
-    return partials.groupBy("dt", "request_path", "latency_ms").agg(
+    return partials.groupBy(*keys, "latency_ms").agg(
         F.sum("_n").cast("bigint").alias("_n"), F.sum("_errors").cast("bigint").alias("_errors")
     )
 
 
-def latency_from_partials(partials: DataFrame, p: float = 0.95) -> DataFrame:
+def latency_from_partials(partials: DataFrame, p: float = 0.95, keys: tuple[str, ...] = LATENCY_KEYS) -> DataFrame:
     """Requests, errors, exact mean and exact nearest-rank percentile per
-    (day, path) from merged latency histograms.
+    group (by default day and path) from merged latency histograms.
 
     The percentile is the smallest value whose cumulative count reaches
     ceil(p x non-NULL values); it needs one ordered pass over the distinct
     values of each group.
     """
-    keys = ["dt", "request_path"]
-    hist = latency_fold(partials)
+    hist = latency_fold(partials, keys)
     valued = F.col("latency_ms").isNotNull()
     counted = F.when(valued, F.col("_n")).otherwise(F.lit(0))
     ordered = Window.partitionBy(*keys).orderBy(F.col("latency_ms").asc_nulls_last()).rowsBetween(

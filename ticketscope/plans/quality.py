@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ticketscope import config, schemas
 from ticketscope.functions.casts import strip_whitespace, to_instant, utc_date, utc_day_text
 from ticketscope.operators.aggregates import count_where
+from ticketscope.operators.dedup import dedup_by_key
 from ticketscope.plans import curate
 
 
@@ -198,3 +199,29 @@ def curation_reject_report(raw_log: DataFrame, raw_catalog: DataFrame, raw_campa
         .unionByName(report("campaigns", camp_flags, "utm_campaign"))
         .unionByName(report("transactions", tx_flags, "transaction_id"))
     )
+
+
+def check_log_delivery(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Collector requests whose log line was lost, repeated or altered on its
+    way to the log store, and lines that belong to no request.
+
+    One row per request id at fault; lines without an id form one row.  Both
+    sides are reduced to one row per id before they meet.
+    """
+    sent = requests.where(F.col("request_id").isNotNull()).select("request_id", "received_at", "method", "path")
+    sent = dedup_by_key(sent, ["request_id"]).withColumn("_sent", F.lit(True))
+    arrived = lines.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(F.struct("method", "request_path")).alias("_line")
+    )
+    same = F.col("method").eqNullSafe(F.col("_line.method")) & F.col("path").eqNullSafe(F.col("_line.request_path"))
+    problem = (
+        F.when(F.col("_sent").isNull(), "unknown_request")
+        .when(F.col("lines").isNull(), "missing")
+        .when(F.col("lines") > 1, "repeated")
+        .when(~same, "altered")
+    )
+    return (
+        sent.join(arrived, "request_id", "full")
+        .select("request_id", "received_at", F.coalesce("lines", F.lit(0)).alias("lines"), problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )

@@ -16,7 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketscope import schemas
-from ticketscope.plans import attribution, business, catalog, collector, curate, jobs, logs, metrics, quality
+from ticketscope.plans import (
+    attribution,
+    business,
+    catalog,
+    collector,
+    curate,
+    jobs,
+    logs,
+    metrics,
+    quality,
+    sessions,
+)
 from ticketscope.sources.raw import RawTables
 from ticketscope.sources.sinks import write_jsonl
 from ticketscope.sources.tables import fresh_dir, shared_dir, write_table
@@ -230,6 +241,11 @@ def curation_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def check_log_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    return quality.check_log_delivery(raw.collector_requests, raw.server_log_lines)
+
+
 # --- collector ------------------------------------------------------------------
 def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collector.validate_payloads(_raw(spark, tables_dir).collector_requests)
@@ -374,3 +390,33 @@ def bot_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def checkout_leak_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     clicks, _, _ = curated_inputs(spark, tables_dir)
     return metrics.checkout_leak_paths(clicks)
+
+
+# --- sessions -----------------------------------------------------------------------
+def session_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the session table in a new folder and returns the stored rows."""
+    clicks, transactions, _ = curated_inputs(spark, tables_dir)
+    table = sessions.session_table(clicks, transactions)
+    return sessions.store_session_table(spark, table, fresh_dir(spark, "sessions"))
+
+
+def landing_page_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clicks, _, _ = curated_inputs(spark, tables_dir)
+    return sessions.landing_page_performance(clicks)
+
+
+def campaign_sales_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clicks, transactions, _ = curated_inputs(spark, tables_dir)
+    campaigns = curate.curate_campaigns(_raw(spark, tables_dir).ad_campaigns)
+    return sessions.campaign_sales_by_session(clicks, transactions, campaigns)
+
+
+def traffic_source_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clicks, transactions, _ = curated_inputs(spark, tables_dir)
+    return sessions.traffic_source_review(metrics.anomalies_keyed(clicks, transactions), clicks, transactions)
+
+
+def curation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the raw rows that curation rejects and returns which they are
+    and which of their fields are at fault."""
+    return jobs.quarantine(spark, _raw_inputs(spark, tables_dir), _job_dir(spark, tables_dir, "quarantine"), DEFAULT_TENANT)

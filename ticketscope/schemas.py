@@ -138,6 +138,17 @@ COLLECTOR_REQUESTS = T.StructType(
     ]
 )
 
+# Lines that the collector's web nodes shipped to the log store.
+SERVER_LOG_LINES = T.StructType(
+    [
+        T.StructField("request_id", L),
+        T.StructField("ingested_at", T.TimestampType()),
+        T.StructField("log_stream", S),
+        T.StructField("method", S),
+        T.StructField("request_path", S),
+    ]
+)
+
 FEED_ENTRY = T.StructType(
     [
         T.StructField("event_id", S),

@@ -84,6 +84,10 @@ def read_collector_requests(spark: SparkSession, path: str, fmt: str = "parquet"
     return _conform(spark.read.format(fmt).load(path), schemas.COLLECTOR_REQUESTS)
 
 
+def read_server_log_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return _conform(spark.read.format(fmt).load(path), schemas.SERVER_LOG_LINES)
+
+
 def read_catalog_feed(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     """Published catalog documents (one JSON document per file, or rows)."""
     if fmt == "json":
@@ -126,6 +130,10 @@ class RawTables:
     def collector_requests(self) -> DataFrame:
         return read_collector_requests(self.spark, self.path("collector_requests"), "parquet")
 
+    @property
+    def server_log_lines(self) -> DataFrame:
+        return read_server_log_lines(self.spark, self.path("server_log_lines"), "parquet")
+
     @property
     def catalog_feed(self) -> DataFrame:
         return read_catalog_feed(self.spark, self.path("catalog_feed"), "parquet")
