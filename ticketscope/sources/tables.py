@@ -131,6 +131,9 @@ def clear_partitions(spark: SparkSession, path: str, schema, partition_by, value
     whose recomputed result is empty is cleared with a static partition
     overwrite from an empty query, issued through a temporary external table
     over the same folder (dropping that table leaves the files alone).
+
+    A tuple may leave out the last partition columns: one statement then
+    empties all partitions that share its values.
     """
     values = [tuple(v) for v in values]
     if not values:
@@ -142,17 +145,18 @@ def clear_partitions(spark: SparkSession, path: str, schema, partition_by, value
     part_ddl = ", ".join(f"`{c}` STRING" for c in partition_by)
     part_names = ", ".join(f"`{c}`" for c in partition_by)
     spark.sql(
-        f"CREATE TABLE {name} ({ddl}, {part_ddl}) USING parquet "
+        f"CREATE TABLE {name} ({ddl}, {part_ddl}) USING parquet OPTIONS (partitionOverwriteMode 'static') "
         f"PARTITIONED BY ({part_names}) LOCATION {_sql_text(path)}"
     )
     try:
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols)
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols]
         for vals in values:
-            spec = ", ".join(
-                f"`{c}` = {'NULL' if v is None else _sql_text(str(v))}" for c, v in zip(partition_by, vals)
-            )
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
+            spec = [f"`{c}` = {'NULL' if v is None else _sql_text(str(v))}" for c, v in zip(partition_by, vals)]
+            free = [f"`{c}`" for c in partition_by[len(vals) :]]
+            if not free:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({', '.join(spec)})")
+            empty = ", ".join([*nulls, *["CAST(NULL AS STRING)" for _ in free]])
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({', '.join(spec + free)}) SELECT {empty} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
