@@ -4,7 +4,7 @@ rounding and rows that must not match."""
 from __future__ import annotations
 
 from ticketscope import schemas
-from ticketscope.plans import attribution, business, logs, metrics
+from ticketscope.plans import attribution, business, logs, metrics, quality
 
 D1, D2 = "2026-03-05", "2026-03-06"
 
@@ -169,3 +169,28 @@ def test_sales_reports(spark):
         [{"event_id": 1, "name": "Rock", "capacity": 3}, {"event_id": 2, "name": "Jazz", "capacity": 10}],
     )
     assert sorted(rows(business.show_sell_through(shows, sold))) == [(1, "Rock", 3, 4, 1.3333), (2, "Jazz", 10, 0, 0.0)]
+
+
+def test_curation_reject_report(spark):
+    line = {"student_id": "tn-0417", "timestamp": "2026-03-05T10:00:00Z"}
+    log = [line, line, line | {"student_id": "tn-0388"}, line | {"student_id": None}, line | {"timestamp": "yesterday"}]
+    show = {"event_id": "1", "name": "Rock", "city": "Bilbao", "category": "music", "event_date": "2026-04-01"}
+    show |= {"base_price": "5", "capacity": "50"}
+    shows = [show, show | {"name": "Jazz"}, show | {"event_id": "2"}, show | {"capacity": "49"}, show | {"name": " "}]
+    campaign = {"utm_campaign": "a", "channel": "email", "monthly_cost": "0"}
+    tags = [{}, {"channel": "social"}, {"utm_campaign": "A"}, {"utm_campaign": None}, {"monthly_cost": "-1"}]
+    sale = {"transaction_id": "t1", "timestamp": "2026-03-05T10:00:00Z", "event_id": "1", "quantity": "10", "amount": "1"}
+    changes = [{}, {}, {"transaction_id": "t2"}, {"quantity": "11"}, {"amount": "0.99"}, {"timestamp": "yesterday"}]
+    report = quality.curation_reject_report(
+        frame(spark, schemas.RAW_CLICK_LOG, log),
+        frame(spark, schemas.RAW_CATALOG, shows),
+        frame(spark, schemas.RAW_CAMPAIGNS, [campaign | c for c in tags]),
+        frame(spark, schemas.RAW_TRANSACTIONS, [sale | c for c in changes]),
+        "tn-0417",
+    )
+    assert sorted(rows(report)) == [
+        ("campaigns", 5, 2, 1, 2),
+        ("clickstream", 5, 3, 0, 2),
+        ("events", 5, 2, 1, 2),
+        ("transactions", 6, 3, 1, 2),
+    ]
