@@ -155,5 +155,8 @@ def read(spark: SparkSession, folder: str, selected: DataFrame) -> DataFrame:
                         yield pd.DataFrame(records, columns=[c.split()[0] for c in RECORD.split(", ")])
 
     near = selected.select("file", "offset", "length", F.floor(F.col("offset") / RANGE).alias("block"))
-    placed = near.repartition("file", "block").sortWithinPartitions("file", "offset")
+    # Index rows are few bytes that stand for large reads: a fixed number keeps
+    # Spark from merging tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = near.repartition(tasks, "file", "block").sortWithinPartitions("file", "offset")
     return placed.select("file", "offset", "length").mapInPandas(run, RECORD)
