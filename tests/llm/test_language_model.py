@@ -31,7 +31,7 @@ def test_filter_gives_levels_back(spark):
     counted = spark.createDataFrame(
         [(k * 7919, k % 2 == 0, 1 + k % 50 + (k % 2 == 0)) for k in range(5000)], "key long, pair boolean, n long"
     )
-    model = m.build(counted)
+    [model] = m.build(counted)
     rows = counted.collect()
     levels = model.levels(np.array([r["key"] for r in rows]).view(np.uint64))
     exact = [math.floor(math.log(r["n"], m.BASE) + 1e-9) + 1 for r in rows]
@@ -40,6 +40,19 @@ def test_filter_gives_levels_back(spark):
     assert np.mean(unseen > 0) < 0.05
 
 
+def test_scores_do_not_depend_on_the_size_of_a_broadcast(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(m, "PART_NGRAMS", 200)
+
+    def scores():
+        return sorted((str(r["doc_id"]), r["n_tokens"], r["score"]) for r in m.score(odd_docs, F.lit(True)).collect())
+
+    whole = scores()
+    monkeypatch.setattr(m, "FILTER_BYTES", 1500)
+    split = scores()
+    assert [r[:2] for r in split] == [r[:2] for r in whole]
+    assert [r[2] for r in split] == pytest.approx([r[2] for r in whole])
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     rows = m.score(odd_docs, F.lit(True)).collect()
     assert len(rows) == odd_docs.count()

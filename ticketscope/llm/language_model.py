@@ -6,15 +6,17 @@ on a logarithmic scale: an n-gram of level q is entered as (n-gram, 1) to
 Levels stand for the mean count of the n-grams that have them, so the
 quantised counts still add up to the corpus.
 
-Counts come from all training texts.  The filter grows with them up to
-``FILTER_BYTES``, which bounds what is broadcast; from there on the rarest
-pairs, then the rarest words, are left out, and the model backs off.
+Counts come from all training texts, and every n-gram is stored, so the
+filter grows with the corpus.  It is broadcast in sections of at most
+``FILTER_BYTES``.  A usual corpus is one section; a very large one costs one
+pass over the hashed words per section and never more memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,7 @@ from ticketscope.sources.tables import fresh_dir
 #: Ratio of counts between two levels.
 BASE = 1.5
 PROBES, BITS_PER_ENTRY = 4, 10
+#: Bytes of the filter in one broadcast.
 FILTER_BYTES = 256 << 20
 #: N-grams built into one part of the filter by one task, about.
 PART_NGRAMS = 500_000
@@ -64,6 +67,12 @@ def tokens_of(texts: pd.Series, most: int = TOKENS_AT_ONCE) -> Iterator[tuple[sl
             parts, first, total = [], k + 1, 0
 
 
+def chunks(sizes: np.ndarray, most: int = TOKENS_AT_ONCE) -> Iterator[slice]:
+    """Splits rows of these sizes into runs of about ``most`` in total."""
+    ends = [*np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1, len(sizes)]
+    return map(slice, [0, *ends[:-1]], ends)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit integers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -95,21 +104,31 @@ def counts(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    #: The bits of all parts, one after the other.
-    bits: bytes
+    """One section of the filter, with the figures of the whole model."""
+
+    #: The bits of the parts in this section, one after the other.
+    bits: bytearray
+    #: Number of parts in all sections, and the parts in this one.
     parts: int
+    held: range
     #: Mean count by level, for words and for pairs; level 0 is 0.
     words: np.ndarray
     pairs: np.ndarray
     tokens: int
     distinct: int
 
+    @property
+    def whole(self) -> bool:
+        return len(self.held) == self.parts
+
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Level of each key, 0 if it was never entered."""
+        """Level of each key, 0 if it was never entered in this section."""
         bits = np.frombuffer(self.bits, np.uint8)
-        size = np.uint64(len(bits) // self.parts * 8)
-        base = part(keys, self.parts) * size
-        level, going = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        size = np.uint64(len(bits) // len(self.held) * 8)
+        number = part(keys, self.parts)
+        going = np.flatnonzero((number >= self.held.start) & (number < self.held.stop))
+        base = (number - np.uint64(self.held.start)) * size
+        level = np.zeros(len(keys), np.int64)
         while len(going):
             found = np.ones(len(going), bool)
             for at in positions(keys[going], level[going] + 1, size):
@@ -119,16 +138,22 @@ class LogFrequencyFilter:
             level[going] += 1
         return np.minimum(level, len(self.words) - 1)
 
-    def log10(self, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Log probability of each token after the one before it."""
-        word, where = np.unique(tokens, return_inverse=True)
-        count = self.words[self.levels(word)][where]
+    def token_levels(self, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Two rows: level of each token, and of its pair with the one before."""
+        found = np.empty((2, len(tokens)), np.uint8)
+        for row, keys in zip(found, (tokens, pairs(tokens, starts))):
+            key, where = np.unique(keys, return_inverse=True)
+            row[:] = self.levels(key)[where]
+        return found
+
+    def log10(self, levels: np.ndarray) -> np.ndarray:
+        """Log probability of each token after the one before it, from the
+        ``token_levels`` of whole texts in all sections together."""
+        count, together = self.words[levels[0]], self.pairs[levels[1]]
         unseen = DISCOUNT * self.distinct / max(1, self.tokens)
         single = np.where(count > 0, np.maximum(count - DISCOUNT, 0.1) / max(1, self.tokens), max(unseen, 1e-12))
-        pair, at = np.unique(pairs(tokens, starts), return_inverse=True)
-        together = self.pairs[self.levels(pair)][at]
+        # Every text ends with an end, which so also stands before the next.
         before = np.roll(count, 1)
-        before[starts] = self.words[self.levels(np.array([END], np.uint64))][0]
         known = before >= LEAST_PAIR
         after = np.minimum(together / np.maximum(before, 1), 1)
         return np.log10(np.where(known, PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * single, single))
@@ -146,23 +171,17 @@ def positions(keys: np.ndarray, level: np.ndarray, size: np.uint64) -> Iterator[
         yield (first + np.uint64(k) * step) % size
 
 
-def build(counted: DataFrame) -> LogFrequencyFilter:
-    """Filter from a stored table of ``counts``."""
+def build(counted: DataFrame) -> Iterator[LogFrequencyFilter]:
+    """Sections of the filter for a stored table of ``counts``, at least one."""
+    spark = counted.sparkSession
     level = F.least(F.floor(F.log(BASE, F.col("n")) + 1e-9) + 1, F.lit(99)).cast("int")
     leveled = counted.withColumn("level", level)
     sizes = leveled.groupBy("pair", "level").agg(F.count("*").alias("ngrams"), F.sum("n").alias("total")).collect()
-    # The rarest levels that would exceed the bound stay out, pairs first.
-    room, entries, ngrams = FILTER_BYTES * 8 // BITS_PER_ENTRY, 0, 0
-    least, means = {False: 100, True: 100}, np.zeros((2, 101))
-    for r in sorted(sizes, key=lambda r: (r["pair"], -r["level"])):
-        entries += r["ngrams"] * r["level"]
-        if entries > room:
-            break
-        ngrams += r["ngrams"]
-        least[r["pair"]] = r["level"]
+    means = np.zeros((2, 101))
+    for r in sizes:
         means[int(r["pair"]), r["level"]] = r["total"] / r["ngrams"]
-    parts = 1 + ngrams // PART_NGRAMS
-    entries = sum(r["ngrams"] * r["level"] for r in sizes if r["level"] >= least[r["pair"]])
+    parts = 1 + sum(r["ngrams"] for r in sizes) // PART_NGRAMS
+    entries = sum(r["ngrams"] * r["level"] for r in sizes)
     # Parts are equal in size; an eighth more covers the uneven split.
     size = 64 + int(entries * BITS_PER_ENTRY * 1.125 / 8 / parts)
 
@@ -182,18 +201,52 @@ def build(counted: DataFrame) -> LogFrequencyFilter:
                 bits[at] = True
         return pd.DataFrame({"part": rows["part"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    used = leveled.where(F.col("level") >= F.when(F.col("pair"), least[True]).otherwise(least[False]))
-    keyed = used.select("key", "level").mapInPandas(numbered, "key long, level int, part long")
-    filled = {r["part"]: bytes(r["bits"]) for r in keyed.groupBy("part").applyInPandas(fill, "part long, bits binary").collect()}
+    keyed = leveled.select("key", "level").mapInPandas(numbered, "key long, level int, part long")
+    folder = fresh_dir(spark, "language-filter")
+    keyed.groupBy("part").applyInPandas(fill, "part long, bits binary").write.parquet(f"{folder}/parts")
+    filled = spark.read.parquet(f"{folder}/parts")
     words = [r for r in sizes if not r["pair"]]
-    return LogFrequencyFilter(
-        b"".join(filled.pop(k, bytes(size)) for k in range(parts)),
-        parts,
-        means[0],
-        means[1],
-        sum(r["total"] for r in words),
-        sum(r["ngrams"] for r in words),
-    )
+    tokens, distinct = sum(r["total"] for r in words), sum(r["ngrams"] for r in words)
+    step = max(1, FILTER_BYTES // size)
+    for first in range(0, parts, step):
+        held = range(first, min(first + step, parts))
+        bits = bytearray(len(held) * size)
+        for r in filled.where(F.col("part").between(held.start, held.stop - 1)).toLocalIterator():
+            at = (r["part"] - first) * size
+            bits[at : at + size] = r["bits"]
+        yield LogFrequencyFilter(bits, parts, held, *means, tokens, distinct)
+
+
+def score_by_section(hashed: DataFrame, sections: Iterable[LogFrequencyFilter], folder: str) -> DataFrame:
+    """``row`` and ``score`` of texts given as ``row`` and ``tokens`` (hashes),
+    looked up in one section after the other."""
+    spark, stored = hashed.sparkSession, []
+    for section in sections:
+        shipped = spark.sparkContext.broadcast(section)
+
+        def look_up(batches: Iterator[pd.DataFrame], shipped=shipped) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                sizes = batch["tokens"].map(len).to_numpy(np.int64) // 8
+                for rows in chunks(sizes) if len(batch) else ():
+                    ends = np.cumsum(sizes[rows])
+                    tokens = np.frombuffer(b"".join(batch["tokens"].iloc[rows]), np.uint64)
+                    levels = shipped.value.token_levels(tokens, ends - sizes[rows])
+                    found = [levels[:, a:b].tobytes() for a, b in zip(ends - sizes[rows], ends)]
+                    yield pd.DataFrame({"row": batch["row"].iloc[rows].to_numpy(), "levels": found})
+
+        stored.append(f"{folder}/levels-{len(stored)}")
+        hashed.select("row", "tokens").mapInPandas(look_up, "row long, levels binary").write.parquet(stored[-1])
+        shipped.destroy()
+    figures = replace(section, bits=bytearray())
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            # An n-gram has a level in one section only.
+            levels = [sum(np.frombuffer(x, np.uint8) for x in found).reshape(2, -1) for found in batch["levels"]]
+            yield pd.DataFrame({"row": batch["row"], "score": [figures.log10(x).sum() for x in levels]})
+
+    found = spark.read.parquet(*stored).groupBy("row").agg(F.collect_list("levels").alias("levels"))
+    return found.mapInPandas(add_up, "row long, score double")
 
 
 def score(docs: DataFrame, training: Column, doc_id: str = "doc_id") -> DataFrame:
@@ -208,10 +261,12 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id") -> DataFram
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), utf8(F.col("text")).alias("text"))
     counts(docs.where("training")).write.parquet(f"{folder}/counts")
     counted = spark.read.parquet(f"{folder}/counts")
-    model = build(counted)
+    sections = build(counted)
+    model = next(sections)
     words = counted.where("NOT pair").select("key", "n")
     frequent = words.where(F.col("n") >= max(1, model.tokens) * FREQUENT).orderBy("key").toPandas()
-    shipped = spark.sparkContext.broadcast((model, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.float64)))
+    whole = model if model.whole else None
+    shipped = spark.sparkContext.broadcast((whole, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.float64)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, keys, n = shipped.value
@@ -223,6 +278,11 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id") -> DataFram
                     at = np.minimum(np.searchsorted(keys, signed), len(keys) - 1)
                     found = keys[at] == signed
                     base = np.where(found, np.log10(n[at] + 0.5), 0.0)
+                score, hashed = None, None
+                if model:
+                    score = np.add.reduceat(model.log10(model.token_levels(tokens, starts)), starts)
+                else:
+                    hashed = [tokens[a:b].tobytes() for a, b in zip(starts, ends)]
                 yield pd.DataFrame(
                     {
                         "doc_id": batch["doc_id"].iloc[rows].to_numpy(),
@@ -230,16 +290,20 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id") -> DataFram
                         "n_tokens": ends - starts,
                         "frequent": np.add.reduceat(found, starts, dtype=np.int64),
                         "base": np.add.reduceat(base, starts),
-                        "score": np.add.reduceat(model.log10(tokens, starts), starts),
+                        "score": score,
+                        "tokens": hashed,
                         "rare": [signed[a:b][~found[a:b]] for a, b in zip(starts, ends)],
                     }
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, training boolean, n_tokens long, frequent long, base double, score double, rare array<long>"
+    schema = f"doc_id {kind}, training boolean, n_tokens long, frequent long, base double, score double, tokens binary, rare array<long>"
     scored = docs.mapInPandas(run, schema).withColumn("row", F.monotonically_increasing_id())
     scored.write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
+    if not model.whole:
+        found = score_by_section(scored, chain([model], sections), folder)
+        scored = scored.drop("score", "tokens").join(found, "row")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
     rare = rare.groupBy("row").agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("sum"))
     total = F.lit(float(np.log10(model.tokens + 0.5 * (model.distinct + 1))))
