@@ -40,6 +40,13 @@ def test_filter_gives_levels_back(spark):
     assert np.mean(unseen > 0) < 0.05
 
 
+def test_pairs_seen_once_count(spark):
+    texts = ["red fox", "blue cat", "red fox", "red cat"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in m.score(docs, F.col("doc_id") < 2).collect()}
+    assert scores[2] == scores[0] > scores[3] + 0.3
+
+
 def test_scores_do_not_depend_on_the_size_of_a_broadcast(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(m, "PART_NGRAMS", 200)
 

@@ -34,8 +34,6 @@ PROBES, BITS_PER_ENTRY = 4, 10
 FILTER_BYTES = 256 << 20
 #: N-grams built into one part of the filter by one task, about.
 PART_NGRAMS = 500_000
-#: Pairs seen only once say little and are not stored.
-LEAST_PAIR = 2
 DISCOUNT, PAIR_WEIGHT = 0.75, 0.4
 #: Words with at least this share of all tokens are looked up in a broadcast
 #: table, which so has at most a million rows; the others are joined.
@@ -99,7 +97,7 @@ def counts(texts: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"key": key.view(np.int64), "pair": pair, "n": n})
 
     found = texts.select("text").mapInPandas(count, "key long, pair boolean, n long")
-    return found.groupBy("key", "pair").agg(F.sum("n").alias("n")).where(~F.col("pair") | (F.col("n") >= LEAST_PAIR))
+    return found.groupBy("key", "pair").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
@@ -154,9 +152,8 @@ class LogFrequencyFilter:
         single = np.where(count > 0, np.maximum(count - DISCOUNT, 0.1) / max(1, self.tokens), max(unseen, 1e-12))
         # Every text ends with an end, which so also stands before the next.
         before = np.roll(count, 1)
-        known = before >= LEAST_PAIR
         after = np.minimum(together / np.maximum(before, 1), 1)
-        return np.log10(np.where(known, PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * single, single))
+        return np.log10(np.where(before > 0, PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * single, single))
 
 
 def part(keys: np.ndarray, parts: int) -> np.ndarray:
