@@ -60,6 +60,18 @@ def test_toxic_texts_score_higher(spark):
     assert right > 0.95
 
 
+def test_few_toxic_labels_among_many(spark):
+    rng = random.Random(9)
+    insults = ["blorkhead", "grumflaw", "snivelrat", "drosswit"]
+    rows = [(k, prose(rng, 60, insults if k % 250 == 0 else ()), int(k % 250 == 0)) for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.drop("text"), training_rows=100)
+    held = [(prose(rng, 60, insults if k % 2 else ()), k % 2) for k in range(40)]
+    scored = spark.createDataFrame(held, "text string, toxic int")
+    scored = scored.select("toxic", toxicity.scorer(model)(scored["text"]).alias("score")).collect()
+    assert np.mean([(r["score"] >= 0.3) == r["toxic"] for r in scored]) > 0.9
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
     model = toxicity.fit(odd_docs, spark.createDataFrame([], "doc_id long, toxic int"))
     score = toxicity.scorer(model)

@@ -137,9 +137,27 @@ def _passages(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
     return tuple([r["word"].encode() for r in df.collect()][::-1] for df in (apart, common))
 
 
-def _calibrate(model: ToxicityModel, texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
-    """Learns what pairs of lengths tell, then fits the document weights by
-    logistic regression."""
+def _regression(x: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression in which a row counts ``times``."""
+
+    def loss(w: np.ndarray) -> float:
+        return times @ np.logaddexp(0, (1 - 2 * toxic) * (x @ w)) + 0.05 * w @ w
+
+    w = np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        slope = x.T @ (times * (toxic - p)) - 0.1 * w
+        step = np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), slope)
+        # Where one class is rare, a whole step can lead too far.
+        while loss(w + step) > loss(w) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w + step
+    return w
+
+
+def _calibrate(model: ToxicityModel, texts: list[bytes], toxic: np.ndarray, times: np.ndarray) -> ToxicityModel:
+    """Learns what pairs of lengths tell, then fits the document weights;
+    each text stands for ``times`` labelled ones."""
     windows = Windows(model)
     lengths: dict[bytes, tuple[int, int]] = {}
     counts, found = (Counter(), Counter()), []
@@ -157,11 +175,7 @@ def _calibrate(model: ToxicityModel, texts: list[bytes], toxic: np.ndarray) -> T
             evidence[pair] = odds
     seen = np.array([sum(n * evidence.get(pair, 0.0) for pair, n in c.items()) for c in found])
     x = _features(seen, np.array([sum(c.values()) for c in found], float))
-    w = np.zeros(3)
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (toxic - p) - 0.1 * w
-        w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), slope)
+    w = _regression(x, toxic, times)
     return replace(model, evidence=evidence, weights=tuple(map(float, w)))
 
 
@@ -169,25 +183,26 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
     """Model from the texts of ``docs`` whose id has a label ``toxic`` (0 or 1).
 
     About ``training_rows`` documents of each class are used at most, picked
-    by the hash of their id; half as many, in the classes' usual proportion,
-    calibrate the model.  Only the picked ids are broadcast, so no text moves
-    but theirs.  Without labels every text gets the same score.
+    by the hash of their id.  They also calibrate the model, each class with
+    the weight it has among all labels, so that a rare class is never missed.
+    Only the picked ids are broadcast, so no text moves but theirs.  Without
+    labels every text gets the same score.
     """
     labels = labels.where("toxic IN (0, 1)").select(F.col(doc_id).alias("labelled"), F.col("toxic").cast("int"))
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     part = F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) / 1_000_000
     share = F.coalesce(*[F.when(F.col("toxic") == k, training_rows / n) for k, n in sizes.items()], F.lit(0.0))
-    usual = part < training_rows / 2 / max(1, sum(sizes.values()))
-    picked = labels.select("labelled", "toxic", (part < share).alias("train"), usual.alias("usual")).where("train OR usual")
+    picked = labels.select("labelled", "toxic", (part < share).alias("train")).where("train")
     texts = docs.where("text IS NOT NULL").select(doc_id, "text").join(F.broadcast(picked), F.col(doc_id) == F.col("labelled"))
-    texts = texts.select("text", "toxic", "train", "usual").checkpoint()
-    sample = texts.where("train")
+    sample = texts.select("text", "toxic").checkpoint()
     apart, common = _passages(sample)
     model = ToxicityModel(*[b"".join(LEAD + word + b" " for word in part) for part in (common, apart)])
-    rows = texts.where("usual").select("text", "toxic").collect()
+    rows = sample.collect()
     if not apart or len({r["toxic"] for r in rows}) < 2:
         return model
-    return _calibrate(model, [r["text"].encode() for r in rows], np.array([r["toxic"] for r in rows], float))
+    toxic = np.array([r["toxic"] for r in rows], float)
+    times = np.array([max(1.0, sizes[r["toxic"]] / training_rows) for r in rows])
+    return _calibrate(model, [r["text"].encode() for r in rows], toxic, times)
 
 
 def scorer(model: ToxicityModel):
