@@ -89,6 +89,13 @@ def test_main_text(spark, pages):
     assert len(texts) == pages.count() and all(r["text"] is not None for r in texts)
 
 
+def test_siblings_have_places_in_long_articles():
+    dom = extraction.Dom("<article>" + "".join(f"<p>{'x' * k}</p>" for k in range(1, 101)) + "</article>")
+    rows = extraction.features(dom, dom.blocks())[2:]
+    assert sorted(rows[:, 3]) == [k / 100 for k in range(100)]
+    assert {*rows[49, 11:13]} == {49, 51}
+
+
 def test_no_element_is_kept_inside_a_dropped_one():
     assert extraction.decode([-1, 0, 1, 1, 0], np.array([1.0, -2, 3, -1, -1])) == [True, True, True, False, False]
     assert extraction.decode([-1, 0, 1], np.array([1.0, -5, 3])) == [True, False, False]

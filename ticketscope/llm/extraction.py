@@ -148,12 +148,14 @@ def features(dom: Dom, blocks: list[tuple[int, str]]) -> np.ndarray:
         seen += len(text)
     size, links, tags, marks = own[:], dom.links[:], dom.inner_tags[:], marks
     children: list[list[int]] = [[] for _ in range(n)]
+    place = [0] * n
     for node in range(n - 1, 0, -1):
         up = parents[node]
         size[up] += size[node]
         links[up] += links[node]
         tags[up] += tags[node]
         marks[up] += marks[node]
+        place[node] = len(children[up])
         children[up].append(node)
     above: list[set[int]] = [set()] * n
     rows = []
@@ -162,7 +164,7 @@ def features(dom: Dom, blocks: list[tuple[int, str]]) -> np.ndarray:
         if up >= 0:
             above[node] = above[up] | dom.groups[up]
         kin = children[up] if up >= 0 else [node]
-        at = kin.index(node) if len(kin) < 64 else 0
+        at = place[node]
         length = size[node]
         rows.append(
             [
