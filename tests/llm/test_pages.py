@@ -89,6 +89,11 @@ def test_main_text(spark, pages):
     assert len(texts) == pages.count() and all(r["text"] is not None for r in texts)
 
 
+def test_formulas_stay_in_their_block():
+    dom = extraction.Dom("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p>")
+    assert [text for _, text in dom.blocks()] == ["If x=2 holds"]
+
+
 def test_siblings_have_places_in_long_articles():
     dom = extraction.Dom("<article>" + "".join(f"<p>{'x' * k}</p>" for k in range(1, 101)) + "</article>")
     rows = extraction.features(dom, dom.blocks())[2:]

@@ -27,7 +27,7 @@ from pyspark.sql.functions import pandas_udf
 from ticketscope.llm.boosting import BoostedTrees
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style noscript template title svg math iframe object textarea select button".split())
+HIDDEN = set("head script style noscript template title svg iframe object textarea select button".split())
 BLOCKS = set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead "
