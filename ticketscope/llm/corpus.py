@@ -7,21 +7,27 @@ returns one row per document, page or packed piece.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketscope.llm import (
+    alignment,
     decontamination,
     extraction,
+    filter_audit,
     language_model,
     packing,
     quality,
+    sharding,
     simhash,
     token_count,
     toxicity,
     url_rules,
     warc,
 )
+from ticketscope.llm.text import utf8
 from ticketscope.sources.tables import fresh_dir, shared_dir
 
 #: Least score of a document that counts as toxic.
@@ -144,3 +150,48 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each page."""
     pages = table(spark, tables_dir, "pages").select("page_id", "url", extraction.main_text().alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how
+    usual the pairs of ids are in the corpus."""
+    aligned = alignment.align(table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    folder = fresh_dir(spark, "aligned")
+    stored = aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links")
+    stored.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    return alignment.agreement(spark.read.parquet(folder)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def filter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order: short texts
+    (A), texts with few different words (B), with many capitals (C), with
+    symbols (D), and repeated texts (E)."""
+    words, text = filter_audit.words(F.col("text")), F.col("text")
+    capitals = F.length("text") - F.length(F.translate("text", string.ascii_uppercase, ""))
+    filters = {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * capitals > 2 * F.length("text"),
+        "D": text.rlike(r"[#$%&*|]"),
+    }
+    return filter_audit.audit(table(spark, tables_dir, "documents"), filters, "E", table(spark, tables_dir, "labels"), "source")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
+    """Shard and place of each document, sorted so that shards can be skipped
+    by source, language or length."""
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id",
+        "source",
+        "lang",
+        "n_chars",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(utf8(F.col("text"))).alias("text_crc32"),
+    )
+    placed = sharding.assign(docs, ["source", "lang", "n_chars"], shards, ["text_crc32", "doc_id"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
