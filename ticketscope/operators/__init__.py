@@ -1,6 +1,7 @@
 """Reusable DataFrame operators."""
 
 from ticketscope.operators.aggregates import approx_rank, count_where, flag
+from ticketscope.operators.asof import latest_before
 from ticketscope.operators.dedup import dedup_by_key
 from ticketscope.operators.rank import dense_rank
 from ticketscope.operators.replicate import replicate
@@ -17,6 +18,7 @@ __all__ = [
     "dedup_by_key",
     "dense_rank",
     "flag",
+    "latest_before",
     "matching",
     "previous_value",
     "replicate",

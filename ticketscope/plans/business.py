@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope.functions.money import exact_sum, ratio
@@ -47,3 +47,29 @@ def show_sell_through(catalog: DataFrame, transactions: DataFrame) -> DataFrame:
         tickets.alias("tickets_sold"),
         ratio(tickets, F.col("capacity"), 4).alias("sell_through"),
     )
+
+
+def outlier_sales(sales: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Sales whose price per ticket is more than ``factor`` times the show's
+    median, or less than that part of it.
+
+    ``sales`` holds valid sales with all their copies; a sale sent again with
+    another amount is judged once for each.  The median is exact (the lower
+    of two middle values) and taken from the number of sales at each price,
+    so that a show with many sales makes few rows.
+    """
+    judged = ["transaction_id", "event_id", "quantity", "amount"]
+    priced = sales.select(*judged).distinct().withColumn("ticket_price", F.col("amount") / F.col("quantity"))
+    counts = priced.groupBy("event_id", "ticket_price").agg(F.count(F.lit(1)).alias("_n"))
+    up_to = Window.partitionBy("event_id").orderBy("ticket_price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(
+        "event_id", "ticket_price", F.sum("_n").over(up_to).alias("_upto"), F.sum("_n").over(Window.partitionBy("event_id")).alias("_all")
+    )
+    upper = ranked.where(2 * F.col("_upto") >= F.col("_all"))
+    median = upper.groupBy("event_id").agg(F.min("ticket_price").alias("median_price"))
+    price, usual = F.col("ticket_price"), F.col("median_price")
+    return (
+        priced.join(median, "event_id")
+        .where((price > factor * usual) | (price < usual / factor))
+        .select(*judged, "ticket_price", "median_price")
+    )

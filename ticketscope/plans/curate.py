@@ -216,15 +216,19 @@ def transaction_validity(typed: DataFrame) -> Column:
     return all_hold(transaction_rules())
 
 
+def valid_transactions(raw: DataFrame) -> DataFrame:
+    """Valid sales, typed, with every copy of a repeated ``transaction_id``."""
+    typed = _typed_transactions(raw)
+    return typed.where(transaction_validity(typed))
+
+
 def curate_transactions(raw: DataFrame) -> DataFrame:
     """Valid sales, one row per exact ``transaction_id``.
 
     Unknown show ids and unusual payment methods stay; the quality checks
     report them.
     """
-    typed = _typed_transactions(raw)
-    valid = typed.where(transaction_validity(typed))
-    return dedup_by_key(valid, ["transaction_id"]).select(*schemas.CURATED_TRANSACTIONS.fieldNames())
+    return dedup_by_key(valid_transactions(raw), ["transaction_id"]).select(*schemas.CURATED_TRANSACTIONS.fieldNames())
 
 
 # --------------------------------------------------------------------------

@@ -24,7 +24,9 @@ from ticketscope.plans import (
     curate,
     jobs,
     logs,
+    marketing,
     metrics,
+    operations,
     quality,
     sessions,
 )
@@ -186,6 +188,38 @@ def show_sell_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def outlier_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business.outlier_sales(curate.valid_transactions(_raw(spark, tables_dir).ticket_transactions))
+
+
+# --- campaigns and promotions -------------------------------------------------
+def campaign_removal_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marketing.campaign_removal_credit(curate_clickstream(spark, tables_dir))
+
+
+def campaign_tag_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marketing.campaign_tag_repair(
+        check_unknown_campaign_tags(spark, tables_dir), curate_campaigns(spark, tables_dir)
+    )
+
+
+def shows_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marketing.shows_viewed_together(curate_clickstream(spark, tables_dir))
+
+
+# --- server operations ----------------------------------------------------------
+def endpoint_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.endpoint_incidents(curate_clickstream(spark, tables_dir))
+
+
+def peak_request_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.peak_request_rates(curate_clickstream(spark, tables_dir))
+
+
+def server_request_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.server_request_sessions(curate_clickstream(spark, tables_dir))
+
+
 # --- data-quality checks ------------------------------------------------------
 def check_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_orphans(*curated_inputs(spark, tables_dir))
