@@ -240,25 +240,32 @@ def _rejected(raw: DataFrame, typed: DataFrame, rules: dict[str, Column]) -> Dat
     return checked.where(F.size("fields") > 0).select(*[F.col(RAW_ROW)[c].alias(c) for c in raw.columns], "fields")
 
 
-def rejected_rows(
-    raw_log: DataFrame, raw_catalog: DataFrame, raw_campaigns: DataFrame, raw_transactions: DataFrame, tenant: str
-) -> dict[str, DataFrame]:
-    """Per table, the raw rows that fail its validity rules, as given, with
-    the names of the faulty ``fields`` in alphabetical order.
+def rejected(name: str, raw: DataFrame) -> DataFrame:
+    """The raw rows of a table (``clickstream``, ``events``, ``campaigns`` or
+    ``transactions``) that fail its validity rules, as given, with the names
+    of the faulty ``fields`` in alphabetical order.
 
-    Rows dropped as duplicates are not rejected, and log lines of other
-    tenants are nobody's fault.
+    Rows dropped as duplicates are not rejected.
     """
-    log = raw_log.where(F.col("student_id") == F.lit(tenant))
+    typed, rules = {
+        "clickstream": (lambda df: df, {"timestamp": to_instant(F.col("timestamp")).isNotNull()}),
+        "events": (_typed_catalog, catalog_rules({c: F.col(c) for c in schemas.CATALOG_FIELDS})),
+        "campaigns": (_typed_campaigns, campaign_rules()),
+        "transactions": (_typed_transactions, transaction_rules()),
+    }[name]
+    return _rejected(raw, typed(raw.withColumn(RAW_ROW, F.struct(*raw.columns))), rules)
 
-    def check(raw: DataFrame, typed, rules: dict[str, Column]) -> DataFrame:
-        return _rejected(raw, typed(raw.withColumn(RAW_ROW, F.struct(*raw.columns))), rules)
 
+def rejected_rows(
+    raw_log: DataFrame, raw_catalog: DataFrame, raw_campaigns: DataFrame, raw_transactions: DataFrame, tenant: str
+) -> dict[str, DataFrame]:
+    """The rejected rows of each table.  Log lines of other tenants are
+    nobody's fault."""
     return {
-        "clickstream": check(log, lambda df: df, {"timestamp": to_instant(F.col("timestamp")).isNotNull()}),
-        "events": check(raw_catalog, _typed_catalog, catalog_rules({c: F.col(c) for c in schemas.CATALOG_FIELDS})),
-        "campaigns": check(raw_campaigns, _typed_campaigns, campaign_rules()),
-        "transactions": check(raw_transactions, _typed_transactions, transaction_rules()),
+        "clickstream": rejected("clickstream", raw_log.where(F.col("student_id") == F.lit(tenant))),
+        "events": rejected("events", raw_catalog),
+        "campaigns": rejected("campaigns", raw_campaigns),
+        "transactions": rejected("transactions", raw_transactions),
     }
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from ticketscope import config, schemas
 from ticketscope.functions.casts import empty_to_null
-from ticketscope.operators.dedup import dedup_by_key
 from ticketscope.plans import curate, metrics
 from ticketscope.sources.sinks import JdbcTarget, to_serving, write_jdbc
 from ticketscope.sources.tables import (
@@ -26,6 +25,7 @@ from ticketscope.sources.tables import (
     partition_filter,
     read_analytics,
     read_curated,
+    read_newest,
     read_table,
     row_counts,
     write_analytics,
@@ -101,11 +101,12 @@ def analytics_products(spark: SparkSession, curated_base: str) -> dict[str, Data
     """The three analytics tables as lazy plans over the curated tables.
 
     A show whose category changed between two curation runs, or a sale whose
-    day or payment method did, is stored in two partitions; it counts once.
+    day or payment method did, is stored in two partitions; its newest
+    version counts.
     """
     clicks = read_curated(spark, curated_base, "clickstream")
-    transactions = dedup_by_key(read_curated(spark, curated_base, "transactions"), ["transaction_id"])
-    catalog = dedup_by_key(read_curated(spark, curated_base, "events"), ["event_id"])
+    transactions = read_newest(spark, curated_base, "transactions", "transaction_id")
+    catalog = read_newest(spark, curated_base, "events", "event_id")
     return {
         "funnel_daily": metrics.funnel_daily(clicks, sort=False),
         "event_rank": metrics.event_rank(clicks, transactions, catalog, sort=False),
@@ -130,6 +131,51 @@ def run_analytics(
     return spark.createDataFrame(list(written.items()), COUNTS_SCHEMA)
 
 
+def merge_records(spark: SparkSession, curated_base: str, name: str, key: str, records: DataFrame) -> None:
+    """Puts curated ``records`` into a stored curated table, each in place of
+    the stored record with its ``key``, whichever partition that is in.
+
+    Only partitions that lose or gain a record are rewritten.  A run that was
+    interrupted may leave two versions of a record; readers take the newer
+    one, and merging again removes the other.
+    """
+    schema, partition_by = schemas.CURATED_TABLES[name]
+    records = records.checkpoint()
+    replaced = read_curated(spark, curated_base, name).join(records.select(key), key, "left_semi")
+    moved = replaced.select(*partition_by).union(records.select(*partition_by)).distinct()
+    touched = [tuple(r) for r in moved.collect()]
+    if not touched:
+        return
+    others = read_newest(spark, curated_base, name, key).where(partition_filter(partition_by, touched))
+    merged = others.join(records.select(key), key, "left_anti").unionByName(records).checkpoint()
+    write_curated(merged, curated_base, name)
+    filled = {tuple(r) for r in merged.select(*partition_by).distinct().collect()}
+    clear_partitions(
+        spark, f"{curated_base.rstrip('/')}/{name}", schema, partition_by, [t for t in touched if t not in filled]
+    )
+
+
+def merge_corrections(
+    spark: SparkSession, shows: DataFrame, sales: DataFrame, curated_base: str, analytics_base: str, rejected_base: str
+) -> DataFrame:
+    """Merges corrected shows and sales, given as raw export rows, into the
+    stored curated tables and refreshes the ranking and the anomalies.
+
+    Corrections that fail the curation rules are set aside under
+    ``rejected_base`` and change nothing.  Returns the stored ranking.
+    """
+    for name, key, raw, clean in (
+        ("events", "event_id", shows, curate.curate_catalog),
+        ("transactions", "transaction_id", sales, curate.curate_transactions),
+    ):
+        write_table(curate.rejected(name, raw), f"{rejected_base}/{name}")
+        merge_records(spark, curated_base, name, key, clean(raw))
+    products = analytics_products(spark, curated_base)
+    for name in ("event_rank", "anomalies"):
+        write_analytics(products[name], analytics_base, name)
+    return read_analytics(spark, analytics_base, "event_rank")
+
+
 SERVING_TABLES = {
     "funnel_daily": "metrics_funnel_daily",
     "event_rank": "metrics_event_rank",

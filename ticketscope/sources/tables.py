@@ -84,6 +84,21 @@ def read_curated(spark: SparkSession, base: str, name: str, day_range=None) -> D
     return df.select(*schema.fieldNames())
 
 
+def read_newest(spark: SparkSession, base: str, name: str, key: str) -> DataFrame:
+    """One curated table with one row per ``key``: the one written last.
+
+    A record that moved to another partition is left behind in the old one
+    until something replaces it, so the age of the data files decides.  Of
+    rows written at the same time the smallest counts.
+    """
+    schema, _ = schemas.CURATED_TABLES[name]
+    rest = [c for c in schema.fieldNames() if c != key]
+    stored = read_table(spark, f"{base.rstrip('/')}/{name}", schema)
+    written = F.unix_micros("_metadata.file_modification_time")
+    newest = stored.select(*schema.fieldNames(), (-written).alias("_age")).groupBy(key).agg(F.min(F.struct("_age", *rest)).alias("_row"))
+    return newest.select(key, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*schema.fieldNames())
+
+
 def write_curated(df: DataFrame, base: str, name: str) -> str:
     _, partition_by = schemas.CURATED_TABLES[name]
     path = f"{base.rstrip('/')}/{name}"
