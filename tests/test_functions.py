@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ticketscope import schemas
 from ticketscope.functions import casts, payload, web
+from ticketscope.plans import logs
 
 
 def one_col(spark, values, name="v"):
@@ -173,3 +175,23 @@ def test_local_day_keeps_the_written_offset(spark):
     df = spark.createDataFrame(rows, "t string, r timestamp")
     got = [x[0] for x in df.select(web.local_day(F.col("t"), F.col("r"))).collect()]
     assert got == [dt.date(2026, 3, 2), dt.date(2026, 3, 2), dt.date(2026, 3, 5), dt.date(2026, 3, 6)]
+
+
+def test_text_after_a_payload_is_no_payload(spark):
+    bodies = ['{"a":1}]', '{"a":1}] xyz', '{"a":1},0] xyz', '{"a":1},{"b":2}', '{"a":1},"end":0}', '{"a":1}} ', "", ' {"a":[1,{"b":"]}"}]} ']
+    got = one_col(spark, bodies, "body").select(payload.accepted(F.col("body"))).collect()
+    assert [r[0] for r in got] == [False] * 7 + [True]
+
+
+def test_query_names_are_compared_as_written(spark):
+    queries = ["i%64=5&id=6", "id=a%20b+c&id=2", "xid=1", "id", None]
+    got = one_col(spark, queries).select(web.query_param(F.col("v"), "id")).collect()
+    assert [r[0] for r in got] == ["6", "a b c", None, "", None]
+
+
+def test_huge_amounts_stay_in_the_sum(spark):
+    line = dict.fromkeys(schemas.LOG_FIELDS) | {"dt": "2026-03-05", "source": "client", "event_type": "purchase"}
+    amounts = [(1, 1e25), (1, 5.0), (2, 0.1), (2, 0.2), (3, None), (4, 1e25)]
+    rows = [tuple((line | {"event_id": show, "amount": a})[f] for f in schemas.LOG_FIELDS) for show, a in amounts]
+    got = logs.log_top_events(spark.createDataFrame(rows, schemas.RAW_CLICK_LOG))
+    assert {r["event_id"]: r["revenue_total"] for r in got.collect()} == {1: 1e25 + 5.0, 2: 0.3, 3: None, 4: 1e25}

@@ -4,7 +4,8 @@ Doubles summed in a different order give different last bits, which can flip
 a half-up rounding.  Amounts are therefore summed as decimals (the shortest
 decimal form of each double, so 8.75 stays 8.75) and rounded in decimal
 arithmetic; only the final value is returned as a double.  Non-finite
-amounts cannot be represented as decimals and add nothing.
+amounts cannot be represented as decimals and add nothing; finite ones too
+large for the decimal type can be summed apart (``beyond_money``).
 """
 
 from __future__ import annotations
@@ -22,6 +23,13 @@ def as_money(c: Column) -> Column:
     return c.try_cast(MONEY_TYPE)
 
 
+def beyond_money(c: Column) -> Column:
+    """A finite amount too large for an exact decimal, else NULL.  Added up as
+    doubles, next to the decimal sum of the others."""
+    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    return F.when(finite & as_money(c).isNull(), c)
+
+
 def exact_sum(c: Column) -> Column:
     """Aggregate: decimal sum of a double column (NULL when nothing was summed)."""
     return F.sum(as_money(c))

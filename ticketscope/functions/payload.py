@@ -37,14 +37,19 @@ def parse(body: Column) -> Column:
     """JSON text to a VARIANT; NULL for NULL, cut-off or otherwise invalid JSON.
 
     The parser ignores whatever follows the first value, so the text is read
-    as the only element of an array: text after the value is then an error or
-    a second element.
+    twice inside a frame that it must leave whole: as the second of three
+    array elements, and as the first of two fields.  A text that closes one
+    frame early breaks the other.
     """
 
-    def only(v: Column) -> Column:
-        return F.when(F.variant_get(v, "$[1]", "variant").isNull(), F.variant_get(v, "$[0]", "variant"))
+    def alone(listed: Column) -> Column:
+        three = F.variant_get(listed, "$[2]", "variant").isNotNull() & F.variant_get(listed, "$[3]", "variant").isNull()
+        return F.when(three, F.variant_get(listed, "$[1]", "variant"))
 
-    return F.get(F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))), only), 0)
+    listed = F.try_parse_json(F.concat(F.lit("[0,"), body, F.lit(",0]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit(',"end":0}')))
+    whole = F.variant_get(keyed, "$.end", "variant").isNotNull()
+    return F.get(F.transform(F.array(F.when(whole, listed)), alone), 0)
 
 
 def json_type(v: Column, field: str | None = None) -> Column:

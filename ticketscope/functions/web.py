@@ -42,12 +42,12 @@ def percent_decode(c: Column) -> Column:
 
 
 def query_param(query: Column, name: str) -> Column:
-    """Decoded value of the first '&'-separated parameter called ``name``.
+    """Decoded value of the first '&'-separated parameter written as ``name``.
 
     A parameter without '=' has the value ''; NULL when the name is absent.
     """
     pairs = F.split(query, "&")
-    named = F.filter(pairs, lambda p: percent_decode(F.substring_index(p, "=", 1)) == F.lit(name))
+    named = F.filter(pairs, lambda p: F.substring_index(p, "=", 1) == F.lit(name))
     first = F.get(named, 0)
     raw_value = F.when(F.instr(first, "=") > 0, F.regexp_extract(first, r"^[^=]*=(.*)$", 1)).otherwise(F.lit(""))
     return F.when(first.isNotNull(), percent_decode(raw_value))

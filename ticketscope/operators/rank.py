@@ -17,12 +17,14 @@ from ticketscope.sources.tables import shared_dir
 def dense_rank(df: DataFrame, value: str, out: str, descending: bool = True) -> DataFrame:
     """Adds ``out``: 1 plus the number of distinct ``value``s ranked before this one.
 
-    NULL values get a NULL rank.
+    NULL values get a NULL rank.  ``df`` is stored first, so that it is
+    computed once although it is read twice.
     """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()
     order = F.col(value).desc() if descending else F.col(value).asc()
     values = df.select(value).where(F.col(value).isNotNull()).distinct().orderBy(order)
     # Stored once: both readings below must see the same partition numbers.
-    shared_dir(df.sparkSession)
     values = values.withColumn("_part", F.spark_partition_id()).checkpoint()
     local = values.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order))

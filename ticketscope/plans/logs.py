@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ticketscope import config
 from ticketscope.config import BotThresholds
-from ticketscope.functions.money import MONEY_TYPE, as_money
+from ticketscope.functions.money import MONEY_TYPE, as_money, beyond_money
 from ticketscope.operators.aggregates import approx_rank, count_where, flag
 from ticketscope.operators.rules import matching
 
@@ -110,7 +110,7 @@ def log_funnel_approx(log: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
 def top_events_partial(log: DataFrame) -> DataFrame:
     """Per (day, show) of client lines with a show id: views, purchase clicks
     and the decimal sum of purchase amounts (NULL when every line was a
-    purchase without amount)."""
+    purchase without amount), with amounts beyond that type apart."""
     purchase = F.col("event_type") == "purchase"
     return (
         _client(log)
@@ -122,6 +122,7 @@ def top_events_partial(log: DataFrame) -> DataFrame:
             F.sum(F.when(purchase, as_money(F.col("amount"))).otherwise(F.lit(0).cast(MONEY_TYPE)))
             .cast(REVENUE_TYPE)
             .alias("_revenue"),
+            F.sum(F.when(purchase, beyond_money(F.col("amount")))).alias("_beyond"),
         )
     )
 
@@ -132,11 +133,14 @@ def top_events_fold(partials: DataFrame) -> DataFrame:
         F.sum("detail_views").cast("bigint").alias("detail_views"),
         F.sum("purchases").cast("bigint").alias("purchases"),
         F.sum("_revenue").cast(REVENUE_TYPE).alias("_revenue"),
+        F.sum("_beyond").alias("_beyond"),
     )
 
 
 def top_events_from_partials(partials: DataFrame) -> DataFrame:
-    return top_events_fold(partials).withColumn("revenue_total", F.col("_revenue").cast("double")).drop("_revenue")
+    exact, beyond = F.col("_revenue").cast("double"), F.col("_beyond")
+    total = F.coalesce(exact + beyond, exact, beyond)
+    return top_events_fold(partials).withColumn("revenue_total", total).drop("_revenue", "_beyond")
 
 
 def _top_events(log: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ key (a busy address, a shared session) is collapsed before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope import config
@@ -123,30 +123,26 @@ def event_rank_overall(clicks: DataFrame, transactions: DataFrame, catalog: Data
 # Traffic anomalies
 # --------------------------------------------------------------------------
 def _traffic(clicks: DataFrame) -> DataFrame:
-    """Per (day, address, page): requests, errors and purchase clicks."""
+    """Per (day, address, page): requests, errors, purchase clicks, and whether
+    a row has no session."""
     return clicks.groupBy("dt", "ip", "page").agg(
         F.count(F.lit(1)).alias("requests"),
         count_where(F.col("status_code") >= 400).alias("errors"),
         count_where(F.col("event_type") == "purchase").alias("purchases"),
+        flag(F.col("session_id").isNull()).alias("_nameless"),
     )
 
 
 def _sessions_per_address(clicks: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per (day, address): sessions seen without and with a same-day sale.
-
-    A missing session is one session and never has a sale.
-    """
-    sessions = clicks.where(F.col("ip").isNotNull()).select("dt", "ip", "session_id").distinct()
+    """Per (day, address): sessions seen without and with a same-day sale."""
+    sessions = clicks.where(F.col("ip").isNotNull() & F.col("session_id").isNotNull()).select("dt", "ip", "session_id").distinct()
     paying = (
         transactions.where(F.col("session_id").isNotNull())
         .select("dt", "session_id")
         .distinct()
         .withColumn("_paid", F.lit(True))
     )
-    # Rows without a session, often half of a day, stay out of the join.
-    named = sessions.where(F.col("session_id").isNotNull()).join(paying, ["dt", "session_id"], "left")
-    nameless = sessions.where(F.col("session_id").isNull()).withColumn("_paid", F.lit(None).cast("boolean"))
-    marked = named.unionByName(nameless)
+    marked = sessions.join(paying, ["dt", "session_id"], "left")
     return marked.groupBy("dt", "ip").agg(
         count_where(F.col("_paid").isNull()).alias("_without_tx"),
         count_where(F.col("_paid")).alias("_with_tx"),
@@ -171,11 +167,13 @@ def _with_session_counts(clicks: DataFrame, transactions: DataFrame) -> DataFram
     traffic = _traffic(clicks)
     per_address = _sessions_per_address(clicks, transactions)
     joined = traffic.join(per_address, ["dt", "ip"], "left")
-    # A missing address matches no session: one row, without a sale.
+    # All rows of an address without a session are one session without a sale.
+    # So is a missing address, which matches no session.
+    nameless = F.max("_nameless").over(Window.partitionBy("dt", "ip"))
     return joined.withColumns(
         {
-            "_without_tx": F.when(F.col("ip").isNull(), F.lit(1)).otherwise(F.col("_without_tx")),
-            "_with_tx": F.when(F.col("ip").isNull(), F.lit(0)).otherwise(F.col("_with_tx")),
+            "_without_tx": F.when(F.col("ip").isNull(), F.lit(1)).otherwise(F.coalesce("_without_tx", F.lit(0)) + nameless),
+            "_with_tx": F.coalesce("_with_tx", F.lit(0)),
         }
     )
 

@@ -7,9 +7,7 @@ SELECT request_id, path, q AS query,
                      replace(CASE WHEN strpos(i, '=') > 0 THEN substr(i, strpos(i, '=') + 1) ELSE '' END, '+', ' ')) END AS id
 FROM (
   SELECT request_id, path, q,
-    list_filter(string_split(q, '&'), lambda x: coalesce(try(url_decode(replace(split_part(x, '=', 1), '+', ' '))),
-                                                         replace(split_part(x, '=', 1), '+', ' ')) = 'utm_campaign')[1] AS u,
-    list_filter(string_split(q, '&'), lambda x: coalesce(try(url_decode(replace(split_part(x, '=', 1), '+', ' '))),
-                                                         replace(split_part(x, '=', 1), '+', ' ')) = 'id')[1] AS i
+    list_filter(string_split(q, '&'), lambda x: split_part(x, '=', 1) = 'utm_campaign')[1] AS u,
+    list_filter(string_split(q, '&'), lambda x: split_part(x, '=', 1) = 'id')[1] AS i
   FROM (SELECT request_id, path, coalesce(query_string, '') AS q FROM collector_requests) AS r
 ) AS p
