@@ -1,14 +1,16 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are built from labelled text: one from passages of
-ordinary documents, one from these plus the passages that only toxic
-documents use.  A window of text that the toxic dictionary compresses much
-better than the ordinary one resembles toxic text.  What a pair of lengths
-says, and how much of it makes a document toxic, is calibrated on the
-labelled rows.
-
-A window is one word between white space or punctuation; workers remember
-the windows they have measured, so a repeated word costs one lookup.
+zstandard dictionaries are built from labelled text, some from ordinary
+documents and some from what only toxic documents say.  A window of text that
+the toxic dictionary compresses much better than the ordinary one resembles
+toxic text.  What a difference in length says, and how much of it makes a
+document toxic, is calibrated on the labelled rows.
+
+Two kinds of windows cover every text.  Overlapping windows of several words
+are compared under dictionaries trained on passages, which finds threats and
+insults made of ordinary words.  Windows of one word find single insults,
+which among other words would save too few bytes to stand out; workers
+remember them, so a repeated word costs one lookup.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -30,15 +32,20 @@ from ticketscope.llm.text import lower_ascii, utf8
 
 #: Labelled documents of each class that the model is fitted on, about.
 TRAINING_ROWS = 6_000
-#: Passages in the toxic part and in the shared part of the dictionaries.
-TOXIC_PASSAGES, SHARED_PASSAGES = 800, 1_500
+#: Least share of a common word among all different pairs of ordinary text.
+#: At most so many words as its inverse can have it.
+COMMON = 1 / 5_000
 #: Different preceding words a toxic passage must have been seen after, so
 #: that copies of one document do not make their words toxic.
 LEAST_SUPPORT = 4
 #: Natural log of how much likelier a passage must be in toxic documents.
 LEAST_LOG_ODDS = 3.0
-#: Entries a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words in a window of several, and words from one window to the next.
+WINDOW, STEP = 6, 3
+#: Bytes of a trained dictionary, and ordinary passages it is trained on, about.
+DICTIONARY, PASSAGES = 16_384, 40_000
+#: Words a worker remembers before it starts afresh, and the longest of them.
+REMEMBERED, LONGEST = 1_000_000, 64
 
 #: Stands before every passage and every window.  A known passage so is one
 #: match together with it, and a window never too short to be compressed.
@@ -50,38 +57,45 @@ BETWEEN_SQL = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    #: Common words, and words that set toxic documents apart.
     shared: bytes
     toxic: bytes
-    #: Evidence of a window by (bytes saved by the toxic dictionary, bytes
-    #: left with it): log of how much oftener toxic documents have it.
+    #: Trained on ordinary passages, and on passages of toxic documents only.
+    plain_passages: bytes = b""
+    toxic_passages: bytes = b""
+    #: Evidence of a word by (bytes saved by the toxic dictionary, bytes left
+    #: with it), and of a longer window by bytes saved: log of how much
+    #: oftener toxic documents have it.
     evidence: dict[tuple[int, int], float] = field(default_factory=dict)
-    #: Intercept and weights of log(1 + evidence) and log(1 + windows).
-    weights: tuple[float, float, float] = (-2.0, 4.0, -0.5)
+    passage_evidence: dict[int, float] = field(default_factory=dict)
+    #: Intercept and weights of log(1 + evidence) of words, log(1 + words)
+    #: and log(1 + evidence) of longer windows.
+    weights: tuple[float, ...] = (-2.0, 4.0, -0.5, 0.0)
+
+
+def _compressor(content: bytes, level: int, **settings: int) -> zstandard.ZstdCompressor:
+    parameters = zstandard.ZstdCompressionParameters.from_level(
+        level, source_size=64, dict_size=len(content), write_content_size=False, write_dict_id=False, **settings
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 class Windows:
-    """Compressed lengths of windows under both dictionaries."""
+    """Compressed lengths of windows under both kinds of dictionaries."""
 
     def __init__(self, model: ToxicityModel):
         self.model, self.seen = model, {}
-        self.ordinary = self._compressor(model.shared)
-        self.toxic = self._compressor(model.shared + model.toxic)
-
-    @staticmethod
-    def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-        # Many passages start alike, so matches are searched deeply.
-        settings = zstandard.ZstdCompressionParameters.from_level(
-            19,
-            source_size=64,
-            dict_size=len(content),
-            min_match=3,
-            search_log=12,
-            write_content_size=False,
-            write_dict_id=False,
+        # Many words start alike, so matches are searched deeply.
+        self.ordinary, self.toxic = (
+            _compressor(content, 19, min_match=3, search_log=12) for content in (model.shared, model.shared + model.toxic)
         )
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(compression_params=settings)
-        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        if model.toxic_passages:
+            self.plain_passages, self.toxic_passages = (
+                _compressor(content, 3, min_match=5)
+                for content in (model.plain_passages, model.toxic_passages + model.plain_passages)
+            )
 
     def lengths(self, word: bytes) -> tuple[int, int]:
         """Bytes saved by the toxic dictionary, bytes left with it."""
@@ -89,52 +103,104 @@ class Windows:
         left = len(self.toxic.compress(window))
         return len(self.ordinary.compress(window)) - left, left
 
-    def weigh(self, text: bytes) -> tuple[float, int]:
-        """Evidence in all windows of a text, and their number."""
+    def passage_savings(self, words: list[bytes]) -> list[int]:
+        """Bytes that the toxic dictionary saves on each window of several
+        words; a shorter text is one window."""
+        if not self.model.toxic_passages:
+            return []
+        plain, toxic = self.plain_passages.compress, self.toxic_passages.compress
+        found = []
+        for k in range(0, max(1, len(words) - WINDOW + STEP), STEP):
+            window = b" ".join(words[k : k + WINDOW])
+            found.append(len(plain(window)) - len(toxic(window)))
+        return found
+
+    def weigh(self, text: bytes) -> tuple[float, int, float]:
+        """Evidence in all words of a text, their number, and evidence in all
+        longer windows."""
         seen, words = self.seen, WORD.findall(text.lower())
         if len(seen) > REMEMBERED:
             seen.clear()
-        for word in set(words).difference(seen):
+        new = set(words).difference(seen)
+        for word in new:
             seen[word] = self.model.evidence.get(self.lengths(word), 0.0)
-        return sum(map(seen.__getitem__, words)), len(words)
+        total = sum(map(seen.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST:
+                del seen[word]
+        known = self.model.passage_evidence
+        return total, len(words), sum([known[n] for n in self.passage_savings(words) if n in known]) if known else 0.0
 
 
-def _features(evidence: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    return np.stack([np.ones(len(windows)), np.log1p(evidence), np.log1p(windows)], axis=1)
+def _features(evidence: np.ndarray, words: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    return np.stack([np.ones(len(words)), np.log1p(evidence), np.log1p(words), np.log1p(passages)], axis=1)
 
 
-def probability(model: ToxicityModel, evidence: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(_features(evidence, windows) @ np.array(model.weights), -30, 30)))
+def probability(model: ToxicityModel, found: np.ndarray) -> np.ndarray:
+    """Of texts given by what ``Windows.weigh`` returns, one row each."""
+    return 1 / (1 + np.exp(-np.clip(_features(*found.T) @ np.array(model.weights), -30, 30)))
 
 
-def _passages(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
+def _support(grams: DataFrame) -> tuple[DataFrame, Column]:
+    """Different words before each ``gram`` in toxic and in ordinary text, and
+    the log of how much likelier it is in toxic text."""
+    counted = grams.distinct().groupBy("gram").agg(
+        F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary")
+    )
+    counted = counted.checkpoint()
+    total = counted.agg(F.sum("toxic"), F.sum("ordinary")).first()
+    base = math.log(((total[0] or 0) + 1) / ((total[1] or 0) + 1))
+    return counted, F.log((F.col("toxic") + 0.5) / (F.col("ordinary") + 0.5)) - base
+
+
+def _placed_words(labelled: DataFrame) -> DataFrame:
+    """``toxic``, all words ``w`` of the text, and each ``word`` with its place."""
+    words = F.array_remove(F.split(lower_ascii(F.col("text")), BETWEEN_SQL), "")
+    return labelled.select("toxic", words.alias("w")).select("toxic", "w", F.posexplode("w").alias("at", "word"))
+
+
+def _distinctive_words(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
     """Words that set toxic documents apart, and common words of ordinary
     ones, each list from weakest to strongest.
 
-    A word counts once for each different word before it.
+    A word counts once for each different word before it, so that copies of a
+    document do not make their words toxic.
     """
-    words = F.split(lower_ascii(F.col("text")), BETWEEN_SQL)
-    pairs = (
-        labelled.select("toxic", words.alias("w"))
-        .select("toxic", "w", F.posexplode_outer("w").alias("at", "word"))
-        .select("toxic", "word", F.xxhash64(F.get("w", F.col("at") - 1)).alias("before"))
-        .where("word != ''")
-        .distinct()
-    )
-    support = pairs.groupBy("word").agg(
-        F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary")
-    )
-    support = support.checkpoint()
-    total = support.agg(F.sum("toxic"), F.sum("ordinary")).first()
-    base = math.log(((total[0] or 0) + 1) / ((total[1] or 0) + 1))
-    odds = F.log((F.col("toxic") + 0.5) / (F.col("ordinary") + 0.5)) - base
-    apart = (
-        support.where((F.col("toxic") >= LEAST_SUPPORT) & (odds >= LEAST_LOG_ODDS))
-        .orderBy((F.col("toxic") * odds).desc(), "word")
-        .limit(TOXIC_PASSAGES)
+    before = F.xxhash64(F.get("w", F.col("at") - 1))
+    support, odds = _support(_placed_words(labelled).select("toxic", F.col("word").alias("gram"), before.alias("before")))
+    apart = support.where((F.col("toxic") >= LEAST_SUPPORT) & (odds >= LEAST_LOG_ODDS)).orderBy((F.col("toxic") * odds).desc(), "gram")
+    ordinary = support.agg(F.sum("ordinary")).first()[0] or 0
+    common = support.where(F.col("ordinary") >= max(1.0, ordinary * COMMON)).orderBy(F.desc("ordinary"), "gram")
+    return tuple([r["gram"].encode() for r in df.collect()][::-1] for df in (apart, common))
+
+
+def _distinctive_passages(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
+    """Windows of toxic documents that start with two words which set them
+    apart, and a sample of windows of ordinary documents."""
+    placed = _placed_words(labelled)
+    start = F.xxhash64("word", F.get("w", F.col("at") + 1))
+    before = F.xxhash64(F.get("w", F.col("at") - 1))
+    support, odds = _support(placed.select("toxic", start.alias("gram"), before.alias("before")))
+    apart = support.where((F.col("toxic") >= LEAST_SUPPORT) & (odds >= LEAST_LOG_ODDS)).select("gram")
+    window = F.substring(F.array_join(F.slice("w", F.col("at") + 1, WINDOW), " "), 1, WINDOW * LONGEST).alias("window")
+    toxic = placed.where("toxic = 1").select(start.alias("gram"), window).join(F.broadcast(apart), "gram", "left_semi")
+    # Nothing is learnt from more copies of a window than a dictionary needs.
+    toxic = toxic.groupBy("window").agg(F.least(F.count("*"), F.lit(LEAST_SUPPORT)).alias("n"))
+    ordinary = support.agg(F.sum("ordinary")).first()[0] or 0
+    part = F.pmod(F.xxhash64("w", "at"), F.lit(1_000_000)) < 1_000_000 * PASSAGES / max(1, ordinary)
+    plain = placed.where("toxic = 0").where(part).select(window)
+    return (
+        [r["window"].encode() for r in toxic.orderBy("window").collect() for _ in range(r["n"])],
+        sorted(r["window"].encode() for r in plain.collect()),
     )
-    common = support.orderBy(F.desc("ordinary"), "word").limit(SHARED_PASSAGES)
-    return tuple([r["word"].encode() for r in df.collect()][::-1] for df in (apart, common))
+
+
+def _trained(passages: list[bytes]) -> bytes:
+    """Dictionary trained on passages; few of them are the dictionary."""
+    joined = b" ".join(dict.fromkeys(passages))
+    if len(joined) <= DICTIONARY:
+        return joined
+    return zstandard.train_dictionary(DICTIONARY, passages).as_bytes()
 
 
 def _regression(x: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -155,28 +221,53 @@ def _regression(x: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> np.ndarr
     return w
 
 
-def _calibrate(model: ToxicityModel, texts: list[bytes], toxic: np.ndarray, times: np.ndarray) -> ToxicityModel:
-    """Learns what pairs of lengths tell, then fits the document weights;
-    each text stands for ``times`` labelled ones."""
-    windows = Windows(model)
-    lengths: dict[bytes, tuple[int, int]] = {}
-    counts, found = (Counter(), Counter()), []
-    for text, label in zip(texts, toxic):
-        words = WORD.findall(text.lower())
-        for word in set(words).difference(lengths):
-            lengths[word] = windows.lengths(word)
-        found.append(Counter(lengths[w] for w in words))
-        counts[int(label)].update(found[-1])
+def _log_odds(counts: tuple[Counter, Counter]) -> dict:
+    """By outcome: log of how much oftener toxic documents have it, where
+    that is clear and the toxic dictionary saves bytes."""
     all_ordinary, all_toxic = (sum(c.values()) + 1 for c in counts)
-    evidence = {}
-    for pair in counts[1]:
-        odds = math.log((counts[1][pair] + 0.5) / all_toxic) - math.log((counts[0][pair] + 0.5) / all_ordinary)
-        if pair[0] > 0 and odds > 1:
-            evidence[pair] = odds
-    seen = np.array([sum(n * evidence.get(pair, 0.0) for pair, n in c.items()) for c in found])
-    x = _features(seen, np.array([sum(c.values()) for c in found], float))
-    w = _regression(x, toxic, times)
-    return replace(model, evidence=evidence, weights=tuple(map(float, w)))
+    odds = {
+        k: math.log((n + 0.5) / all_toxic) - math.log((counts[0][k] + 0.5) / all_ordinary) for k, n in counts[1].items()
+    }
+    return {k: v for k, v in odds.items() if v > 1 and (k[0] if isinstance(k, tuple) else k) > 0}
+
+
+def _calibrate(model: ToxicityModel, sample: DataFrame, times: dict[int, float]) -> ToxicityModel:
+    """Learns what differences in length tell, then fits the document weights;
+    a document of class k stands for ``times[k]`` labelled ones.
+
+    Texts are measured by Spark; the driver gets how often a document has
+    each difference, of which there are at most some hundreds.
+    """
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        windows, lengths = Windows(model), {}
+        for batch in batches:
+            rows = []
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                words = WORD.findall(text.lower())
+                for word in set(words).difference(lengths):
+                    lengths[word] = windows.lengths(word)
+                pairs = Counter(lengths[w] for w in words)
+                saved = Counter(windows.passage_savings(words))
+                rows.append((toxic, [[*k, n] for k, n in pairs.items()], [[k, n] for k, n in saved.items()]))
+            yield pd.DataFrame(rows, columns=["toxic", "words", "passages"])
+
+    measured = sample.select(utf8(F.col("text")).alias("text"), "toxic").mapInPandas(
+        measure, "toxic int, words array<array<int>>, passages array<array<int>>"
+    )
+    rows = measured.collect()
+    words = [Counter({(a, b): n for a, b, n in r["words"]}) for r in rows]
+    passages = [Counter({k: n for k, n in r["passages"]}) for r in rows]
+    evidence = []
+    for found in (words, passages):
+        counts = (Counter(), Counter())
+        for r, c in zip(rows, found):
+            counts[r["toxic"]].update(c)
+        evidence.append(_log_odds(counts))
+    sums = [np.array([sum(n * known.get(k, 0.0) for k, n in c.items()) for c in f]) for f, known in zip((words, passages), evidence)]
+    x = _features(sums[0], np.array([sum(c.values()) for c in words], float), sums[1])
+    w = _regression(x, np.array([r["toxic"] for r in rows], float), np.array([times[r["toxic"]] for r in rows]))
+    return replace(model, evidence=evidence[0], passage_evidence=evidence[1], weights=tuple(map(float, w)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, doc_id: str = "doc_id") -> ToxicityModel:
@@ -195,14 +286,13 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
     picked = labels.select("labelled", "toxic", (part < share).alias("train")).where("train")
     texts = docs.where("text IS NOT NULL").select(doc_id, "text").join(F.broadcast(picked), F.col(doc_id) == F.col("labelled"))
     sample = texts.select("text", "toxic").checkpoint()
-    apart, common = _passages(sample)
-    model = ToxicityModel(*[b"".join(LEAD + word + b" " for word in part) for part in (common, apart)])
-    rows = sample.collect()
-    if not apart or len({r["toxic"] for r in rows}) < 2:
+    apart, common = _distinctive_words(sample)
+    toxic, plain = _distinctive_passages(sample)
+    words = [b"".join(LEAD + word + b" " for word in part) for part in (common, apart)]
+    model = ToxicityModel(*words, _trained(plain), _trained(toxic))
+    if not (apart or toxic) or len(sizes) < 2:
         return model
-    toxic = np.array([r["toxic"] for r in rows], float)
-    times = np.array([max(1.0, sizes[r["toxic"]] / training_rows) for r in rows])
-    return _calibrate(model, [r["text"].encode() for r in rows], toxic, times)
+    return _calibrate(model, sample, {k: max(1.0, n / training_rows) for k, n in sizes.items()})
 
 
 def scorer(model: ToxicityModel):
@@ -213,7 +303,6 @@ def scorer(model: ToxicityModel):
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         windows = Windows(model)
         for texts in batches:
-            counts = np.array([windows.weigh(t) for t in texts], float).reshape(-1, 2)
-            yield pd.Series(probability(model, counts[:, 0], counts[:, 1]))
+            yield pd.Series(probability(model, np.array([windows.weigh(t) for t in texts], float).reshape(-1, 3)))
 
     return lambda text: score(utf8(text))
