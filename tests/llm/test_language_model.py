@@ -47,8 +47,25 @@ def test_pairs_seen_once_count(spark):
     assert scores[2] == scores[0] > scores[3] + 0.3
 
 
+def test_unseen_words_are_the_least_likely(spark):
+    rng = random.Random(4)
+    words = [f"w{k}" for k in range(3000)]
+    common = [1 / (k + 1) for k in range(3000)]
+    texts = [" ".join(rng.choices(words, common, k=80)) for _ in range(400)]
+    letters = [" ".join("".join(rng.choices("qxzjkv", k=7)) for _ in range(80)) for _ in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts), *enumerate(letters, 1000)], "doc_id long, text string")
+    rows = m.score(docs, F.col("doc_id") < 350).where("held_out").collect()
+    real, junk = ([r["score"] / r["n_tokens"] for r in rows if (r["doc_id"] >= 1000) == k] for k in (False, True))
+    assert max(junk) < min(real) - 1
+    # Level 0 is an unseen word, level 1 one that was seen once.
+    [model] = m.build(spark.createDataFrame([(k, False, 1 + k // 50) for k in range(100)], "key long, pair boolean, n long"))
+    unseen, once = model.log10(np.array([[0, 1], [0, 0]]))[[0, 1]]
+    assert unseen < once
+
+
 def test_scores_do_not_depend_on_the_size_of_a_broadcast(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(m, "PART_NGRAMS", 200)
+    monkeypatch.setattr(m, "TOKENS_AT_ONCE", 5000)
 
     def scores():
         return sorted((str(r["doc_id"]), r["n_tokens"], r["score"]) for r in m.score(odd_docs, F.lit(True)).collect())

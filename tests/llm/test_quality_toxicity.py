@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ticketscope.llm import quality, toxicity
 
@@ -78,3 +79,19 @@ def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
     scores = [r[0] for r in odd_docs.select(score(odd_docs["text"])).collect()]
     assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)
     assert no_docs.select(score(no_docs["text"])).count() == 0
+
+
+def test_phrase_of_ordinary_words_is_caught(spark):
+    """Made-up words; toxic documents differ by one phrase of six of them."""
+    rng = random.Random(3)
+    words = ["".join(rng.choice("aeioubcdlmnprst") for _ in range(rng.randint(2, 8))) for _ in range(800)]
+    phrase, rows = " ".join(words[100:106]), []
+    for k in range(1200):
+        text = rng.choices(words, k=80)
+        if k % 8 == 0:
+            text[20:20], text[60:60] = [phrase], [phrase]
+        rows.append((k, " ".join(text), int(k % 8 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.where("doc_id % 3 > 0").select("doc_id", "toxic"))
+    held = docs.where("doc_id % 3 = 0").select("toxic", toxicity.scorer(model)(F.col("text")).alias("score")).collect()
+    assert all((r["score"] >= 0.3) == (r["toxic"] == 1) for r in held)

@@ -132,29 +132,43 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_i
     )
 
 
-def remove_documents(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id: str = "doc_id") -> DataFrame:
-    """The documents without any benchmark window, all columns unchanged."""
-    found = find_hits(docs, item_grams(items, window), doc_id).select(
-        F.col("doc_id").alias("hit_id"), F.col("content").alias("hit_content")
-    )
-    same = F.col(f"d.{doc_id}").eqNullSafe(F.col("hit_id")) & (F.xxhash64("d.text") == F.col("hit_content"))
-    return docs.alias("d").join(found, same, "left_anti")
+def _removable(items: DataFrame, window: int, short_items: bool) -> DataFrame:
+    """Windows that a removal looks for.  An item shorter than a window, such
+    as two common words, proves nothing unless asked for."""
+    grams = item_grams(items, window)
+    return grams if short_items else grams.where(F.col("length") == window)
+
+
+def _hit_row(doc_id: str) -> Column:
+    """Join condition of documents ``d`` with the hits ``h`` in them."""
+    return F.col(f"d.{doc_id}").eqNullSafe(F.col("h.doc_id")) & (F.xxhash64("d.text") == F.col("h.content"))
+
 
+def remove_documents(
+    docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", short_items: bool = False
+) -> DataFrame:
+    """The documents without any benchmark window, all columns unchanged.
 
-def remove_spans(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id: str = "doc_id") -> DataFrame:
+    NULL and empty texts stay.  Items shorter than a window are looked for
+    only with ``short_items``.
+    """
+    found = find_hits(docs, _removable(items, window, short_items), doc_id)
+    return docs.alias("d").join(found.alias("h"), _hit_row(doc_id), "left_anti")
+
+
+def remove_spans(
+    docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", short_items: bool = False
+) -> DataFrame:
     """All documents, benchmark passages cut out of their text; the
-    separators before a removed word go with it."""
-    found = find_hits(docs, item_grams(items, window), doc_id).select(
-        F.col("doc_id").alias("hit_id"), F.col("content").alias("hit_content"), "spans"
-    )
-    same = F.col(f"d.{doc_id}").eqNullSafe(F.col("hit_id")) & (F.xxhash64("d.text") == F.col("hit_content"))
+    separators before a removed word go with it.  NULL texts stay NULL."""
+    found = find_hits(docs, _removable(items, window, short_items), doc_id)
 
     def inside(i: Column) -> Column:
-        return F.exists("spans", lambda s: (i >= s["start"]) & (i < s["start"] + s["length"]))
+        return F.exists("h.spans", lambda s: (i >= s["start"]) & (i < s["start"] + s["length"]))
 
     pieces = F.regexp_extract_all("d.text", F.lit(f"[{BETWEEN}]*[^{BETWEEN}]+"), 0)
     tail = F.regexp_extract("d.text", f"[{BETWEEN}]*\\z", 0)
     kept = F.concat(F.array_join(F.filter(pieces, lambda _, i: ~inside(i)), ""), tail)
-    text = F.when(F.col("spans").isNull(), F.col("d.text")).otherwise(kept)
+    text = F.when(F.col("h.spans").isNull(), F.col("d.text")).otherwise(kept)
     columns = [text.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
-    return docs.alias("d").join(found, same, "left").select(*columns)
+    return docs.alias("d").join(found.alias("h"), _hit_row(doc_id), "left").select(*columns)

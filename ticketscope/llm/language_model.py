@@ -8,8 +8,8 @@ quantised counts still add up to the corpus.
 
 Counts come from all training texts, and every n-gram is stored, so the
 filter grows with the corpus.  It is broadcast in sections of at most
-``FILTER_BYTES``.  A usual corpus is one section; a very large one costs one
-pass over the hashed words per section and never more memory.
+``FILTER_BYTES``.  A usual corpus is one section.  For a larger one the hashed
+n-grams are stored by section, and each is looked up in its own section only.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from ticketscope.sources.tables import fresh_dir
 BASE = 1.5
 PROBES, BITS_PER_ENTRY = 4, 10
 #: Bytes of the filter in one broadcast.
-FILTER_BYTES = 256 << 20
+FILTER_BYTES = 128 << 20
 #: N-grams built into one part of the filter by one task, about.
 PART_NGRAMS = 500_000
 DISCOUNT, PAIR_WEIGHT = 0.75, 0.4
@@ -138,18 +138,22 @@ class LogFrequencyFilter:
 
     def token_levels(self, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Two rows: level of each token, and of its pair with the one before."""
-        found = np.empty((2, len(tokens)), np.uint8)
-        for row, keys in zip(found, (tokens, pairs(tokens, starts))):
-            key, where = np.unique(keys, return_inverse=True)
-            row[:] = self.levels(key)[where]
-        return found
+        return np.stack([self.repeated_levels(keys) for keys in (tokens, pairs(tokens, starts))])
+
+    def repeated_levels(self, keys: np.ndarray) -> np.ndarray:
+        """``levels`` of keys of which many are equal."""
+        key, where = np.unique(keys, return_inverse=True)
+        return self.levels(key).astype(np.uint8)[where]
 
     def log10(self, levels: np.ndarray) -> np.ndarray:
         """Log probability of each token after the one before it, from the
         ``token_levels`` of whole texts in all sections together."""
         count, together = self.words[levels[0]], self.pairs[levels[1]]
-        unseen = DISCOUNT * self.distinct / max(1, self.tokens)
-        single = np.where(count > 0, np.maximum(count - DISCOUNT, 0.1) / max(1, self.tokens), max(unseen, 1e-12))
+        # What is taken off the counts is shared equally by all words and one
+        # more that stands for any unseen one, so none of these is likelier
+        # than a word seen once.
+        shared = DISCOUNT * self.distinct / (self.distinct + 1)
+        single = np.maximum((np.maximum(count - DISCOUNT, 0) + shared) / max(1, self.tokens), 1e-12)
         # Every text ends with an end, which so also stands before the next.
         before = np.roll(count, 1)
         after = np.minimum(together / np.maximum(before, 1), 1)
@@ -215,34 +219,71 @@ def build(counted: DataFrame) -> Iterator[LogFrequencyFilter]:
 
 
 def score_by_section(hashed: DataFrame, sections: Iterable[LogFrequencyFilter], folder: str) -> DataFrame:
-    """``row`` and ``score`` of texts given as ``row`` and ``tokens`` (hashes),
-    looked up in one section after the other."""
-    spark, stored = hashed.sparkSession, []
-    for section in sections:
+    """``row`` and ``score`` of texts given as ``row`` and ``tokens`` (hashes).
+
+    The keys of all words and pairs are stored once, by the section that
+    holds them; each section is then broadcast and reads only its own keys.
+    """
+    spark, stored, sections = hashed.sparkSession, [], iter(sections)
+    section = next(sections)
+    parts, step = section.parts, len(section.held)
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, dealt, waiting = ["section", "row", "size", "places", "keys"], [], 0
+        for batch in batches:
+            for row, tokens in zip(batch["row"], batch["tokens"]):
+                tokens = np.frombuffer(tokens, np.uint64)
+                for first in range(0, len(tokens), TOKENS_AT_ONCE):
+                    # A pair needs the word before, also across two runs.
+                    before = tokens[max(0, first - 1) : first + TOKENS_AT_ONCE]
+                    words = tokens[first : first + TOKENS_AT_ONCE]
+                    keys = np.concatenate([words, pairs(before, np.zeros(1 if first == 0 else 0, int))[-len(words) :]])
+                    number = part(keys, parts) // np.uint64(step)
+                    for k in np.unique(number):
+                        at = np.flatnonzero(number == k)
+                        place = np.where(at < len(words), first + at, len(tokens) + first + at - len(words))
+                        dealt.append((int(k), row, len(tokens), place.astype("<i8").tobytes(), keys[at].tobytes()))
+                    waiting += len(words)
+                    if waiting >= TOKENS_AT_ONCE:
+                        yield pd.DataFrame(dealt, columns=names)
+                        dealt, waiting = [], 0
+        yield pd.DataFrame(dealt, columns=names)
+
+    keyed = hashed.select("row", "tokens").mapInPandas(deal, "section long, row long, size long, places binary, keys binary")
+    keyed.write.partitionBy("section").parquet(f"{folder}/keys")
+    while section is not None:
         shipped = spark.sparkContext.broadcast(section)
 
         def look_up(batches: Iterator[pd.DataFrame], shipped=shipped) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                sizes = batch["tokens"].map(len).to_numpy(np.int64) // 8
-                for rows in chunks(sizes) if len(batch) else ():
-                    ends = np.cumsum(sizes[rows])
-                    tokens = np.frombuffer(b"".join(batch["tokens"].iloc[rows]), np.uint64)
-                    levels = shipped.value.token_levels(tokens, ends - sizes[rows])
-                    found = [levels[:, a:b].tobytes() for a, b in zip(ends - sizes[rows], ends)]
-                    yield pd.DataFrame({"row": batch["row"].iloc[rows].to_numpy(), "levels": found})
+                for rows in chunks(batch["keys"].map(len).to_numpy(np.int64) // 8) if len(batch) else ():
+                    some = batch.iloc[rows]
+                    levels = shipped.value.repeated_levels(np.frombuffer(b"".join(some["keys"]), np.uint64))
+                    ends = np.cumsum(some["keys"].map(len).to_numpy(np.int64) // 8)
+                    found = [x.tobytes() for x in np.split(levels, ends[:-1])]
+                    yield some[["row", "size", "places"]].assign(levels=found)
 
         stored.append(f"{folder}/levels-{len(stored)}")
-        hashed.select("row", "tokens").mapInPandas(look_up, "row long, levels binary").write.parquet(stored[-1])
+        own = spark.read.parquet(f"{folder}/keys").where(F.col("section") == section.held.start // step)
+        own.select("row", "size", "places", "keys").mapInPandas(
+            look_up, "row long, size long, places binary, levels binary"
+        ).write.parquet(stored[-1])
         shipped.destroy()
-    figures = replace(section, bits=bytearray())
+        figures, section = replace(section, bits=bytearray()), next(sections, None)
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            # An n-gram has a level in one section only.
-            levels = [sum(np.frombuffer(x, np.uint8) for x in found).reshape(2, -1) for found in batch["levels"]]
-            yield pd.DataFrame({"row": batch["row"], "score": [figures.log10(x).sum() for x in levels]})
-
-    found = spark.read.parquet(*stored).groupBy("row").agg(F.collect_list("levels").alias("levels"))
+            scores = []
+            for size, found in zip(batch["size"], batch["found"]):
+                levels = np.zeros(2 * size, np.uint8)
+                for f in found:
+                    levels[np.frombuffer(f["places"], "<i8")] = np.frombuffer(f["levels"], np.uint8)
+                scores.append(figures.log10(levels.reshape(2, -1)).sum())
+            yield pd.DataFrame({"row": batch["row"], "score": scores})
+
+    found = spark.read.parquet(*stored).groupBy("row").agg(
+        F.first("size").alias("size"), F.collect_list(F.struct("places", "levels")).alias("found")
+    )
     return found.mapInPandas(add_up, "row long, score double")
 
 
@@ -251,6 +292,7 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id") -> DataFram
     true), ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (exact
     add-a-half word probabilities) and ``score``, both log10.
 
+    A NULL or empty text is its end alone.
     Repeated rows are scored as often as they occur.
     """
     spark = docs.sparkSession

@@ -28,7 +28,8 @@ CAPACITY = 1024
 END = 0
 #: A piece is cut unless sequences of such pieces waste at most this share.
 WASTE = 1 / 32
-REMEMBERED = 500_000
+#: Stretches of text a worker remembers, and characters of the longest.
+REMEMBERED, LONGEST = 500_000, 64
 
 #: How byte_bpe_50k splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,7 +52,9 @@ class Encoder(dict):
     def __missing__(self, stretch: str) -> bytes:
         special = "<|" in stretch
         ids = self.bpe.encode(stretch, allowed_special="all") if special else self.bpe.encode_ordinary(stretch)
-        found = self[stretch] = struct.pack(f"<{len(ids)}I", *ids)
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(stretch) <= LONGEST:
+            self[stretch] = found
         return found
 
     def encode(self, text: str) -> bytes:

@@ -51,8 +51,9 @@ def weights(docs: DataFrame, good_ids: DataFrame, doc_id: str = "doc_id", truste
     good = good_ids.select(F.col("doc_id").alias("good_id")).where("good_id IS NOT NULL").distinct()
     share = trusted_rows / max(1, good.count())
     good = good.where(F.pmod(F.xxhash64("good_id"), F.lit(1_000_000)) < share * 1_000_000)
-    marked = docs.join(F.broadcast(good), F.col(doc_id) == F.col("good_id"), "left").select(
-        utf8(F.col("text")).alias("text"), F.col("good_id").isNotNull().alias("good")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), utf8(F.col("text")).alias("text"))
+    marked = texts.join(F.broadcast(good), F.col("doc_id") == F.col("good_id"), "left").select(
+        "text", F.col("good_id").isNotNull().alias("good")
     )
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -230,7 +230,7 @@ def keep_one(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, doc_
         F.col("doc_id").eqNullSafe(F.col("id2")) & (F.col("content") == F.col("content2")),
         "left",
     ).select(F.col("doc_id").alias("kept_id"), F.col("content").alias("kept_content"), "twice")
-    same = F.col(f"d.{doc_id}").eqNullSafe(F.col("kept_id")) & (F.xxhash64("d.text") == F.col("kept_content"))
-    once = docs.alias("d").join(kept.where("twice IS NULL"), same, "left_semi")
-    again = docs.alias("d").join(kept.where("twice"), same, "left_semi").dropDuplicates([doc_id, "text"])
+    same = F.col(f"d.{doc_id}").eqNullSafe(F.col("k.kept_id")) & (F.xxhash64("d.text") == F.col("k.kept_content"))
+    once = docs.alias("d").join(kept.where("twice IS NULL").alias("k"), same, "left_semi")
+    again = docs.alias("d").join(kept.where("twice").alias("k"), same, "left_semi").dropDuplicates([doc_id, "text"])
     return once.unionByName(again)

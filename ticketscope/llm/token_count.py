@@ -19,7 +19,8 @@ from pyspark.sql.functions import pandas_udf
 
 from ticketscope.llm.text import stretches, tokenizer_file
 
-REMEMBERED = 1_000_000
+#: Stretches of text a worker remembers, and characters of the longest.
+REMEMBERED, LONGEST = 1_000_000, 64
 SPACE = "▁"
 
 
@@ -42,7 +43,9 @@ class TokenCounter(dict):
             self.ranks[pieces.id_to_piece(i)] = rank
 
     def __missing__(self, stretch: str) -> int:
-        count = self[stretch] = self.merged(stretch.replace(" ", SPACE))
+        count = self.merged(stretch.replace(" ", SPACE))
+        if len(stretch) <= LONGEST:
+            self[stretch] = count
         return count
 
     def merged(self, symbols: str) -> int:
