@@ -71,7 +71,9 @@ def test_main_text_of_held_out_layouts():
     rng, trees, right = random.Random(12345), extraction.trained(), 0
     for _ in range(200):
         html = extraction.compose(rng)
-        want = "\n".join(text for _, text in extraction.Dom(html).blocks() if text.isupper())
+        dom = extraction.Dom(html)
+        main = {node for node, text in dom.blocks() if text.isupper()}
+        want = dom.text([node in main for node in range(len(dom.tags))])
         right += extraction.main_texts([html], trees)[0] == want
     assert right >= 190
 
@@ -104,3 +106,27 @@ def test_siblings_have_places_in_long_articles():
 def test_no_element_is_kept_inside_a_dropped_one():
     assert extraction.decode([-1, 0, 1, 1, 0], np.array([1.0, -2, 3, -1, -1])) == [True, True, True, False, False]
     assert extraction.decode([-1, 0, 1], np.array([1.0, -5, 3])) == [True, False, False]
+
+
+#: Made-up pages in forms other than those the trees are trained on.
+STORY = "<p>The museum opened its new wing on Monday, after three years of work.</p><p>Tickets cost ten euros; children enter free.</p>"
+LINES = "The museum opened its new wing on Monday, after three years of work.\nTickets cost ten euros; children enter free."
+FORMS = {
+    "loose menu": (f'<body><a href="/">Home</a> <a href="/n">News</a><article><h1>New wing</h1>{STORY}</article>', f"New wing\n{LINES}"),
+    "custom menu": (f'<site-nav><a href="/">Home</a> <a href="/n">News</a></site-nav><article><h1>New wing</h1>{STORY}</article><footer>Imprint</footer>', f"New wing\n{LINES}"),
+    "inline advert": (f'<nav><a href="/">Home</a></nav><article><h1>New wing</h1><p>It opened <span class="advert">Buy cheap shoes!</span> on Monday.</p>{STORY}</article>', f"New wing\nIt opened on Monday.\n{LINES}"),
+    "short article": ('<nav><ul><li><a href="/">Home</a></li></ul></nav><article><p>Closed today.</p></article><footer>Copyright 2026 Museum</footer>', "Closed today."),
+    "nameless wrapper": (f'<div class="menu"><a href="/">Home</a></div><div class="x1"><h1>New wing</h1>{STORY}</div><div class="footer">Copyright</div>', f"New wing\n{LINES}"),
+    "deep inline elements": (f"<main><h1>New wing</h1><p><b><i><u><em><strong>Open now, at last.</strong></em></u></i></b><div>The next block goes on for a while.</div>{STORY}</main>", f"New wing\nOpen now, at last.\nThe next block goes on for a while.\n{LINES}"),
+    "comments": (f'<article><h1>New wing</h1>{STORY}</article><section id="comments"><p>Great news!</p><p>I was there, it is lovely.</p></section>', f"New wing\n{LINES}"),
+    "notice before": (f'<div class="cookie-consent">We use cookies. <button>Accept</button></div><main><h1>New wing</h1>{STORY}</main>', f"New wing\n{LINES}"),
+    "references": ("<article><h1>Q&amp;A</h1><p>5 &lt; 6 &#8364; and\n  more&nbsp;text, all of it worth reading.</p></article>", "Q&A\n5 < 6 \u20ac and more text, all of it worth reading."),
+    "table": (f"<article><h2>Prices</h2>{STORY}<table><tr><td>Adults</td><td>10 euros</td></tr></table></article>", f"Prices\n{LINES}\nAdults\n10 euros"),
+    "script inside": (f"<article><h1>New wing</h1><script>var p = '<p>no</p>';</script>{STORY}<style>p {{ color: red }}</style></article>", f"New wing\n{LINES}"),
+}
+
+
+@pytest.mark.parametrize("form", FORMS)
+def test_hand_written_pages(form):
+    html, text = FORMS[form]
+    assert extraction.main_texts([html], extraction.trained()) == [text]

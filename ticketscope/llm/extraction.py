@@ -1,10 +1,14 @@
 """Main text of web pages by boosted trees over DOM nodes.
 
-Every block element gets features of its subtree (text density, links,
+Every element that may stand apart gets features of its subtree (text density, links,
 punctuation), attributes, depth and siblings, and boosted trees give the log
 odds that it holds main text.  Decoding picks the likeliest set of elements
 in which no element is kept inside a dropped one.
 
+Such elements are blocks, elements of the page's own making, inline elements
+whose name says what they are (an advert inside a sentence), and loose text
+between blocks.
+
 The trees are trained on composed pages: articles in many layouts, with the
 navigation, notices, adverts, forms and comments that surround them, named
 as web pages usually name them and sometimes not named at all.
@@ -33,6 +37,8 @@ BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split()
 )
+#: Text directly in these is an element of its own.
+HOLDERS = set("html article div main section".split())
 #: An element that starts closes an open one of these, up to the barriers.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -58,20 +64,35 @@ PUNCTUATION = re.compile(r"[.,;:!?]")
 WORDS = re.compile(r"[a-z]+")
 
 
+def is_block(tag: str) -> bool:
+    return tag in BLOCKS or "-" in tag
+
+
 class Dom(HTMLParser):
-    """Block elements of a page and the text runs in them, in page order."""
+    """Elements of a page and the text runs in them, in page order."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.depths, self.groups = ["html"], [-1], [0], [set()]
-        self.runs: list[tuple[int, list[str]]] = []
+        #: Element, line and text of each run.  Lines end where blocks do.
+        self.runs: list[tuple[int, int, list[str]]] = []
         self.links, self.inner_tags = [0], [0]
         self.open: list[tuple[str, int]] = [("html", 0)]
         self.hidden, self.linked = 0, 0
-        self.fresh = True
+        self.fresh, self.line, self.loose = True, 0, {}
         self.feed(html)
         self.close()
 
+    def _element(self, tag: str, groups: set[int]) -> int:
+        parent = self.open[-1][1]
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.depths.append(self.depths[parent] + 1)
+        self.groups.append(groups)
+        self.links.append(0)
+        self.inner_tags.append(0)
+        return len(self.tags) - 1
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS or tag == "body":
             self._pop({"head"}, set())
@@ -79,22 +100,15 @@ class Dom(HTMLParser):
             return
         node = self.open[-1][1]
         self.inner_tags[node] += 1
-        if tag in BLOCKS:
+        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        groups = {GROUP[w] for w in WORDS.findall(f"{tag} {named}".lower()) if w in GROUP}
+        if is_block(tag):
             self.fresh = True
-            if any(t == "p" for t, _ in self.open[-4:]):
-                self._pop({"p"}, BLOCKS - {"p"})
+            self._pop({"p"}, BLOCKS - {"p"})
             if tag in CLOSES:
                 self._pop(*CLOSES[tag])
-            if tag not in VOID:
-                parent, node = self.open[-1][1], len(self.tags)
-                named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-                words = WORDS.findall(f"{tag} {named}".lower())
-                self.tags.append(tag)
-                self.parents.append(parent)
-                self.depths.append(self.depths[parent] + 1)
-                self.groups.append({GROUP[w] for w in words if w in GROUP})
-                self.links.append(0)
-                self.inner_tags.append(0)
+        if tag not in VOID and (is_block(tag) or groups):
+            node = self._element(tag, groups)
         elif tag == "br":
             self.handle_data(" ")
         if tag not in VOID:
@@ -110,30 +124,43 @@ class Dom(HTMLParser):
                 for name, _ in self.open[k:]:
                     self.hidden -= name in HIDDEN
                     self.linked -= name == "a"
-                    self.fresh |= name in BLOCKS
+                    self.fresh |= is_block(name)
                 del self.open[k:]
                 return
             if tag in barriers:
                 return
 
     def handle_endtag(self, tag):
-        self._pop({tag}, set() if tag in BLOCKS or tag in HIDDEN else BLOCKS)
+        self._pop({tag}, set() if is_block(tag) or tag in HIDDEN else BLOCKS)
 
     def handle_data(self, data):
-        if self.hidden:
+        if self.hidden or (self.fresh and not data.strip()):
             return
         node = self.open[-1][1]
-        if self.fresh or self.runs[-1][0] != node:
-            self.runs.append((node, []))
-            self.fresh = False
-        self.runs[-1][1].append(data)
+        if self.fresh:
+            self.fresh, self.line, self.loose = False, self.line + 1, {}
+        if self.tags[node] in HOLDERS:
+            if node not in self.loose:
+                self.loose[node] = self._element("#text", set())
+            node = self.loose[node]
+        if not self.runs or self.runs[-1][:2] != (node, self.line):
+            self.runs.append((node, self.line, []))
+        self.runs[-1][2].append(data)
         if self.linked:
             self.links[node] += len(data)
 
     def blocks(self) -> list[tuple[int, str]]:
-        """Text blocks with their element, white space made single."""
-        joined = ((node, " ".join("".join(parts).split())) for node, parts in self.runs)
-        return [(node, text) for node, text in joined if text]
+        """Text runs with their element, white space made single."""
+        return [(node, " ".join("".join(parts).split())) for node, _, parts in self.runs]
+
+    def text(self, kept: list[bool]) -> str:
+        """One line for each block with text in elements that are ``kept``."""
+        lines: dict[int, list[str]] = {}
+        for node, line, parts in self.runs:
+            if kept[node]:
+                lines.setdefault(line, []).extend(parts)
+        joined = (" ".join("".join(parts).split()) for parts in lines.values())
+        return "\n".join(line for line in joined if line)
 
 
 def features(dom: Dom, blocks: list[tuple[int, str]]) -> np.ndarray:
@@ -182,6 +209,7 @@ def features(dom: Dom, blocks: list[tuple[int, str]]) -> np.ndarray:
                 size[kin[at - 1]] if at else 0,
                 size[kin[at + 1]] if at + 1 < len(kin) else 0,
                 dom.tags[node] in ("p", "blockquote", "pre"),
+                dom.tags[node] == "#text",
                 dom.tags[node][:1] == "h" and dom.tags[node][1:].isdigit(),
                 *[k in dom.groups[node] for k in range(len(NAMES))],
                 *[k in above[node] for k in range(len(NAMES))],
@@ -210,31 +238,43 @@ def compose(rng: random.Random) -> tuple[str, str]:
     def named(tag: str, *names: str) -> str:
         inner = rng.choice(["{}", "<p>{}</p>", "<div>{}</div>"])
         if rng.random() < 0.5:
+            tag = rng.choice([tag, tag, f"{rng.choice(['site', 'x', 'my'])}-{rng.choice(names)}"])
             return f"<{tag}>{inner}</{tag}>"
         return f'<div {rng.choice(["class", "id"])}="{rng.choice(names)}">{inner}</div>'
 
+    def loose(n: int) -> str:
+        return rng.choice([" ", " | ", "\n"]).join(f'<a href="/">{words(rng.randint(1, 3))}</a>' for _ in range(n))
+
     def links(n: int) -> str:
+        if rng.random() < 0.2:
+            return loose(n)
         return "<ul>" + "".join(f'<li><a href="/">{words(rng.randint(1, 3))}</a></li>' for _ in range(n)) + "</ul>"
 
     def paragraph() -> str:
         text = words(rng.choice([3, 8, 20, 60, 120])).upper()
         if rng.random() < 0.2:
             text = f"<b>{text}<br>"
-        return f"<p>{text}" + rng.choice(["</p>", "</p>", ""])
+        if rng.random() < 0.1:
+            advert = f'<span class="{rng.choice(["advert", "ad", "sponsored", "promo"])}">{words(rng.randint(1, 8))}</span>'
+            text = f"{words(4).upper()} {advert} {text}"
+        return rng.choice([f"<p>{text}</p>", f"<p>{text}</p>", f"<p>{text}</p>", f"<p>{text}", f"<div>{text}</div>"])
 
     title = f"<h1>{words(rng.randint(2, 12)).upper()}</h1>"
     lists = [f"<ul><li>{words(9).upper()}</li><li>{words(7).upper()}</li></ul>", f"<h2>{words(3).upper()}</h2>", ""]
+    title = rng.choice([title, title, title, ""])
     article = title + "".join(paragraph() + rng.choice([*lists, "", ""]) for _ in range(rng.randint(1, 9)))
     if rng.random() < 0.2:
         article += named("aside", "ad", "related", "promo").format(words(rng.randint(3, 20)))
     wrap = ["<article>{}</article>", "<main>{}</main>", '<div class="content">{}</div>', '<div id="post">{}</div>']
     wrap += ["<main><article>{}</article></main>", "<div>{}</div>", '<section class="entry-content">{}</section>']
+    wrap += [f'<div class="{rng.choice("abcxyz")}{rng.randint(1, 99)}">{{}}</div>', "<my-story>{}</my-story>"]
     before = [
         named("nav", "menu", "navbar", "breadcrumbs").format(links(rng.randint(2, 12))),
         named("header", "header", "masthead", "top").format(words(rng.randint(1, 12))),
         named("div", "ad", "ads", "sponsored").replace("<div>", '<div class="ad">', 1).format(words(rng.randint(3, 30))),
         '<div class="cookie-notice">' + words(rng.randint(5, 30)) + "</div>",
         "<form><label>" + words(2) + "</label><input></form>",
+        loose(rng.randint(2, 9)),
     ]
     after = [
         named("footer", "footer", "copyright", "bottom").format(words(rng.randint(3, 40))),
@@ -247,7 +287,7 @@ def compose(rng: random.Random) -> tuple[str, str]:
 
 
 @cache
-def trained(pages: int = 500, seed: int = 7) -> BoostedTrees:
+def trained(pages: int = 900, seed: int = 7) -> BoostedTrees:
     """Trees fitted on composed pages.  An element is main text if it holds
     any."""
     rng, x, y = random.Random(seed), [], []
@@ -271,7 +311,7 @@ def main_texts(pages: list[str], trees: BoostedTrees) -> list[str]:
     rows = [features(d, b) for d, b in zip(doms, blocks)]
     odds = np.split(trees.margin(np.concatenate(rows)), np.cumsum([len(r) for r in rows])[:-1])
     kept = [decode(dom.parents, o) for dom, o in zip(doms, odds)]
-    return ["\n".join(text for node, text in b if k[node]) for b, k in zip(blocks, kept)]
+    return [dom.text(k) for dom, k in zip(doms, kept)]
 
 
 def main_text(html: str = "html") -> Column:
