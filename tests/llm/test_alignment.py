@@ -37,7 +37,7 @@ def test_alignment_equals_the_tokenizer_libraries(spark, odd_docs):
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(more, 50)), "doc_id long, text string"))
     for row, text in zip(alignment.align(docs).collect(), [r["text"] for r in docs.collect()]):
         if not text or "\u2581" in text:
-            assert (row["n_a"], row["n_b"], row["n_groups"], row["groups"], row["links"]) == (0, 0, 0, "", [])
+            assert (row["n_a"], row["n_b"], row["n_groups"], row["groups"], bytes(row["links"])) == (0, 0, 0, "", b"")
             continue
         sides = [g.split("|") for g in row["groups"].split(";")]
         ids_a, ids_b = ([int(i) for side in sides for i in side[k].split(",")] for k in (0, 1))
@@ -51,7 +51,8 @@ def test_agreement_counts_links_of_the_whole_table(spark, monkeypatch):
     counts = Counter(link for _, links in rows for link in links)
     best = {7: 3, 8: 1}
     expected = {k: (len(x), sum(counts[i] == best[i % 2**32] for i in x), sum(counts[i] for i in x)) for k, x in rows}
-    table = spark.createDataFrame([(k, k, x) for k, x in rows], "doc_id long, row long, links array<long>")
+    stored = [(k, k, np.array(x, "<i8").tobytes()) for k, x in rows]
+    table = spark.createDataFrame(stored, "doc_id long, row long, links binary")
     for frequent in (0.0, 0.3, 2.0):  # all, some and no links in the broadcast table
         monkeypatch.setattr(alignment, "FREQUENT", frequent)
         got = alignment.agreement(table).collect()

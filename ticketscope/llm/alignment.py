@@ -19,20 +19,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketscope.llm.language_model import chunks
 from ticketscope.llm.text import stretches, tokenizer_file
 from ticketscope.sources.tables import fresh_dir
 
+NAMES = ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"]
 #: How the byte-level tokenizer splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Workers remember up to so many words, of so many characters at most.
 REMEMBERED, LONGEST = 300_000, 32
 #: Characters of text aligned at once.
-AT_ONCE = 1 << 20
+AT_ONCE = 1 << 18
+#: Links counted at once.
+LINKS_AT_ONCE = 1_000_000
 #: Pairs with at least this share of all links are looked up in a broadcast
 #: table, which so has at most a million rows; the others are joined.
 FREQUENT = 1e-6
@@ -65,7 +71,7 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
 
 class Aligner(dict):
     """By word: tokens of A, tokens of B, groups, their ids as text, and the
-    code ``a << 32 | b`` of each link; None if the tokenizers do not
+    code ``a << 32 | b`` of each link as bytes; None if the tokenizers do not
     give back the word's bytes."""
 
     def __init__(self, ranks: bytes, model: bytes):
@@ -109,7 +115,7 @@ class Aligner(dict):
                 for i, group in zip(ids, labels[: len(ids)].tolist()):
                     named.setdefault(group, ([], []))[side].append(str(i))
             text = ";".join([",".join(x) + "|" + ",".join(y) for x, y in named.values()])
-            self[word] = len(of_a), len(of_b), len(named), text, codes
+            self[word] = len(of_a), len(of_b), len(named), text, codes.tobytes()
             at_a, at_b = at_a + len(of_a), at_b + len(of_b)
 
     def align(self, texts: list[str | None]) -> Iterator[tuple]:
@@ -121,10 +127,10 @@ class Aligner(dict):
         for words in cut:
             found = [self[w] for w in words]
             if not found or None in found:
-                yield 0, 0, 0, "", []
+                yield 0, 0, 0, "", b""
             else:
                 a, b, n, text, links = zip(*found)
-                yield sum(a), sum(b), sum(n), ";".join(text), np.concatenate(links)
+                yield sum(a), sum(b), sum(n), ";".join(text), b"".join(links)
         for word in new:
             if len(word) > LONGEST:
                 del self[word]
@@ -135,8 +141,8 @@ class Aligner(dict):
 def align(docs: DataFrame, ranks: bytes | None = None, model: bytes | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_a``, ``n_b`` (tokens of the
     byte-level and of the sentencepiece tokenizer), ``n_groups``, ``groups``
-    (``a1,a2|b1;a3|b2``: ids of both, group by group) and ``links``, one code
-    ``a << 32 | b`` for each pair of tokens that share a byte.
+    (``a1,a2|b1;a3|b2``: ids of both, group by group) and ``links``, one 64-bit
+    code ``a << 32 | b`` for each pair of tokens that share a byte.
 
     Both tokenizers see the text after one space.  NULL and empty texts, and
     texts that a tokenizer changes, have no tokens.  Strings of special
@@ -145,25 +151,35 @@ def align(docs: DataFrame, ranks: bytes | None = None, model: bytes | None = Non
     files = ranks or tokenizer_file("byte_bpe_50k.tiktoken"), model or tokenizer_file("piece_bpe_32k.model")
     shipped = docs.sparkSession.sparkContext.broadcast(files)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*shipped.value)
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
         for batch in batches:
-            # Runs of texts of about AT_ONCE characters; a longer text is alone.
-            sizes = batch["text"].str.len().fillna(0).astype("int64")
-            for _, rows in batch.groupby((sizes.cumsum() - sizes) // AT_ONCE, sort=False):
-                found = pd.DataFrame(list(aligner.align(rows["text"].tolist())), columns=["n_a", "n_b", "n_groups", "groups", "links"])
-                found.insert(0, "doc_id", rows["doc_id"].to_numpy())
-                yield found
+            ids, texts = batch.columns
+            sizes = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            for rows in chunks(sizes, AT_ONCE) if len(sizes) else ():
+                part = texts.slice(rows.start, rows.stop - rows.start)
+                found = zip(*aligner.align(part.to_pylist()))
+                columns = [pa.array(c, kind) for c, kind in zip(found, kinds)]
+                if columns:
+                    yield pa.RecordBatch.from_arrays([ids.slice(rows.start, len(part)), *columns], NAMES)
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    schema = f"doc_id {kind}, n_a long, n_b long, n_groups long, groups string, links array<long>"
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(run, schema)
+    schema = f"doc_id {kind}, n_a long, n_b long, n_groups long, groups string, links binary"
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(run, schema)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """``link``, ``n`` (how often it occurs) and ``best`` (no other link of
     the same id of B occurs more often)."""
-    counted = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for rows in chunks(batch["links"].map(len).to_numpy(np.int64) // 8, LINKS_AT_ONCE) if len(batch) else ():
+                link, n = np.unique(np.frombuffer(b"".join(batch["links"].iloc[rows]), np.int64), return_counts=True)
+                yield pd.DataFrame({"link": link, "n": n})
+
+    counted = aligned.select("links").mapInPandas(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
     # At most as many links as the other tokenizer has ids.
     of_b = Window.partitionBy(F.col("link").bitwiseAND(2**32 - 1))
     return counted.withColumn("best", F.col("n") == F.max("n").over(of_b))
@@ -186,6 +202,7 @@ def agreement(aligned: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for links in batch["links"]:
+                links = np.frombuffer(links, np.int64)
                 at = np.minimum(np.searchsorted(known, links), len(known) - 1) if len(known) else np.zeros(len(links), int)
                 found = known[at] == links if len(known) else np.zeros(len(links), bool)
                 rows.append((best[at[found]].sum(), n[at[found]].sum(), links[~found]))
@@ -203,4 +220,4 @@ def agreement(aligned: DataFrame) -> DataFrame:
         (F.col("best") + F.coalesce("rare_best", F.lit(0))).alias("n_best"),
         (F.col("sum") + F.coalesce("rare_sum", F.lit(0))).alias("count_sum"),
     )
-    return aligned.withColumn("n_links", F.size("links").cast("long")).drop("links").join(sums, "row").drop("row")
+    return aligned.withColumn("n_links", (F.octet_length("links") / 8).cast("long")).drop("links").join(sums, "row").drop("row")
