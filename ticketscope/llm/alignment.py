@@ -34,7 +34,7 @@ NAMES = ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"]
 #: How the byte-level tokenizer splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Workers remember up to so many words, of so many characters at most.
-REMEMBERED, LONGEST = 300_000, 32
+REMEMBERED, LONGEST = 200_000, 32
 #: Characters of text aligned at once.
 AT_ONCE = 1 << 18
 #: Links counted at once.
@@ -173,13 +173,16 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """``link``, ``n`` (how often it occurs) and ``best`` (no other link of
     the same id of B occurs more often)."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch["links"].map(len).to_numpy(np.int64) // 8, LINKS_AT_ONCE) if len(batch) else ():
-                link, n = np.unique(np.frombuffer(b"".join(batch["links"].iloc[rows]), np.int64), return_counts=True)
-                yield pd.DataFrame({"link": link, "n": n})
-
-    counted = aligned.select("links").mapInPandas(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+            column = batch.column(0)
+            sizes = pc.binary_length(column).to_numpy() // 8
+            for rows in chunks(sizes, LINKS_AT_ONCE) if len(sizes) else ():
+                found = b"".join(column.slice(rows.start, rows.stop - rows.start).to_pylist())
+                link, n = np.unique(np.frombuffer(found, np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(link), pa.array(n, pa.int64())], ["link", "n"])
+
+    counted = aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
     # At most as many links as the other tokenizer has ids.
     of_b = Window.partitionBy(F.col("link").bitwiseAND(2**32 - 1))
     return counted.withColumn("best", F.col("n") == F.max("n").over(of_b))
