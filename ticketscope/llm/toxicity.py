@@ -187,7 +187,7 @@ def _distinctive_passages(labelled: DataFrame) -> tuple[list[bytes], list[bytes]
     # Nothing is learnt from more copies of a window than a dictionary needs.
     toxic = toxic.groupBy("window").agg(F.least(F.count("*"), F.lit(LEAST_SUPPORT)).alias("n"))
     ordinary = support.agg(F.sum("ordinary")).first()[0] or 0
-    part = F.pmod(F.xxhash64("w", "at"), F.lit(1_000_000)) < 1_000_000 * PASSAGES / max(1, ordinary)
+    part = F.pmod(F.xxhash64("word", "at", before), F.lit(1_000_000)) < 1_000_000 * PASSAGES / max(1, ordinary)
     plain = placed.where("toxic = 0").where(part).select(window)
     return (
         [r["window"].encode() for r in toxic.orderBy("window").collect() for _ in range(r["n"])],
