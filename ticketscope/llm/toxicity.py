@@ -47,6 +47,10 @@ DICTIONARY, PASSAGES = 16_384, 40_000
 #: Words a worker remembers before it starts afresh, and the longest of them.
 REMEMBERED, LONGEST = 1_000_000, 64
 
+#: Most bytes that zstandard adds to a text it cannot shorten: once, and for
+#: every so many bytes one more.
+FRAME, PER_BLOCK = 9, 256
+
 #: Stands before every passage and every window.  A known passage so is one
 #: match together with it, and a window never too short to be compressed.
 LEAD = b"\x00passage:\x00 "
@@ -87,6 +91,10 @@ class Windows:
 
     def __init__(self, model: ToxicityModel):
         self.model, self.seen = model, {}
+        # Lengths under the toxic dictionary that can tell anything at all, so
+        # that most windows need not be compressed a second time.
+        self.telling = {left for _, left in model.evidence}
+        self.least_saving = min(model.passage_evidence, default=1)
         # Many words start alike, so matches are searched deeply.
         self.ordinary, self.toxic = (
             _compressor(content, 19, min_match=3, search_log=12) for content in (model.shared, model.shared + model.toxic)
@@ -103,16 +111,26 @@ class Windows:
         left = len(self.toxic.compress(window))
         return len(self.ordinary.compress(window)) - left, left
 
+    def evidence(self, word: bytes) -> float:
+        window = LEAD + word + b" "
+        left = len(self.toxic.compress(window))
+        if left not in self.telling:
+            return 0.0
+        return self.model.evidence.get((len(self.ordinary.compress(window)) - left, left), 0.0)
+
     def passage_savings(self, words: list[bytes]) -> list[int]:
         """Bytes that the toxic dictionary saves on each window of several
-        words; a shorter text is one window."""
+        words, or 0 where they are too few to tell anything; a shorter text is
+        one window."""
         if not self.model.toxic_passages:
             return []
         plain, toxic = self.plain_passages.compress, self.toxic_passages.compress
         found = []
         for k in range(0, max(1, len(words) - WINDOW + STEP), STEP):
             window = b" ".join(words[k : k + WINDOW])
-            found.append(len(plain(window)) - len(toxic(window)))
+            left, size = len(toxic(window)), len(window)
+            most = size + FRAME + size // PER_BLOCK - left
+            found.append(len(plain(window)) - left if most >= self.least_saving else 0)
         return found
 
     def weigh(self, text: bytes) -> tuple[float, int, float]:
@@ -123,7 +141,7 @@ class Windows:
             seen.clear()
         new = set(words).difference(seen)
         for word in new:
-            seen[word] = self.model.evidence.get(self.lengths(word), 0.0)
+            seen[word] = self.evidence(word)
         total = sum(map(seen.__getitem__, words))
         for word in new:
             if len(word) > LONGEST:
@@ -153,10 +171,16 @@ def _support(grams: DataFrame) -> tuple[DataFrame, Column]:
     return counted, F.log((F.col("toxic") + 0.5) / (F.col("ordinary") + 0.5)) - base
 
 
-def _placed_words(labelled: DataFrame) -> DataFrame:
-    """``toxic``, all words ``w`` of the text, and each ``word`` with its place."""
+def _windows(labelled: DataFrame, size: int) -> DataFrame:
+    """``toxic``, and for each word of each text its place ``at``, a hash of
+    the word ``before`` it and the ``window`` of ``size`` words from it on."""
     words = F.array_remove(F.split(lower_ascii(F.col("text")), BETWEEN_SQL), "")
-    return labelled.select("toxic", words.alias("w")).select("toxic", "w", F.posexplode("w").alias("at", "word"))
+
+    def window(_: Column, at: Column) -> Column:
+        text = F.array_join(F.slice("words", at + 1, size), " ")
+        return F.struct(at.alias("at"), F.xxhash64(F.get("words", at - 1)).alias("before"), text.alias("window"))
+
+    return labelled.select("toxic", words.alias("words")).select("toxic", F.inline(F.transform("words", window)))
 
 
 def _distinctive_words(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
@@ -166,8 +190,7 @@ def _distinctive_words(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
     A word counts once for each different word before it, so that copies of a
     document do not make their words toxic.
     """
-    before = F.xxhash64(F.get("w", F.col("at") - 1))
-    support, odds = _support(_placed_words(labelled).select("toxic", F.col("word").alias("gram"), before.alias("before")))
+    support, odds = _support(_windows(labelled, 1).select("toxic", F.col("window").alias("gram"), "before"))
     apart = support.where((F.col("toxic") >= LEAST_SUPPORT) & (odds >= LEAST_LOG_ODDS)).orderBy((F.col("toxic") * odds).desc(), "gram")
     ordinary = support.agg(F.sum("ordinary")).first()[0] or 0
     common = support.where(F.col("ordinary") >= max(1.0, ordinary * COMMON)).orderBy(F.desc("ordinary"), "gram")
@@ -177,18 +200,16 @@ def _distinctive_words(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
 def _distinctive_passages(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
     """Windows of toxic documents that start with two words which set them
     apart, and a sample of windows of ordinary documents."""
-    placed = _placed_words(labelled)
-    start = F.xxhash64("word", F.get("w", F.col("at") + 1))
-    before = F.xxhash64(F.get("w", F.col("at") - 1))
-    support, odds = _support(placed.select("toxic", start.alias("gram"), before.alias("before")))
+    support, odds = _support(_windows(labelled, 2).select("toxic", F.xxhash64("window").alias("gram"), "before"))
     apart = support.where((F.col("toxic") >= LEAST_SUPPORT) & (odds >= LEAST_LOG_ODDS)).select("gram")
-    window = F.substring(F.array_join(F.slice("w", F.col("at") + 1, WINDOW), " "), 1, WINDOW * LONGEST).alias("window")
-    toxic = placed.where("toxic = 1").select(start.alias("gram"), window).join(F.broadcast(apart), "gram", "left_semi")
+    windows, window = _windows(labelled, WINDOW), F.substring("window", 1, WINDOW * LONGEST).alias("window")
+    start = F.xxhash64(F.substring_index("window", " ", 2)).alias("gram")
+    toxic = windows.where("toxic = 1").select(start, window).join(F.broadcast(apart), "gram", "left_semi")
     # Nothing is learnt from more copies of a window than a dictionary needs.
     toxic = toxic.groupBy("window").agg(F.least(F.count("*"), F.lit(LEAST_SUPPORT)).alias("n"))
     ordinary = support.agg(F.sum("ordinary")).first()[0] or 0
-    part = F.pmod(F.xxhash64("word", "at", before), F.lit(1_000_000)) < 1_000_000 * PASSAGES / max(1, ordinary)
-    plain = placed.where("toxic = 0").where(part).select(window)
+    part = F.pmod(F.xxhash64("window", "at", "before"), F.lit(1_000_000)) < 1_000_000 * PASSAGES / max(1, ordinary)
+    plain = windows.where("toxic = 0").where(part).select(window)
     return (
         [r["window"].encode() for r in toxic.orderBy("window").collect() for _ in range(r["n"])],
         sorted(r["window"].encode() for r in plain.collect()),
