@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -138,6 +139,12 @@ class Aligner(dict):
             self.clear()
 
 
+@lru_cache(maxsize=1)
+def worker_aligner(ranks: bytes, model: bytes) -> Aligner:
+    """The aligner of this process, which keeps its words from task to task."""
+    return Aligner(ranks, model)
+
+
 def align(docs: DataFrame, ranks: bytes | None = None, model: bytes | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_a``, ``n_b`` (tokens of the
     byte-level and of the sentencepiece tokenizer), ``n_groups``, ``groups``
@@ -152,7 +159,7 @@ def align(docs: DataFrame, ranks: bytes | None = None, model: bytes | None = Non
     shipped = docs.sparkSession.sparkContext.broadcast(files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*shipped.value)
+        aligner = worker_aligner(*shipped.value)
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
         for batch in batches:
             ids, texts = batch.columns
