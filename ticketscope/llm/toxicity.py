@@ -20,6 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -70,8 +71,8 @@ class ToxicityModel:
     #: Evidence of a word by (bytes saved by the toxic dictionary, bytes left
     #: with it), and of a longer window by bytes saved: log of how much
     #: oftener toxic documents have it.
-    evidence: dict[tuple[int, int], float] = field(default_factory=dict)
-    passage_evidence: dict[int, float] = field(default_factory=dict)
+    evidence: dict[tuple[int, int], float] = field(default_factory=dict, hash=False)
+    passage_evidence: dict[int, float] = field(default_factory=dict, hash=False)
     #: Intercept and weights of log(1 + evidence) of words, log(1 + words)
     #: and log(1 + evidence) of longer windows.
     weights: tuple[float, ...] = (-2.0, 4.0, -0.5, 0.0)
@@ -150,6 +151,12 @@ class Windows:
         return total, len(words), sum([known[n] for n in self.passage_savings(words) if n in known]) if known else 0.0
 
 
+@lru_cache(maxsize=1)
+def worker_windows(model: ToxicityModel) -> Windows:
+    """The windows of this process, which keep their words from task to task."""
+    return Windows(model)
+
+
 def _features(evidence: np.ndarray, words: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(words)), np.log1p(evidence), np.log1p(words), np.log1p(passages)], axis=1)
 
@@ -208,7 +215,7 @@ def _distinctive_passages(labelled: DataFrame) -> tuple[list[bytes], list[bytes]
     # Nothing is learnt from more copies of a window than a dictionary needs.
     toxic = toxic.groupBy("window").agg(F.least(F.count("*"), F.lit(LEAST_SUPPORT)).alias("n"))
     ordinary = support.agg(F.sum("ordinary")).first()[0] or 0
-    part = F.pmod(F.xxhash64("window", "at", "before"), F.lit(1_000_000)) < 1_000_000 * PASSAGES / max(1, ordinary)
+    part = F.pmod(F.xxhash64(F.substring_index("window", " ", 1), "at", "before"), F.lit(1_000_000)) < 1_000_000 * PASSAGES / max(1, ordinary)
     plain = windows.where("toxic = 0").where(part).select(window)
     return (
         [r["window"].encode() for r in toxic.orderBy("window").collect() for _ in range(r["n"])],
@@ -322,7 +329,7 @@ def scorer(model: ToxicityModel):
 
     @pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        windows = Windows(model)
+        windows = worker_windows(model)
         for texts in batches:
             yield pd.Series(probability(model, np.array([windows.weigh(t) for t in texts], float).reshape(-1, 3)))
 
