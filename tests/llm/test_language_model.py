@@ -77,6 +77,20 @@ def test_scores_do_not_depend_on_the_size_of_a_broadcast(spark, odd_docs, monkey
     assert [r[2] for r in split] == pytest.approx([r[2] for r in whole])
 
 
+def test_a_filter_in_sections_takes_little_room(spark, tmp_path, monkeypatch):
+    rng = random.Random(3)
+    phrases = [" ".join(f"w{rng.randrange(900)}" for _ in range(12)) for _ in range(300)]
+    texts = [" ".join(rng.choices(phrases, k=60)) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(2)
+    monkeypatch.setattr(m, "PART_NGRAMS", 500)
+    monkeypatch.setattr(m, "FILTER_BYTES", 3000)
+    monkeypatch.setattr(m, "fresh_dir", lambda _, name: str(tmp_path / name))
+    scored = m.score(docs, F.lit(True))
+    tokens = sum(r["n_tokens"] for r in scored.collect())
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert stored < 6 * tokens
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     rows = m.score(odd_docs, F.lit(True)).collect()
     assert len(rows) == odd_docs.count()

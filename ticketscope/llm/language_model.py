@@ -8,8 +8,8 @@ quantised counts still add up to the corpus.
 
 Counts come from all training texts, and every n-gram is stored, so the
 filter grows with the corpus.  It is broadcast in sections of at most
-``FILTER_BYTES``.  A usual corpus is one section.  For a larger one the hashed
-n-grams are stored by section, and each is looked up in its own section only.
+``FILTER_BYTES``.  A usual corpus is one section.  For a larger one the texts
+are stored as word numbers, and each n-gram is looked up in its own section.
 """
 
 from __future__ import annotations
@@ -218,73 +218,65 @@ def build(counted: DataFrame) -> Iterator[LogFrequencyFilter]:
         yield LogFrequencyFilter(bits, parts, held, *means, tokens, distinct)
 
 
-def score_by_section(hashed: DataFrame, sections: Iterable[LogFrequencyFilter], folder: str) -> DataFrame:
-    """``row`` and ``score`` of texts given as ``row`` and ``tokens`` (hashes).
+def packed(tokens: np.ndarray) -> tuple[bytes, bytes]:
+    """Tokens as the different ones among them and the place of each there,
+    which takes a third of the room."""
+    words, places = np.unique(tokens, return_inverse=True)
+    return words.tobytes(), places.astype(np.min_scalar_type(len(words))).tobytes()
 
-    The keys of all words and pairs are stored once, by the section that
-    holds them; each section is then broadcast and reads only its own keys.
+
+def unpacked_keys(words: bytes, places: bytes, sizes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words, then of all pairs, of ``packed`` texts of these
+    sizes, and where each text starts."""
+    different = np.frombuffer(words, np.uint64)
+    tokens = different[np.frombuffer(places, np.min_scalar_type(len(different)))]
+    starts = np.append(0, np.cumsum(np.frombuffer(sizes, np.int64))[:-1])
+    return np.concatenate([tokens, pairs(tokens, starts)]), starts
+
+
+def score_by_section(stored: DataFrame, sections: Iterable[LogFrequencyFilter], folder: str) -> DataFrame:
+    """``row`` and ``score`` of texts stored in runs: the first ``row`` of a run
+    holds the ``packed`` tokens of all its texts, whose rows follow each other.
+
+    Each section is broadcast in turn and reads the levels of its own keys.
+    Only these levels are stored, one byte each, in the order of the keys:
+    the keys themselves follow from the tokens and would take many times the
+    room of the texts.
     """
-    spark, stored, sections = hashed.sparkSession, [], iter(sections)
+    spark, sections, number = stored.sparkSession, iter(sections), 0
     section = next(sections)
     parts, step = section.parts, len(section.held)
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, dealt, waiting = ["section", "row", "size", "places", "keys"], [], 0
-        for batch in batches:
-            for row, tokens in zip(batch["row"], batch["tokens"]):
-                tokens = np.frombuffer(tokens, np.uint64)
-                for first in range(0, len(tokens), TOKENS_AT_ONCE):
-                    # A pair needs the word before, also across two runs.
-                    before = tokens[max(0, first - 1) : first + TOKENS_AT_ONCE]
-                    words = tokens[first : first + TOKENS_AT_ONCE]
-                    keys = np.concatenate([words, pairs(before, np.zeros(1 if first == 0 else 0, int))[-len(words) :]])
-                    number = part(keys, parts) // np.uint64(step)
-                    for k in np.unique(number):
-                        at = np.flatnonzero(number == k)
-                        place = np.where(at < len(words), first + at, len(tokens) + first + at - len(words))
-                        dealt.append((int(k), row, len(tokens), place.astype("<i8").tobytes(), keys[at].tobytes()))
-                    waiting += len(words)
-                    if waiting >= TOKENS_AT_ONCE:
-                        yield pd.DataFrame(dealt, columns=names)
-                        dealt, waiting = [], 0
-        yield pd.DataFrame(dealt, columns=names)
-
-    keyed = hashed.select("row", "tokens").mapInPandas(deal, "section long, row long, size long, places binary, keys binary")
-    keyed.write.partitionBy("section").parquet(f"{folder}/keys")
+    runs = stored.select("row", "words", "places", "sizes")
     while section is not None:
         shipped = spark.sparkContext.broadcast(section)
 
-        def look_up(batches: Iterator[pd.DataFrame], shipped=shipped) -> Iterator[pd.DataFrame]:
+        def look_up(batches: Iterator[pd.DataFrame], shipped=shipped, number=number) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for rows in chunks(batch["keys"].map(len).to_numpy(np.int64) // 8) if len(batch) else ():
-                    some = batch.iloc[rows]
-                    levels = shipped.value.repeated_levels(np.frombuffer(b"".join(some["keys"]), np.uint64))
-                    ends = np.cumsum(some["keys"].map(len).to_numpy(np.int64) // 8)
-                    found = [x.tobytes() for x in np.split(levels, ends[:-1])]
-                    yield some[["row", "size", "places"]].assign(levels=found)
-
-        stored.append(f"{folder}/levels-{len(stored)}")
-        own = spark.read.parquet(f"{folder}/keys").where(F.col("section") == section.held.start // step)
-        own.select("row", "size", "places", "keys").mapInPandas(
-            look_up, "row long, size long, places binary, levels binary"
-        ).write.parquet(stored[-1])
+                # Most rows are not the first of their run.
+                for run in batch[batch["words"].notna()].itertuples():
+                    keys, _ = unpacked_keys(run.words, run.places, run.sizes)
+                    own = keys[part(keys, parts) // np.uint64(step) == number]
+                    levels = shipped.value.repeated_levels(own).tobytes()
+                    yield pd.DataFrame({"row": [run.row], "section": [number], "levels": [levels]})
+
+        found = runs.mapInPandas(look_up, "row long, section int, levels binary")
+        found.write.option("compression", "zstd").parquet(f"{folder}/levels-{number}")
         shipped.destroy()
-        figures, section = replace(section, bits=bytearray()), next(sections, None)
+        figures, section, number = replace(section, bits=bytearray()), next(sections, None), number + 1
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores = []
-            for size, found in zip(batch["size"], batch["found"]):
-                levels = np.zeros(2 * size, np.uint8)
-                for f in found:
-                    levels[np.frombuffer(f["places"], "<i8")] = np.frombuffer(f["levels"], np.uint8)
-                scores.append(figures.log10(levels.reshape(2, -1)).sum())
-            yield pd.DataFrame({"row": batch["row"], "score": scores})
-
-    found = spark.read.parquet(*stored).groupBy("row").agg(
-        F.first("size").alias("size"), F.collect_list(F.struct("places", "levels")).alias("found")
-    )
-    return found.mapInPandas(add_up, "row long, score double")
+            for run in batch.itertuples():
+                keys, starts = unpacked_keys(run.words, run.places, run.sizes)
+                section, levels = part(keys, parts) // np.uint64(step), np.zeros(len(keys), np.uint8)
+                for f in run.found:
+                    levels[section == f["section"]] = np.frombuffer(f["levels"], np.uint8)
+                scores = np.add.reduceat(figures.log10(levels.reshape(2, -1)), starts)
+                yield pd.DataFrame({"row": run.row + np.arange(len(starts)), "score": scores})
+
+    levels = spark.read.parquet(*[f"{folder}/levels-{k}" for k in range(number)])
+    levels = levels.groupBy("row").agg(F.collect_list(F.struct("section", "levels")).alias("found"))
+    return runs.where("words IS NOT NULL").join(levels, "row").mapInPandas(add_up, "row long, score double")
 
 
 def score(docs: DataFrame, training: Column, doc_id: str = "doc_id") -> DataFrame:
@@ -317,11 +309,11 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id") -> DataFram
                     at = np.minimum(np.searchsorted(keys, signed), len(keys) - 1)
                     found = keys[at] == signed
                     base = np.where(found, np.log10(n[at] + 0.5), 0.0)
-                score, hashed = None, None
+                score, run = None, (None, None, None)
                 if model:
                     score = np.add.reduceat(model.log10(model.token_levels(tokens, starts)), starts)
                 else:
-                    hashed = [tokens[a:b].tobytes() for a, b in zip(starts, ends)]
+                    run = (*packed(tokens), (ends - starts).tobytes())
                 yield pd.DataFrame(
                     {
                         "doc_id": batch["doc_id"].iloc[rows].to_numpy(),
@@ -330,20 +322,20 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id") -> DataFram
                         "frequent": np.add.reduceat(found, starts, dtype=np.int64),
                         "base": np.add.reduceat(base, starts),
                         "score": score,
-                        "tokens": hashed,
+                        **{name: [x] + [None] * (len(starts) - 1) for name, x in zip(("words", "places", "sizes"), run)},
                         "rare": [signed[a:b][~found[a:b]] for a, b in zip(starts, ends)],
                     }
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, training boolean, n_tokens long, frequent long, base double, score double, tokens binary, rare array<long>"
+    schema = f"doc_id {kind}, training boolean, n_tokens long, frequent long, base double, score double, rare array<long>, words binary, places binary, sizes binary"
     scored = docs.mapInPandas(run, schema).withColumn("row", F.monotonically_increasing_id())
-    scored.write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
+    scored.write.option("compression", "zstd").parquet(f"{folder}/scored")
+    stored = spark.read.parquet(f"{folder}/scored")
+    scored = stored.drop("rare", "words", "places", "sizes")
     if not model.whole:
-        found = score_by_section(scored, chain([model], sections), folder)
-        scored = scored.drop("score", "tokens").join(found, "row")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
+        scored = scored.drop("score").join(score_by_section(stored, chain([model], sections), folder), "row")
+    rare = stored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
     rare = rare.groupBy("row").agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("sum"))
     total = F.lit(float(np.log10(model.tokens + 0.5 * (model.distinct + 1))))
     return scored.join(rare, "row", "left").select(
