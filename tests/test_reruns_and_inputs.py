@@ -90,3 +90,9 @@ def test_repeated_lines_by_hand(spark, small_dir):
     distinct = log.distinct().withColumn("dt", F.lit("2026-03-02"))
     got = quality.check_duplicate_log_lines(distinct.unionByName(distinct).unionByName(distinct)).collect()
     assert [tuple(r) for r in got] == [("2026-03-02", 2 * distinct.distinct().count())]
+
+
+def test_repeated_lines_are_counted_in_one_pass(spark, small_dir, capsys):
+    quality.check_duplicate_log_lines(RawTables(spark, small_dir).click_log).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Join" not in plan

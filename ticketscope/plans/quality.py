@@ -96,34 +96,30 @@ def check_duplicate_transactions(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(df: DataFrame, fields) -> F.Column:
-    """64-bit hash of a line.  Each field is preceded by a NULL marker (so
-    moving a value between fields changes the hash) and doubles are
-    normalised first (-0.0 as 0.0, one NaN) so lines that group as equal
-    also hash as equal."""
+def _digest(df: DataFrame, fields) -> F.Column:
+    """SHA-256 of a line, equal for equal lines only.  Each value is preceded
+    by its length and NULL has none, so no two lines read alike; doubles that
+    group as equal (-0.0 and 0.0, any NaN) are written alike."""
     types = dict(df.dtypes)
 
-    def norm(name: str) -> F.Column:
+    def text(name: str) -> F.Column:
         c = F.col(name)
         if types[name] in ("double", "float"):
-            return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
-        return c
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        c = c.cast("string")
+        return F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-"))
 
-    return F.xxhash64(*[x for f in fields for x in (F.col(f).isNull(), norm(f))])
+    return F.unhex(F.sha2(F.concat(*map(text, fields)).cast("binary"), 256))
 
 
 def check_duplicate_log_lines(raw_log: DataFrame) -> DataFrame:
     """Per day text: extra copies of log lines equal in all twenty fields.
 
-    A 64-bit fingerprint per line is counted first; only lines whose
-    fingerprint repeats (repeats and rare hash collisions) are grouped on all
-    fields, so the result is exact.
+    Lines are counted by their digest, so the shuffle moves 32 bytes and the
+    day of a line, however many lines repeat.
     """
-    fields = list(schemas.LOG_FIELDS)
-    fingerprinted = raw_log.withColumn("_h", _fingerprint(raw_log, fields))
-    repeated = fingerprinted.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_h")
-    candidates = fingerprinted.join(repeated, "_h", "left_semi")
-    lines = candidates.groupBy(*fields).agg(F.count(F.lit(1)).alias("_n"))
+    digest = _digest(raw_log, schemas.LOG_FIELDS).alias("_line")
+    lines = raw_log.select("dt", digest).groupBy("dt", "_line").agg(F.count(F.lit(1)).alias("_n"))
     return (
         lines.where(F.col("_n") > 1)
         .groupBy("dt")
