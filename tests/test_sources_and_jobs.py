@@ -17,7 +17,7 @@ from ticketscope.sources import (
     read_transactions,
     write_jsonl,
 )
-from ticketscope.sources.tables import clear_partitions, read_table, write_table
+from ticketscope.sources.tables import clear_partitions, read_table, unsorted_writes, write_table
 
 
 def scratch():
@@ -200,3 +200,19 @@ def test_compaction_of_chosen_days_keeps_the_others(spark, small_dir):
     assert after.where(F.col("dt") == "2026-03-10").count() == jobs.read_log_store(spark, live_store).where(
         F.col("dt") == "2026-03-10"
     ).count()
+
+
+def test_partitioned_writes_do_not_sort(spark, tmp_path):
+    spark.sql(f"CREATE TABLE unsorted_days (n BIGINT, dt STRING) USING parquet PARTITIONED BY (dt) LOCATION '{tmp_path}/t'")
+    try:
+        with unsorted_writes(spark):
+            plan = spark.sql("EXPLAIN INSERT INTO unsorted_days SELECT id, CAST(id % 3 AS STRING) FROM range(9)").first()[0]
+        assert "Insert" in plan and "Sort" not in plan
+    finally:
+        spark.sql("DROP TABLE unsorted_days")
+
+
+def test_more_partitions_than_open_files_are_all_written(spark, tmp_path):
+    rows = spark.range(3000, numPartitions=1).selectExpr("id", "CAST(id % 150 AS STRING) AS dt")
+    write_table(rows, f"{tmp_path}/t", ["dt"])
+    assert spark.read.parquet(f"{tmp_path}/t").groupBy("dt").count().where("count = 20").count() == 150
