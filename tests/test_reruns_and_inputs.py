@@ -4,6 +4,7 @@ for these tests)."""
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -96,3 +97,9 @@ def test_repeated_lines_are_counted_in_one_pass(spark, small_dir, capsys):
     quality.check_duplicate_log_lines(RawTables(spark, small_dir).click_log).explain()
     plan = capsys.readouterr().out
     assert "Aggregate" in plan and "Join" not in plan
+
+
+def test_bot_groups_are_found_without_telling_sessions_apart(spark, small_dir, capsys):
+    logs.bot_sessions(RawTables(spark, small_dir).click_log).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"keys=\[dt#\d+, ip#\d+, page#\d+\], functions=\[partial_count\(", plan)

@@ -383,7 +383,8 @@ def bot_sessions(log: DataFrame, thresholds: BotThresholds = BotThresholds()) ->
     are not attributed.
     """
     partials = bots_partial(log)
-    flagged = bots_from_partials(partials, thresholds).select(
+    # Sessions need not be told apart to find the groups.
+    flagged = _bot_filter(_bot_groups(log), thresholds).select(
         F.col("dt").alias("_dt"), F.col("ip").alias("_ip"), F.col("page").alias("_page")
     )
     on_group = (
