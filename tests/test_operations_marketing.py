@@ -29,6 +29,26 @@ def test_latest_before_ties_bounds_and_buckets(spark):
         assert {r["id"]: r["seen"] for r in found.collect()} == {1: None, 2: "a", 3: "c", 4: None, 5: None, 6: None}
 
 
+def exploded_rows(plan) -> int:
+    """Rows that the explode steps of an executed plan made."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return exploded_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return exploded_rows(plan.plan())
+    made = plan.metrics().apply("numOutputRows").value() if name == "Generate" else 0
+    return made + sum(exploded_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_latest_before_hands_on_one_event_a_bucket(spark):
+    rows = spark.createDataFrame([("k", at(35))], "key string, ts timestamp")
+    events = spark.createDataFrame([("k", at(n), str(n)) for n in range(20)], "key string, ts timestamp, seen string")
+    found = latest_before(rows, events, ["key"], "ts", "seen", within_seconds=30, bucket_seconds=10)
+    assert [r["seen"] for r in found.collect()] == ["19"]
+    # Two busy buckets: the first is seen by the second only, the second by three.
+    assert exploded_rows(found._jdf.queryExecution().executedPlan()) == 4
+
+
 def test_server_request_sessions(spark):
     seen = {"source": "client", "ip": "1.1.1.1", "user_agent": "ua"}
     log = clicks(
