@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import normalized
 from ticketscope import schemas
-from ticketscope.plans import curate, jobs
+from ticketscope.plans import curate, jobs, metrics
 from ticketscope.sources import (
     RawTables,
     read_catalog,
@@ -17,7 +17,14 @@ from ticketscope.sources import (
     read_transactions,
     write_jsonl,
 )
-from ticketscope.sources.tables import clear_partitions, read_table, unsorted_writes, write_table
+from ticketscope.sources.tables import (
+    clear_partitions,
+    read_analytics,
+    read_table,
+    unsorted_writes,
+    write_analytics,
+    write_table,
+)
 
 
 def scratch():
@@ -216,3 +223,24 @@ def test_more_partitions_than_open_files_are_all_written(spark, tmp_path):
     rows = spark.range(3000, numPartitions=1).selectExpr("id", "CAST(id % 150 AS STRING) AS dt")
     write_table(rows, f"{tmp_path}/t", ["dt"])
     assert spark.read.parquet(f"{tmp_path}/t").groupBy("dt").count().where("count = 20").count() == 150
+
+
+def test_repeated_anomaly_rows_are_stored_where_they_are_made(spark, tmp_path):
+    # 100 pages and 3 sessions of one made-up address give 300 rows.
+    clicks = spark.range(300).selectExpr(
+        "'2026-03-05' AS dt", "'10.0.0.1' AS ip", "CONCAT('/', id % 100) AS page", "CONCAT('s', id % 3) AS session_id",
+        "200 AS status_code", "'view' AS event_type",
+    )
+    sales = spark.createDataFrame([], "dt string, session_id string")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        write_analytics(metrics.anomalies(clicks, sales), str(tmp_path), "anomalies")
+    finally:
+        spark.conf.unset(coalesce)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    stored = read_analytics(spark, str(tmp_path), "anomalies")
+    assert stored.count() == 300
+    # Several tasks share the day, and no shuffle brought their rows together.
+    assert 1 < len(stored.inputFiles()) <= 8
