@@ -4,6 +4,7 @@ quarantine and the delivery check.  All rows are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import functions as F
 
@@ -199,3 +200,22 @@ def test_batches_in_any_cut_give_the_metrics_of_the_whole_log(spark, small_dir):
     assert kpis.count() == whole["funnel_daily"].count()
     suspicious = whole["anomalies_keyed"].where("is_anomaly").count()
     assert kpis.agg(F.sum("suspicious_pairs")).first()[0] == suspicious
+
+
+def test_metrics_of_a_batch_are_written_side_by_side(spark, small_dir, monkeypatch):
+    raw, base = RawTables(spark, small_dir), fresh_dir(spark, "incremental-test")
+    bought = curate.curate_transactions(raw.ticket_transactions).checkpoint()
+    shows = curate.curate_catalog(raw.show_catalog).checkpoint()
+    together, write = threading.Barrier(len(incremental.METRICS), timeout=60), incremental.write_table
+
+    def write_together(rows, path, partition_by):
+        if not path.endswith("/clickstream"):
+            together.wait()
+        write(rows, path, partition_by)
+
+    monkeypatch.setattr(incremental, "write_table", write_together)
+    open_files = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    day = raw.click_log.where("dt = '2026-03-05'")
+    assert incremental.take_batch(day, 0, base, bought, shows, queries.DEFAULT_TENANT) == ["2026-03-05"]
+    assert incremental.daily_kpis(spark, base).count() == 1
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == open_files

@@ -8,6 +8,9 @@ lines of the same day stay.  Only the days it touched are computed anew.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from ticketscope import schemas
 from ticketscope.functions.money import exact_sum
 from ticketscope.operators.aggregates import count_where
 from ticketscope.plans import curate, metrics
-from ticketscope.sources.tables import write_table
+from ticketscope.sources.tables import unsorted_writes, write_table
 
 BATCH = "batch_id"
 METRICS = {
@@ -52,8 +55,14 @@ def take_batch(
         metrics.event_rank(clicks, transactions, catalog, sort=False),
         metrics.anomalies_keyed(clicks, transactions),
     )
-    for name, rows in zip(METRICS, refreshed):
+
+    def store(name: str, rows: DataFrame) -> None:
         write_table(rows, f"{base}/{name}", ("dt",))
+
+    # Side by side, so that one table's last tasks leave no cores idle.  The
+    # outer setting holds until the last of them is written.
+    with unsorted_writes(spark), ThreadPoolExecutor(len(METRICS)) as pool:
+        list(pool.map(inheritable_thread_target(spark)(store), METRICS, refreshed))
     return days
 
 
